@@ -1,0 +1,35 @@
+"""Running sums per key that stay parallel when one key is hot.
+
+A plain ``sum().over(partitionBy(key).orderBy(...))`` sorts every row of
+a key in one task.  Here rows are first cut into blocks of consecutive
+order values; block totals (a map-side combined aggregate) get their
+running sum on the much smaller per-block table, and each row adds the
+running sum inside its own block.  A hot key is spread over as many
+tasks as it has blocks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def exclusive_running_sums(df: DataFrame, key: str, order: str, tie: str, values: dict[str, str],
+                           block_width: int = 4096) -> DataFrame:
+    """Add, per value column, the sum over earlier rows of the same key.
+
+    Rows are ordered by (``order``, ``tie``); ``values`` maps each value
+    column to the name of its output column.  ``order`` must be an
+    integer column; blocks are ranges of ``block_width`` order values.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_width)))
+    totals = blocked.groupBy(key, "_block").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    over_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_block", *[
+        F.coalesce(F.sum(f"_t_{v}").over(over_blocks), F.lit(0)).alias(f"_o_{v}") for v in values])
+    in_block = (Window.partitionBy(key, "_block").orderBy(order, tie)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    local = blocked.select("*", *[F.coalesce(F.sum(v).over(in_block), F.lit(0)).alias(f"_l_{v}") for v in values])
+    joined = local.join(offsets, [key, "_block"], "inner")
+    return joined.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(out)
+                                        for v, out in values.items()])
