@@ -22,7 +22,7 @@ def next_id_base(table: DataFrame, id_col: str = "id") -> int:
     return int(row["m"] or 0)
 
 
-def with_fresh_ids(rows: DataFrame, base: int, order_by: str, id_col: str = "id",
+def with_fresh_ids(rows: DataFrame, base: int, order_by: str | list[str], id_col: str = "id",
                    partitions: int | None = None) -> DataFrame:
     """Give rows unique ids above ``base``.
 
@@ -30,8 +30,9 @@ def with_fresh_ids(rows: DataFrame, base: int, order_by: str, id_col: str = "id"
     are deterministic when a task is recomputed after an executor loss.
     Ids are unique but not dense (each partition has its own id block).
     """
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    ordered = rows.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
+    ordered = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     return ordered.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias(id_col), *rows.columns)
 
 
