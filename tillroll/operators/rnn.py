@@ -6,8 +6,8 @@ weights, so the per-step NumPy overhead is shared by the batch.  The
 cell is an Elman unit: h_t = tanh(w x_t + U h_{t-1} + b), and the output
 y_t = v . h_t + c predicts x_{t+1}.  Training is full-batch
 back-propagation through time with Adam; a series stops when its mean
-squared error falls below the threshold, when it stops improving, or at
-the iteration limit.
+squared error falls below the threshold, when a window of iterations
+lowers it by less than 5%, or at the iteration limit.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 6
-PATIENCE = 400          # iterations without improvement before a series stops
-MIN_IMPROVEMENT = 1e-7  # smallest loss decrease that counts as progress
+PATIENCE = 500          # iterations between progress checks
+MIN_PROGRESS = 0.05     # a series stops when a check window lowers its error by less than 5%
 
 
 def init_params(batch: int, seed: int = 42, hidden: int = HIDDEN) -> dict[str, np.ndarray]:
@@ -37,7 +37,7 @@ def _forward(p, x):
     H = p["w"].shape[1]
     hs = np.zeros((B, T + 1, H))
     for t in range(T):
-        a = p["w"] * x[:, t, None] + np.einsum("bij,bj->bi", p["U"], hs[:, t]) + p["b"]
+        a = p["w"] * x[:, t, None] + np.matmul(p["U"], hs[:, t, :, None])[:, :, 0] + p["b"]
         hs[:, t + 1] = np.tanh(a)
     ys = np.einsum("bth,bh->bt", hs[:, 1:], p["v"]) + p["c"][:, None]
     return hs, ys
@@ -58,13 +58,16 @@ def loss_and_grads(p, x, lengths):
     g["v"] = np.einsum("bt,bth->bh", dy, hs[:, 1:])
     g["c"] = dy.sum(axis=1)
     dh_next = np.zeros_like(hs[:, 0])
+    das = np.zeros((B, T, hs.shape[2]))
+    u_t = np.transpose(p["U"], (0, 2, 1))
     for t in range(T - 1, -1, -1):
         dh = dy[:, t, None] * p["v"] + dh_next
         da = dh * (1.0 - hs[:, t + 1] ** 2)
-        g["w"] += da * x[:, t, None]
-        g["b"] += da
-        g["U"] += np.einsum("bi,bj->bij", da, hs[:, t])
-        dh_next = np.einsum("bij,bi->bj", p["U"], da)
+        das[:, t] = da
+        dh_next = np.matmul(u_t, da[:, :, None])[:, :, 0]
+    g["w"] = np.einsum("bth,bt->bh", das, x)
+    g["b"] = das.sum(axis=1)
+    g["U"] = np.matmul(np.transpose(das, (0, 2, 1)), hs[:, :-1])
     return loss, g
 
 
@@ -81,17 +84,16 @@ def train(x: np.ndarray, lengths: np.ndarray, learning_rate: float, error_thresh
     s = {k: np.zeros_like(v) for k, v in p.items()}
     beta1, beta2, eps = 0.9, 0.999, 1e-8
     active = np.ones(B, dtype=bool)
-    best = np.full(B, np.inf)
-    since_best = np.zeros(B, dtype=int)
+    last_check = np.full(B, np.inf)
     final = np.full(B, np.inf)
     iterations = np.zeros(B, dtype=int)
     for it in range(1, max_iterations + 1):
         loss, g = loss_and_grads(p, x, lengths)
         final = np.where(active, loss, final)
-        improved = loss < best - MIN_IMPROVEMENT
-        best = np.where(improved, loss, best)
-        since_best = np.where(improved, 0, since_best + 1)
-        active &= (loss >= error_threshold) & (since_best < PATIENCE)
+        active &= loss >= error_threshold
+        if it % PATIENCE == 0:
+            active &= loss < last_check * (1.0 - MIN_PROGRESS)
+            last_check = loss
         if not active.any():
             break
         iterations += active
@@ -121,7 +123,7 @@ def forecast(p, x, lengths, horizon: int) -> np.ndarray:
     y = ys[np.arange(B), lengths - 1]
     for k in range(horizon):
         out[:, k] = y
-        a = p["w"] * y[:, None] + np.einsum("bij,bj->bi", p["U"], h) + p["b"]
+        a = p["w"] * y[:, None] + np.matmul(p["U"], h[:, :, None])[:, :, 0] + p["b"]
         h = np.tanh(a)
         y = np.einsum("bh,bh->b", h, p["v"]) + p["c"]
     return out

@@ -145,11 +145,18 @@ def _train_bucket(learning_rate: float, error_threshold: float, max_iterations:
     return train
 
 
+def _bucketed(df: DataFrame, buckets: int | None) -> DataFrame:
+    """Spread whole series over ``buckets`` tasks (default: the cluster's
+    parallelism).  The explicit repartition keeps adaptive execution from
+    merging the small training input into a single task."""
+    n = buckets or df.sparkSession.sparkContext.defaultParallelism
+    return df.withColumn("_bucket", F.pmod(F.xxhash64("series"), F.lit(n))).repartition(n, "_bucket")
+
+
 def train_models(series: DataFrame, learning_rate: float = LEARNING_RATE, error_threshold: float = ERROR_THRESHOLD,
-                 max_iterations: int = MAX_ITERATIONS, buckets: int = 64) -> DataFrame:
+                 max_iterations: int = MAX_ITERATIONS, buckets: int | None = None) -> DataFrame:
     """One trained model per series of ``training_input``."""
-    return (series.withColumn("_bucket", F.pmod(F.xxhash64("series"), F.lit(buckets)))
-            .groupBy("_bucket")
+    return (_bucketed(series, buckets).groupBy("_bucket")
             .applyInPandas(_train_bucket(learning_rate, error_threshold, max_iterations), MODEL_SCHEMA))
 
 
@@ -168,12 +175,11 @@ def _predict_bucket(horizon: int):
     return predict
 
 
-def predict(models: DataFrame, series: DataFrame, horizon: int, buckets: int = 64) -> DataFrame:
+def predict(models: DataFrame, series: DataFrame, horizon: int, buckets: int | None = None) -> DataFrame:
     """``horizon`` months after each series' last month, in money."""
     m = models.select("series", "params", "min_sales", "range", "last_year", "last_month")
-    inp = (series.select("series", "year", "month", "normalized_sales")
-           .join(m.select("series", "params"), "series")
-           .withColumn("_bucket", F.pmod(F.xxhash64("series"), F.lit(buckets))))
+    inp = _bucketed(series.select("series", "year", "month", "normalized_sales")
+                    .join(m.select("series", "params"), "series"), buckets)
     raw = inp.groupBy("_bucket").applyInPandas(_predict_bucket(horizon), PREDICTION_SCHEMA)
     joined = raw.join(m.drop("params"), "series")
     when = F.add_months(F.make_date("last_year", "last_month", F.lit(1)), F.col("k"))
@@ -204,15 +210,14 @@ def _validate_bucket(h: int):
     return validate
 
 
-def validate(models: DataFrame, series: DataFrame, h: int = VALIDATION_MONTHS, buckets: int = 64) -> DataFrame:
+def validate(models: DataFrame, series: DataFrame, h: int = VALIDATION_MONTHS, buckets: int | None = None) -> DataFrame:
     """One-step predictions of each series' last ``h`` months, with MSE and MAPE.
 
     MAPE sums |(actual - predicted) / actual| over months with a non-zero
     actual and divides by all ``h`` months.
     """
-    inp = (series.select("series", "year", "month", "normalized_sales", "total_sales")
-           .join(models.select("series", "params"), "series")
-           .withColumn("_bucket", F.pmod(F.xxhash64("series"), F.lit(buckets))))
+    inp = _bucketed(series.select("series", "year", "month", "normalized_sales", "total_sales")
+                    .join(models.select("series", "params"), "series"), buckets)
     raw = inp.groupBy("_bucket").applyInPandas(_validate_bucket(h), VALIDATION_SCHEMA)
     facts = series.select("series", "year", "month", "total_sales", "min_sales", "range")
     joined = raw.join(facts, ["series", "year", "month"])
