@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 6
-PATIENCE = 500          # iterations between progress checks
+PATIENCE = 250          # iterations between progress checks
 MIN_PROGRESS = 0.05     # a series stops when a check window lowers its error by less than 5%
 
 
