@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("run,sql", CASES, ids=[r.__name__ for r, _ in CASES])
-def test_matches_reference_sql(spark, request, folder, run, sql):
+def test_matches_expected_sql(spark, request, folder, run, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(rows_of_spark(run(spark, base)), rows_of_duckdb(duckdb_over(base), sql))
 

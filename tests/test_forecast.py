@@ -14,7 +14,7 @@ from tillroll.sources import registry as reg
 @pytest.mark.parametrize("run,sql", [(f.run_normalized_series, f.NORMALIZED_SERIES_SQL),
                                      (f.run_monthly_series_by_key, f.MONTHLY_SERIES_BY_KEY_SQL)],
                          ids=["normalized_series", "monthly_series_by_key"])
-def test_series_match_reference_sql(spark, request, folder, run, sql):
+def test_series_match_expected_sql(spark, request, folder, run, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(rows_of_spark(run(spark, base)), rows_of_duckdb(duckdb_over(base), sql))
 

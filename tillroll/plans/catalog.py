@@ -343,7 +343,7 @@ def run_catalog_sku_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return catalog_sku_duplicates(read_tables(spark, base).product_variants)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 # Each statement states, over the raw tables, what the report above
 # returns with its default parameters; tests compare the two.
 

@@ -220,7 +220,7 @@ def run_sku_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return sku_conflicts(t.product_variants, t.catalog_changes)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 
 DELETE_PRODUCTS_SQL = r"""
 SELECT DISTINCT v.product_ref AS product_id,

@@ -202,7 +202,7 @@ def run_remove_discounts(spark: SparkSession, base: str) -> DataFrame:
     return remove_discounts(t.shop_orders, t.order_items, t.order_requests).result
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 
 _RESOLVED_CTE = """
 req AS (SELECT DISTINCT ON (request_id) * FROM order_requests WHERE kind = '{kind}'),

@@ -149,7 +149,7 @@ def run_touch_last_login(spark: SparkSession, base: str) -> DataFrame:
     return touch_last_login(t.shop_users, t.user_changes).result
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 
 _CH = "ch AS (SELECT DISTINCT ON (change_id) * FROM user_changes WHERE kind IN ('register', 'update'))"
 

@@ -134,7 +134,7 @@ def run_email_case_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return email_case_conflicts(read_tables(spark, base).shop_users)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 
 ACQUISITION_CHURN_SQL = """
 WITH m AS (

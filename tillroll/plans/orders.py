@@ -208,7 +208,7 @@ def run_order_number_collisions(spark: SparkSession, base: str) -> DataFrame:
     return order_number_collisions(read_tables(spark, base).shop_orders)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 
 _LINES_CTE = """
 names AS (SELECT v.id AS vid, p.product_name, v.variant_name, v.image_url

@@ -275,7 +275,7 @@ def run_duplicate_sales_records(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_sales_records(read_tables(spark, base).sales_records)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ expected results in SQL (DuckDB)
 
 SALES_RECORDS_LISTING_SQL = "SELECT * FROM sales_records ORDER BY date DESC, id"
 
