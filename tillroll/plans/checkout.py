@@ -20,6 +20,8 @@ plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ NO_VARIANT = "no variant"
 NO_STOCK = "insufficient stock"
 NEW_ORDER_STATUS = "Processing"
 
+log = logging.getLogger(__name__)
+
 
 def _lines_with_variants(reqs: DataFrame, variants: DataFrame) -> DataFrame:
     """One row per request line with its variant (lowest id per SKU) or nulls."""
@@ -70,9 +74,10 @@ def _settle_stock(spark: SparkSession, demand: DataFrame, max_rounds: int | None
     largest single line) and stock0.  Returns request_id, accepted.
     """
     checkpoint_dir(spark)
+    demand = demand.checkpoint()
     status = demand.select("request_id").distinct().withColumn("state", F.lit("und")).checkpoint()
     rounds = 0
-    while True:
+    while True:  # each round decides at least the earliest undecided request
         rounds += 1
         s = demand.join(status, "request_id").select(
             "request_id", "seq", "variant_id", "qmax", "stock0",
@@ -90,6 +95,7 @@ def _settle_stock(spark: SparkSession, demand: DataFrame, max_rounds: int | None
                      .otherwise(F.lit("und")))
         status = per_req.select("request_id", new_state.alias("state")).checkpoint()
         left = status.where(F.col("state") == "und").count()
+        log.info("stock round %d: %d requests undecided", rounds, left)
         if left == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
     return status.select("request_id", (F.col("state") == "acc").alias("accepted"))
