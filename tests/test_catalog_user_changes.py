@@ -94,24 +94,8 @@ def test_replace_variants_skips_incomplete_and_makes_default(spark):
     assert 5 not in [r.id for r in table] and len({r.id for r in table}) == len(table) == 4
 
 
-def test_profile_updates_keep_null_fields(spark, sf001):
-    from tillroll.sources.tables import read_tables
-    t = read_tables(spark, sf001)
-    out = cu.update_user_profiles(t.shop_users, t.user_changes).result
-    con = duckdb_over(sf001)
-    want = {r[0]: r for r in con.execute("""
-        WITH ch AS (SELECT DISTINCT ON (change_id) * FROM user_changes WHERE kind = 'update'),
-        bad AS (""" + cu.USER_CONFLICTS_SQL + """),
-        ok AS (SELECT * FROM ch WHERE change_id NOT IN (SELECT change_id FROM bad))
-        SELECT u.id,
-               coalesce(arg_max(ok.username, ok.seq) FILTER (WHERE ok.username IS NOT NULL), u.username),
-               coalesce(arg_max(ok.email, ok.seq) FILTER (WHERE ok.email IS NOT NULL), u.email),
-               coalesce(arg_max(ok.first_name, ok.seq) FILTER (WHERE ok.first_name IS NOT NULL), u.first_name),
-               coalesce(arg_max(ok.last_name, ok.seq) FILTER (WHERE ok.last_name IS NOT NULL), u.last_name),
-               coalesce(arg_max(ok.address, ok.seq) FILTER (WHERE ok.address IS NOT NULL), u.address),
-               coalesce(arg_max(ok.phone, ok.seq) FILTER (WHERE ok.phone IS NOT NULL), u.phone),
-               max(ok.requested_at)
-        FROM ok JOIN shop_users u ON u.id = ok.user_id
-        GROUP BY u.id, u.username, u.email, u.first_name, u.last_name, u.address, u.phone""").fetchall()}
-    got = {r.id: tuple(r) for r in out.collect()}
-    assert got == want
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_updates_keep_null_fields(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(rows_of_spark(cu.run_update_user_profiles(spark, base)),
+                     rows_of_duckdb(duckdb_over(base), cu.UPDATE_USER_PROFILES_SQL))

@@ -53,3 +53,20 @@ def test_fold_handles_each_rule(spark):
                                      " quantity int")
     got = {(r.user_id, r.product_id): r.quantity for r in fold_cart_events(df).collect()}
     assert got == replay_in_order(rows) == {(1, 11): 1, (3, 10): 3}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cart_contents_joins_replayed_cart_to_catalogue(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    events = spark.read.parquet(f"{base}/cart_events.parquet")
+    raw = [tuple(r) for r in events.select("event_id", "ts", "user_id", "product_id", "op", "quantity").collect()]
+    cart = replay_in_order(raw)
+    con = duckdb_over(base)
+    con.execute("CREATE TABLE cart (user_id BIGINT, product_id BIGINT, quantity BIGINT)")
+    con.executemany("INSERT INTO cart VALUES (?, ?, ?)", [(u, p, q) for (u, p), q in cart.items()])
+    want = rows_of_duckdb(con, """
+        WITH fv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_ref ORDER BY id) rn
+                                   FROM product_variants) WHERE rn = 1)
+        SELECT c.user_id, c.product_id, c.quantity, p.product_name, fv.store_price, fv.image_url
+        FROM cart c JOIN products p ON p.id = c.product_id LEFT JOIN fv ON fv.product_ref = p.id""")
+    assert_same_rows(rows_of_spark(carts.run_cart_contents(spark, base)), want)

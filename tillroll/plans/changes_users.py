@@ -181,6 +181,22 @@ FROM r WHERE seq = (SELECT min(seq) FROM r r2 WHERE r2.username = r.username)
          AND seq = (SELECT min(seq) FROM r r2 WHERE r2.email = r.email)
 """
 
+UPDATE_USER_PROFILES_SQL = f"""
+WITH {_CH},
+bad AS ({USER_CONFLICTS_SQL.replace("WITH " + _CH, "")}),
+ok AS (SELECT * FROM ch WHERE kind = 'update' AND change_id NOT IN (SELECT change_id FROM bad))
+SELECT u.id,
+       coalesce(arg_max(ok.username, ok.seq) FILTER (WHERE ok.username IS NOT NULL), u.username) AS username,
+       coalesce(arg_max(ok.email, ok.seq) FILTER (WHERE ok.email IS NOT NULL), u.email) AS email,
+       coalesce(arg_max(ok.first_name, ok.seq) FILTER (WHERE ok.first_name IS NOT NULL), u.first_name) AS first_name,
+       coalesce(arg_max(ok.last_name, ok.seq) FILTER (WHERE ok.last_name IS NOT NULL), u.last_name) AS last_name,
+       coalesce(arg_max(ok.address, ok.seq) FILTER (WHERE ok.address IS NOT NULL), u.address) AS address,
+       coalesce(arg_max(ok.phone, ok.seq) FILTER (WHERE ok.phone IS NOT NULL), u.phone) AS phone,
+       max(ok.requested_at) AS updated_at
+FROM ok JOIN shop_users u ON u.id = ok.user_id
+GROUP BY u.id, u.username, u.email, u.first_name, u.last_name, u.address, u.phone
+"""
+
 APPLY_ROLE_CHANGES_SQL = """
 WITH ch AS (SELECT DISTINCT ON (change_id) * FROM user_changes WHERE kind = 'role'),
 ok AS (SELECT * FROM ch WHERE role IN ('SUPER_ADMIN', 'admin', 'accountant', 'warehouse', 'customer')
