@@ -1,21 +1,18 @@
 """Near-duplicate documents: all pairs whose word n-grams have a Jaccard similarity over a threshold.
 
 The overlaps of all pairs are the product of the document-by-n-gram
-incidence matrix with its transpose.  Only blocks of it that can hold a
-similar pair are computed:
+incidence matrix with its transpose.  It is computed in blocks, and only
+where similar pairs can be:
 
 1. Texts with equal n-gram sets are one row of the matrix.
-2. Similar sets share one of their rarest n-grams: of a set of n, the
-   n - ceil(t n) + 1 rarest are enough.  Sets that share one of these and
-   whose sizes allow the similarity are chained, column by column, which
-   gives groups; no pairs are listed.
-3. Inside a group the overlap counts are added up over blocks of columns.
-   A large group is cut into slices, and every two slices meet in one
-   task.  A task returns which sets hang together, not every pair.
-
-Rarity comes from a table of counts of fixed size over all n-grams of the
-corpus, so a passage that many documents quote does not join them.  The
-result is exact but for collisions of 56-bit hashes.
+2. Rows are brought into groups by 64 bands of four minimum hashes each.
+   Neighbours in a band are chained if their sizes allow the similarity,
+   so a group costs its number of rows, not of pairs.  A pair at the
+   threshold shares no band with a probability of 3 in 10^11.
+3. Inside a group the overlap counts are added up over blocks of columns,
+   and every pair is held against the exact bound for its sizes.  A large
+   group is cut into slices, and every two slices meet in one task.  A
+   task returns which rows hang together, not every pair.
 """
 
 from __future__ import annotations
@@ -35,146 +32,115 @@ from tillroll.sources.tables import table_path
 
 NGRAM_WORDS = 5
 SIMILARITY_PERCENT = 75
-COUNTERS = 1 << 20          # cells of the table of n-gram counts
-COUNTER_SLICES = 64
-SLICE_SETS = 1000           # sets of a large group that one slice takes
+BANDS, BAND_HASHES = 64, 4
+SLICE_SETS = 1000           # rows of a large group that one slice takes
 SLICE_NGRAMS = 1_000_000
 COLUMN_BLOCK = 2048
+FLIPS, FACTORS = np.random.default_rng(5).integers(1, 1 << 63, (2, BANDS, BAND_HASHES), dtype=np.uint64)
+FACTORS |= np.uint64(1)
 
 
-def ngram_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every n-gram; a text of fewer words is one n-gram."""
+def ngram_sets(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the distinct n-grams of each row; a text of fewer words is one n-gram."""
     words = find_words(chunk, NOT_SPACE, fold_case=True)
-    first, hashes = window_hashes(words, NGRAM_WORDS)
-    rows, found = [words.row[first]], [hashes]
+    first, found = window_hashes(words, NGRAM_WORDS)
+    rows, hashes = [words.row[first]], [found]
     counts = per_row(words.row, chunk.rows)[words.row]
     for width in range(1, NGRAM_WORDS):
         short = Words(*(part[counts == width] for part in words))
-        first, hashes = window_hashes(short, width)
+        first, found = window_hashes(short, width)
         rows.append(short.row[first])
-        found.append(mix(hashes + np.uint64(width)))
-    return np.concatenate(rows), np.concatenate(found)
-
-
-def rarity_classes(docs: DataFrame) -> np.ndarray:
-    """Eight steps per doubling of how often the n-grams of a cell occur in all of ``docs``."""
-    width = COUNTERS // COUNTER_SLICES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                totals += np.bincount((ngram_hashes(chunk)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield from _slices(totals.reshape(COUNTER_SLICES, width))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((COUNTER_SLICES, width), np.int64)
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                totals[part] += np.frombuffer(counts.as_buffer(), np.int64)
-        yield from _slices(totals)
-
-    schema = "part int, counts binary"
-    totals = np.zeros((COUNTER_SLICES, width), np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
-        totals[row.part] = np.frombuffer(row.counts, np.int64)
-    return np.minimum(8 * np.log2(np.maximum(totals.ravel(), 1)), 255).astype(np.uint8)
-
-
-def _slices(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
-    used = np.flatnonzero(totals.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)),
-                                      pa.array([totals[part].tobytes() for part in used], pa.binary())], ["part", "counts"])
-
-
-def ngram_sets(chunk: Chunk, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and code of the distinct n-grams of each row, rarest first; the top byte of a code is its class."""
-    rows, hashes = ngram_hashes(chunk)
-    codes = (classes[hashes % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
-    order = np.argsort(codes)
-    narrow = np.uint16 if chunk.rows < 1 << 16 else np.int64
-    order = order[np.argsort(rows[order].astype(narrow), kind="stable")]
-    rows, codes = rows[order], codes[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (codes[1:] != codes[:-1])
-    return rows[new], codes[new]
-
-
-def set_keys(rows: np.ndarray, codes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size of each row's set, and a 64-bit key that equal sets share."""
-    sizes = per_row(rows, count)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes))])
+        hashes.append(mix(found + np.uint64(width)))
+    row, ngram = np.concatenate(rows), np.concatenate(hashes)
+    order = np.argsort(ngram)
+    order = order[np.argsort(row[order].astype(np.uint16 if chunk.rows < 1 << 16 else np.int64), kind="stable")]
+    row, ngram = row[order], ngram[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (ngram[1:] != ngram[:-1])
+    return row[new], ngram[new]
+
+
+def set_keys(ngrams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each row's set that equal sets share."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ngrams))])
     ends = np.cumsum(sizes)
-    return sizes, mix(sums[ends] - sums[ends - sizes] + mix(sizes.astype(np.uint64))).view(np.int64)
+    return mix(sums[ends] - sums[ends - sizes] + mix(sizes.astype(np.uint64))).view(np.int64)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values.view(np.int64)))
+def band_hashes(ngrams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bands of every set, as sets x bands; no set may be empty."""
+    starts = np.cumsum(sizes) - sizes
+    bands = np.zeros((len(sizes), BANDS), np.uint64)
+    for band in range(BANDS if len(sizes) else 0):
+        for flip, factor in zip(FLIPS[band], FACTORS[band]):
+            bands[:, band] = mix(bands[:, band] + np.minimum.reduceat((ngrams ^ flip) * factor, starts))
+    return mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def document_sets(docs: DataFrame, classes: np.ndarray, whole: bool) -> DataFrame:
-    """``docs`` without text, with size (``n``) and key of each n-gram set, and its rarest n-grams or all of them.
+def document_sets(docs: DataFrame, whole: bool) -> DataFrame:
+    """``docs`` without text, with size (``n``) and ``key`` of each n-gram set.
 
-    Of equal sets in one chunk only the first has its n-grams listed, as
-    long as only the rarest are asked for.
+    ``hashes`` has its n-grams if ``whole``, else its bands; of equal sets
+    in one chunk only the first has bands listed.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
     kept = [field for field in docs.schema if field.name != "text"]
     schema = T.StructType([*kept, T.StructField("n", T.LongType()), T.StructField("key", T.LongType()),
-                           T.StructField("ngrams", T.ArrayType(T.LongType()))])
+                           T.StructField("hashes", T.ArrayType(T.LongType()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
-                rows, codes = ngram_sets(chunk, shared.value)
-                sizes, keys = set_keys(rows, codes, chunk.rows)
-                listed = sizes
+                rows, ngrams = ngram_sets(chunk)
+                sizes = per_row(rows, chunk.rows)
+                keys = set_keys(ngrams, sizes)
+                values, lengths = ngrams.view(np.int64), sizes
                 if not whole:
-                    listed = np.zeros_like(sizes)
-                    first = np.unique(keys, return_index=True)[1]
-                    enough = sizes - (SIMILARITY_PERCENT * sizes + 99) // 100 + 1
-                    listed[first] = np.minimum(enough, sizes)[first]
-                    place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
-                    codes = codes[place < listed[rows]]
+                    listed = np.zeros(chunk.rows, bool)
+                    listed[np.unique(keys, return_index=True)[1]] = True
+                    listed &= sizes > 0
+                    values = band_hashes(ngrams[listed[rows]], sizes[listed]).ravel()
+                    lengths = listed * BANDS
+                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 part = batch.slice(chunk.first_row, chunk.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[field.name] for field in kept), pa.array(sizes), pa.array(keys), _lists(codes, listed)], schema.names)
+                yield pa.RecordBatch.from_arrays([*(part[field.name] for field in kept), pa.array(sizes), pa.array(keys),
+                                                  pa.ListArray.from_arrays(offsets, pa.array(values))], schema.names)
 
     return docs.mapInArrow(find, schema)
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link neighbours in a stream sorted by n-gram and set size, as far as their sizes allow the similarity."""
-    last = [np.zeros(0, np.int64)] * 3
-    for batch in batches:
-        ngram, size, key = (np.concatenate([old, column.to_numpy()]) for old, column in zip(last, batch.columns))
-        linked = ((ngram[1:] == ngram[:-1]) & (key[1:] != key[:-1]) & (100 * size[:-1] >= SIMILARITY_PERCENT * size[1:]))
-        yield _stars(key[:-1][linked], key[1:][linked])
-        last = [ngram[-1:], size[-1:], key[-1:]]
-
-
 def _stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     nodes, roots = local_roots(left, right)
     return pa.RecordBatch.from_arrays([pa.array(nodes[nodes != roots]), pa.array(roots[nodes != roots])], ["node", "root"])
 
 
+def chain_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link neighbours in a stream of (band, n, key) in that order, as far as their sizes allow the similarity."""
+    last = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        band, size, key = (np.concatenate([old, column.to_numpy()]) for old, column in zip(last, batch.columns))
+        linked = (band[1:] == band[:-1]) & (key[1:] != key[:-1]) & (100 * size[:-1] >= SIMILARITY_PERCENT * size[1:])
+        yield _stars(key[:-1][linked], key[1:][linked])
+        last = [band[-1:], size[-1:], key[-1:]]
+
+
 def similar_sets(table: pa.Table) -> pa.Table:
-    """Multiply one block of sets with itself and link those that are similar enough."""
-    table = table.combine_chunks()
-    keys, sizes = table["key"].to_numpy(), table["n"].to_numpy().astype(np.float64)
-    codes = np.concatenate([chunk.flatten().to_numpy() for chunk in table["ngrams"].chunks])
-    rows = np.repeat(np.arange(len(keys)), table["n"].to_numpy())
-    _, column, held = np.unique(codes, return_inverse=True, return_counts=True)
+    """Multiply a block of sets (n, key, hashes) with itself and link those that are similar enough."""
+    keys, first = np.unique(table["key"].to_numpy(), return_index=True)
+    sizes = table["n"].to_numpy()[first].astype(np.float64)
+    hashes = table["hashes"].combine_chunks()
+    ngrams = np.concatenate([hashes[int(row)].values.to_numpy() for row in first])
+    row = np.repeat(np.arange(len(keys)), sizes.astype(np.int64))
+    _, column, held = np.unique(ngrams, return_inverse=True, return_counts=True)
     shared = held[column] > 1
-    rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
+    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
+    row, column = row[order], column[order]
     overlap = np.zeros((len(keys), len(keys)), np.float32)
     for start in range(0, int(column.max(initial=-1)) + 1, COLUMN_BLOCK):
         begin, end = np.searchsorted(column, (start, start + COLUMN_BLOCK))
-        block = np.zeros((len(keys), COLUMN_BLOCK), np.float32)
-        block[rows[begin:end], column[begin:end] - start] = 1
-        overlap += block @ block.T
+        incidence = np.zeros((len(keys), COLUMN_BLOCK), np.float32)
+        incidence[row[begin:end], column[begin:end] - start] = 1
+        overlap += incidence @ incidence.T
     left, right = np.nonzero(np.triu(overlap, 1))
     both = overlap[left, right].astype(np.float64)
     similar = 100 * both >= SIMILARITY_PERCENT * (sizes[left] + sizes[right] - both)
@@ -192,29 +158,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     checkpoint_dir(docs.sparkSession)
-    classes = rarity_classes(docs)
-    sets = document_sets(docs, classes, whole=False).checkpoint()
-
-    columns = (sets.where("n > 0").select(F.explode("ngrams").alias("ngram"), "n", "key")
-               .repartition("ngram").sortWithinPartitions("ngram", "n", "key"))
-    groups = connected_components(columns.mapInArrow(_chain, "node long, root long"))
-
+    sets = document_sets(docs, whole=False).checkpoint()
     firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"))
+
+    bands = (sets.select(F.explode("hashes").alias("band"), "n", "key")
+             .repartition("band").sortWithinPartitions("band", "n", "key"))
+    groups = connected_components(bands.mapInArrow(chain_neighbours, "node long, root long"))
     members = firsts.join(groups.toDF("key", "group"), "key")
     slices = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / SLICE_SETS), F.ceil(F.sum("n") / SLICE_NGRAMS)).cast("int").alias("slices"))
-    wanted = members.join(slices, "group").select(F.col("first_id").alias("doc_id"), F.col("key").alias("wanted"), "group", "slices")
-    found = (document_sets(docs.join(wanted, "doc_id"), classes, whole=True).where("key = wanted")
-             .withColumn("own", F.pmod("key", F.col("slices")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "n", "key", "ngrams"))
-    links = found.groupBy("group", "low", "high").applyInArrow(similar_sets, "node long, root long")
-    roots = connected_components(links).toDF("key", "root")
-
-    classes_of_sets = firsts.join(roots, "key", "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
-    smallest = classes_of_sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = classes_of_sets.join(smallest, "root").select("key", "component_id")
-    return (sets.where("n > 0").join(named, "key").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    wanted = members.join(slices, "group").select(
+        F.col("first_id").alias("doc_id"), F.col("key").alias("wanted"), "group", "slices")
+
+    blocks = (document_sets(docs.join(wanted, "doc_id"), whole=True).where("key = wanted")
+              .withColumn("own", F.pmod("key", F.col("slices")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+              .groupBy("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    roots = connected_components(blocks.applyInArrow(similar_sets, "node long, root long")).toDF("key", "root")
+
+    named = firsts.join(roots, "key", "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
+    smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return (sets.where("n > 0").join(named.join(smallest, "root").select("key", "component_id"), "key")
+            .select("doc_id", F.col("n").alias("n_shingles"), "component_id")
             .union(sets.where("n = 0").select("doc_id", "n", "doc_id")))
 
 
