@@ -148,7 +148,7 @@ def similar_sets(table: pa.Table) -> pa.Table:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Per document (columns doc_id, text): doc_id, n_shingles and component_id.
+    """Per document (columns doc_id, text): doc_id, text_hash, n_shingles and component_id.
 
     Two documents are linked when the Jaccard similarity of their sets of
     five-word n-grams is 0.75 or more; ``component_id`` is the smallest
@@ -156,7 +156,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     nothing.  Rows that repeat an id are documents of their own with the
     same id.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     checkpoint_dir(docs.sparkSession)
     sets = document_sets(docs, whole=False).checkpoint()
     firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"))
@@ -179,10 +179,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     named = firsts.join(roots, "key", "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (sets.where("n > 0").join(named.join(smallest, "root").select("key", "component_id"), "key")
-            .select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-            .union(sets.where("n = 0").select("doc_id", "n", "doc_id")))
+            .select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "component_id")
+            .union(sets.where("n = 0").select("doc_id", "text_hash", "n", "doc_id")))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of the documents table."""
-    return near_duplicate_classes(spark.read.parquet(table_path(folder, "documents")))
+    return near_duplicate_classes(spark.read.parquet(table_path(folder, "documents"))).drop("text_hash")
