@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,22 @@ def test_contention_on_one_variant_is_first_come(spark):
     out = checkout.checkout_orders(spark, reqs, variants)
     got = {r.request_id: (r.accepted, r.reason) for r in out.result.collect()}
     assert got == {10: (True, None), 11: (False, "insufficient stock"), 12: (True, None), 13: (True, None)}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_batches_with_negative_and_repeated_quantities(spark, seed):
+    # made-up requests for the test: few variants, many conflicts
+    rng = random.Random(seed)
+    stock = [(i, 1, f"S{i}", 2.0, rng.randint(0, 6)) for i in range(3)]
+    variants = spark.createDataFrame(stock, "id long, product_ref long, sku string, store_price double, quantity int"
+                                     ).withColumn("store_price", F.col("store_price").cast("decimal(18,2)"))
+    rows = [(i, i, 7, [(1, f"S{rng.randrange(3)}", rng.randint(-5, 6)) for _ in range(rng.randint(1, 3))]) for i in range(40)]
+    requests = spark.createDataFrame(
+        rows, "request_id long, seq long, user_id long, items array<struct<product_id:long,sku:string,quantity:int>>"
+    ).selectExpr("*", "timestamp_ntz'2025-12-01 10:00:00' AS received_at", "'cash' AS payment_method",
+                 "'pickup' AS pickup_method", "CAST(NULL AS string) AS purpose",
+                 "CAST(NULL AS string) AS customer_info", "CAST(NULL AS string) AS company_name")
+    want, _ = sequential_checkout([r.asDict(recursive=True) for r in requests.collect()],
+                                  [v.asDict() for v in variants.collect()])
+    got = checkout.checkout_orders(spark, requests, variants).result.collect()
+    assert {r.request_id: (r.accepted, r.reason) for r in got} == {k: v[:2] for k, v in want.items()}

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 from tillroll.operators import rnn
@@ -93,3 +94,21 @@ def test_many_series_forecast_has_six_months_per_series(spark, sf001):
         "SELECT series FROM (" + f.MONTHLY_SERIES_BY_KEY_SQL + ") GROUP BY series HAVING count(*) >= 12").fetchall()}
     assert set(per) == qualifying
     assert all(len(v) == 6 for v in per.values())
+
+
+def test_training_ends_at_the_threshold_or_the_last_iteration():
+    x = np.array([[0.1, 0.5, 0.9, 0.4, 0.2, 0.6], [0.5, 0.5, 0.5, 0.5, 0.5, 0.5]])
+    _, error, iterations = rnn.train(x, np.array([6, 6]), 0.001, 0.0001, 3000)
+    assert all(e < 0.0001 or i == 3000 for e, i in zip(error, iterations))
+
+
+def test_similar_series_names_keep_their_own_models(spark, workdir):
+    one = spark.range(1).select(*[F.lit(None).cast(t).alias(n) for n, t in f.MODEL_FIELDS if n not in ("series", "params")],
+                                F.array(F.lit(1.0)).alias("params"), F.current_timestamp().alias("created_at"))
+    both = one.withColumn("series", F.explode(F.array(F.lit("home & garden"), F.lit("home garden"))))
+    registry = os.path.join(workdir, "registry")
+    reg.save_models(both, registry)
+    listed = reg.list_models(spark, registry).collect()
+    assert len({r.name for r in listed}) == 2 and all(r.is_latest for r in listed)
+    with pytest.raises(ValueError):
+        reg.named_model(spark, registry, listed[0].name)     # saved without its scale

@@ -39,12 +39,15 @@ def test_close_month_runs_only_when_due_and_once(spark, sf001, workdir):
 def test_checkout_booking_is_written_once(spark, sf001, workdir):
     out = os.path.join(workdir, "batch")
     args = (os.path.join(sf001, "checkout_requests.parquet"), os.path.join(sf001, "product_variants.parquet"),
-            os.path.join(sf001, "shop_orders.parquet"), out)
+            os.path.join(sf001, "shop_orders.parquet"), os.path.join(sf001, "order_items.parquet"), out)
+    # An attempt that stopped after its first table does not stand in the way.
+    spark.range(1).write.parquet(os.path.join(out, "attempt-stopped", "orders"))
     first = jobs.book_checkout(spark, *args)
-    assert first["accepted"] > 0 and first["rejected"] > 0
     assert jobs.book_checkout(spark, *args) == first
-    orders = spark.read.parquet(os.path.join(out, "orders"))
-    lines = spark.read.parquet(os.path.join(out, "order_items"))
+    orders, lines, rejected = (spark.read.parquet(first[name]) for name in ("orders", "order_items", "rejected"))
+    assert orders.count() > 0 and rejected.count() > 0
+    old = read_table(spark, sf001, "order_items")
+    assert lines.join(old, "id", "left_semi").count() == 0
     assert orders.where(F.col("payment_status") != "Processing").count() == 0
     assert lines.join(orders, lines["order_id"] == orders["id"], "left_anti").count() == 0
 

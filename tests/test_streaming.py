@@ -57,3 +57,19 @@ def test_paid_orders_stream_restart_adds_nothing_twice(spark, odd, workdir):
     assert rows.count() == rows.select("order_id").distinct().count()
     want = duckdb_over(odd).execute("SELECT count(*) FROM (" + sj.STREAM_PAID_ORDERS_TO_SALES_SQL + ")").fetchone()[0]
     assert rows.count() == want
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Manila"])
+def test_streams_read_a_table_of_several_files_in_any_time_zone(spark, sf0001, workdir, zone):
+    read_table(spark, sf0001, "shop_orders").repartition(3).write.parquet(os.path.join(workdir, "shop_orders.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = rows_of_spark(sj.run_stream_daily_revenue(spark, workdir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, rows_of_duckdb(duckdb_over(sf0001), sj.STREAM_DAILY_REVENUE_SQL))
+
+
+def test_a_stream_without_output_is_an_empty_table(spark, sf0001, workdir):
+    read_table(spark, sf0001, "shop_orders").where("false").write.parquet(os.path.join(workdir, "shop_orders.parquet"))
+    assert sj.run_stream_daily_revenue(spark, workdir).count() == 0

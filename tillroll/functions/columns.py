@@ -95,7 +95,10 @@ GUEST_INFO_SCHEMA = T.StructType([
 
 def parse_contact_json(c: str | Column) -> Column:
     """Guest contact JSON text as a struct; unreadable text gives all nulls."""
-    return F.from_json(col_or(c), GUEST_INFO_SCHEMA, {"mode": "PERMISSIVE"})
+    c = col_or(c)
+    # from_json stops at the end of the first object; what follows makes the text unreadable.
+    whole = F.when(F.try_parse_json(c).isNotNull(), c)
+    return F.from_json(whole, GUEST_INFO_SCHEMA, {"mode": "PERMISSIVE"})
 
 
 def day_range_filter(c: str | Column, start=None, end=None) -> Column:

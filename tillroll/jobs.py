@@ -13,15 +13,18 @@ from __future__ import annotations
 import argparse
 import json
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cart import fold_cart_events
-from tillroll.plans import checks, checkout, history
+from tillroll.operators.changes import ChangeResult
+from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, history
 from tillroll.session import build_session, checkpoint_dir
 from tillroll.sources.sinks import append, next_id_base, with_fresh_ids, write_new
-from tillroll.sources.tables import SCHEMAS, read_table
+from tillroll.sources.tables import SCHEMAS, Tables, path_kind, read_table, read_tables
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -76,35 +79,95 @@ def write_cart_table(spark: SparkSession, events_path: str, out: str) -> str:
     return write_new(fold_cart_events(_read(spark, events_path, "cart_events")), out)
 
 
-def book_checkout(spark: SparkSession, requests_path: str, variants_path: str, orders_path: str, out: str) -> dict:
-    """Judge a checkout batch and write its outputs under ``out``.
+def publish(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write tables under ``out`` as one unit; return the folder of each.
 
-    ``out`` holds the new orders, their lines, the variants with reduced
-    stock and the rejected requests.  A batch whose ``out`` is already
-    complete is not booked again, so a restart after a stop books no
-    request twice.
+    Every attempt writes into a folder of its own; the list of folders,
+    written last, makes the attempt count.  A job that stopped on the way
+    can therefore be run again, and one that is done returns what it wrote.
     """
-    marker = os.path.join(out, "_BOOKED")
-    if os.path.exists(marker):
-        with open(marker) as fh:
-            return json.load(fh)
+    done = published(spark, out)
+    if done is None:
+        attempt = os.path.join(out, f"attempt-{uuid.uuid4().hex}")
+        for name, table in tables.items():
+            write_new(table, os.path.join(attempt, name))
+        listing = spark.createDataFrame([(name, os.path.join(attempt, name)) for name in tables], "name string, path string")
+        write_new(listing.coalesce(1), os.path.join(out, f"published-{os.path.basename(attempt)}"))
+        done = published(spark, out)
+    return done
+
+
+def published(spark: SparkSession, out: str) -> dict[str, str] | None:
+    """Folder of each table of a finished job, or None if it has not finished."""
+    if path_kind(spark, out) is None:
+        return None
+    marks = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "part-*").load(out).select("path").where("path like '%/published-attempt-%'")
+    first = marks.agg(F.min("path")).first()[0]
+    return None if first is None else {row.name: row.path for row in spark.read.parquet(os.path.dirname(first)).collect()}
+
+
+def book_checkout(spark: SparkSession, requests_path: str, variants_path: str, orders_path: str, items_path: str,
+                  out: str) -> dict[str, str]:
+    """Judge a checkout batch and publish its outputs under ``out``.
+
+    These are the new orders, their lines, the variants with reduced stock
+    and the rejected requests.  A finished batch is not booked again, so a
+    restart after a stop books no request twice.
+    """
+    done = published(spark, out)
+    if done is not None:
+        return done
     requests = _read(spark, requests_path, "checkout_requests")
     variants = _read(spark, variants_path, "product_variants")
-    orders = _read(spark, orders_path, "shop_orders")
     outcome = checkout.checkout_orders(spark, requests, variants)
-    new_orders = with_fresh_ids(outcome.tables["new_orders"], next_id_base(orders), "request_id").checkpoint()
+    order_base = next_id_base(_read(spark, orders_path, "shop_orders"))
+    new_orders = with_fresh_ids(outcome.tables["new_orders"], order_base, "request_id").checkpoint()
     ids = new_orders.select("request_id", F.col("id").alias("order_id"))
-    lines = outcome.tables["new_order_items"].join(ids, "request_id")
-    lines = with_fresh_ids(lines, 0, ["request_id", "pos"]).select("id", "order_id", "product_id", "quantity",
-                                                                   "price_at_time")
-    write_new(new_orders.drop("request_id"), os.path.join(out, "orders"))
-    write_new(lines, os.path.join(out, "order_items"))
-    write_new(outcome.tables["product_variants"], os.path.join(out, "product_variants"))
-    write_new(outcome.rejected, os.path.join(out, "rejected"))
-    summary = {"accepted": new_orders.count(), "rejected": spark.read.parquet(os.path.join(out, "rejected")).count()}
-    with open(marker, "w") as fh:
-        json.dump(summary, fh)
-    return summary
+    lines = with_fresh_ids(outcome.tables["new_order_items"].join(ids, "request_id"),
+                           next_id_base(_read(spark, items_path, "order_items")), ["request_id", "pos"])
+    return publish(spark, out, {
+        "orders": new_orders.drop("request_id"),
+        "order_items": lines.select("id", "order_id", "product_id", "quantity", "price_at_time"),
+        "product_variants": outcome.tables["product_variants"], "rejected": outcome.rejected})
+
+
+def _replaced_variants(t: Tables) -> ChangeResult:
+    id_base = next_id_base(t.products)
+    upserted = changes_catalog.upsert_products(t.products, t.catalog_changes, id_base).tables["products"]
+    return changes_catalog.replace_variants(t.products, t.product_variants, t.catalog_changes, id_base,
+                                            upserted.select("id", "product_name"))
+
+
+CHANGE_BATCHES: dict[str, Callable[[Tables], ChangeResult]] = {
+    "order-status": lambda t: changes_orders.order_status_changes(t.shop_orders, t.order_requests),
+    "cancel-orders": lambda t: changes_orders.cancel_orders(t.shop_orders, t.order_items, t.product_variants, t.order_requests),
+    "delete-orders": lambda t: changes_orders.delete_orders(t.shop_orders, t.order_items, t.product_variants, t.order_requests),
+    "apply-discounts": lambda t: changes_orders.apply_discounts(t.shop_orders, t.order_requests),
+    "remove-discounts": lambda t: changes_orders.remove_discounts(t.shop_orders, t.order_items, t.order_requests),
+    "upsert-products": lambda t: changes_catalog.upsert_products(t.products, t.catalog_changes, next_id_base(t.products)),
+    "replace-variants": _replaced_variants,
+    "delete-products": lambda t: changes_catalog.delete_products(t.products, t.product_variants, t.catalog_changes),
+    "clear-variant-images": lambda t: changes_catalog.clear_variant_images(t.product_variants, t.catalog_changes),
+    "register-users": lambda t: changes_users.register_users(t.shop_users, t.user_changes),
+    "update-user-profiles": lambda t: changes_users.update_user_profiles(t.shop_users, t.user_changes),
+    "apply-role-changes": lambda t: changes_users.apply_role_changes(t.shop_users, t.user_changes),
+    "delete-users": lambda t: changes_users.delete_users(t.shop_users, t.user_changes),
+    "touch-last-login": lambda t: changes_users.touch_last_login(t.shop_users, t.user_changes),
+    "user-conflicts": lambda t: ChangeResult(changes_users.user_conflicts(t.shop_users, t.user_changes)),
+}
+
+
+def apply_changes(spark: SparkSession, batch: str, base: str, out: str) -> dict[str, str]:
+    """Apply one batch of change requests and publish the new tables, the report of changes and the rejects."""
+    done = published(spark, out)
+    if done is not None:
+        return done
+    outcome = CHANGE_BATCHES[batch](read_tables(spark, base))
+    tables = {**outcome.tables, "changes": outcome.result}
+    if outcome.rejected is not None:
+        tables["rejected"] = outcome.rejected
+    return publish(spark, out, tables)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -121,6 +184,16 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("quarantine")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("carts")
+    p.add_argument("--events", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("checkout")
+    for name in ("requests", "variants", "orders", "items", "out"):
+        p.add_argument(f"--{name}", required=True)
+    p = sub.add_parser("apply-changes")
+    p.add_argument("batch", choices=sorted(CHANGE_BATCHES))
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session(f"tillroll-{args.job}")
     if args.job == "daily-sales":
@@ -129,6 +202,12 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(close_month(spark, args.orders, args.history, args.as_of, args.force)))
     elif args.job == "quarantine":
         print(quarantine_issues(spark, args.tables, args.out))
+    elif args.job == "carts":
+        print(write_cart_table(spark, args.events, args.out))
+    elif args.job == "checkout":
+        print(json.dumps(book_checkout(spark, args.requests, args.variants, args.orders, args.items, args.out)))
+    elif args.job == "apply-changes":
+        print(json.dumps(apply_changes(spark, args.batch, args.tables, args.out)))
 
 
 if __name__ == "__main__":

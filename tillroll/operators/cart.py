@@ -14,15 +14,13 @@ A sequential replay is not needed.  For a line, let R be its last reset
 absent until the first valid ``add`` A; sets between R and A are no-ops.
 After A the line exists, so the last valid ``set`` S after A fixes the
 quantity and only adds after S count on top of it (without S, all adds
-from A on count).  R, A and S are maxima and minima, which Spark
-combines map-side; no (user, product) group is ever sorted or gathered
-in one task, so a user or product holding a large share of all events
-does not create a straggler.
+from A on count).  R, A and S are maxima and minima over the events of
+one line, which share a single partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedupe import once_per
@@ -37,28 +35,21 @@ def _pos():
 def fold_cart_events(events: DataFrame) -> DataFrame:
     """Cart lines (user_id, product_id, quantity >= 1) after all events."""
     ev = once_per(events, "event_id").select("user_id", "product_id", "op", "quantity", _pos().alias("pos"))
-    clears = (ev.where(F.col("op") == "clear").groupBy("user_id")
+    clears = (ev.where(F.col("op") == "clear").groupBy(F.col("user_id").alias("_user"))
               .agg(F.max("pos").alias("last_clear")))
-    line_ev = ev.where(F.col("op").isin("add", "set", "remove"))
-    removes = (line_ev.where(F.col("op") == "remove").groupBy(*KEYS)
-               .agg(F.max("pos").alias("last_remove")))
-    add_q = F.when(F.col("quantity").isNull(), F.lit(1)).otherwise(F.col("quantity"))
-    valid = (line_ev.where(((F.col("op") == "add") & (F.col("quantity").isNull() | (F.col("quantity") >= 1)))
-                           | ((F.col("op") == "set") & (F.col("quantity") >= 1)))
-             .select(*KEYS, "op", add_q.cast("bigint").alias("q"), "pos"))
-    with_reset = (valid.join(removes, KEYS, "left").join(clears, "user_id", "left")
-                  .withColumn("reset", F.greatest("last_remove", "last_clear")))
-    live = with_reset.where(F.col("reset").isNull() | (F.col("pos") > F.col("reset"))).select(*KEYS, "op", "q", "pos")
-    first_add = live.where(F.col("op") == "add").groupBy(*KEYS).agg(F.min("pos").alias("a_pos"))
-    present = live.join(first_add, KEYS, "inner").where((F.col("op") == "add") | (F.col("pos") > F.col("a_pos")))
-    last_set = (present.where(F.col("op") == "set").groupBy(*KEYS)
-                .agg(F.max_by("q", "pos").alias("set_q"), F.max("pos").alias("s_pos")))
-    adds_after = (present.where(F.col("op") == "add").join(last_set, KEYS, "left")
-                  .where(F.col("s_pos").isNull() | (F.col("pos") > F.col("s_pos")))
-                  .groupBy(*KEYS).agg(F.sum("q").alias("add_q")))
-    lines = first_add.select(*KEYS).join(last_set, KEYS, "left").join(adds_after, KEYS, "left")
-    quantity = F.coalesce(F.col("set_q"), F.lit(0)) + F.coalesce(F.col("add_q"), F.lit(0))
-    return lines.select(*KEYS, quantity.cast("bigint").alias("quantity"))
+    line = Window.partitionBy(*KEYS)
+    is_add = (F.col("op") == "add") & (F.coalesce("quantity", F.lit(1)) >= 1)
+    is_set = (F.col("op") == "set") & (F.col("quantity") >= 1)
+    after = lambda mark: F.col(mark).isNull() | (F.col("pos") > F.col(mark))
+    marked = (ev.where(F.col("op").isin("add", "set", "remove"))
+              .join(clears, F.col("user_id") == F.col("_user"), "left")
+              .withColumn("reset", F.greatest(F.max(F.when(F.col("op") == "remove", F.col("pos"))).over(line), "last_clear"))
+              .where(after("reset") & (is_add | is_set))
+              .withColumn("first_add", F.min(F.when(is_add, F.col("pos"))).over(line))
+              .where(F.col("pos") >= F.col("first_add"))
+              .withColumn("last_set", F.max(F.when(is_set, F.col("pos"))).over(line))
+              .where(F.col("last_set").isNull() | (F.col("pos") >= F.col("last_set"))))
+    return marked.groupBy(*KEYS).agg(F.sum(F.coalesce("quantity", F.lit(1))).cast("bigint").alias("quantity"))
 
 
 def replay_in_order(rows) -> dict:

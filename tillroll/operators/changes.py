@@ -20,12 +20,6 @@ class ChangeResult:
     rejected: DataFrame | None = None
 
 
-def first_problem(*checks: tuple[Column, str]) -> Column:
-    """The reason of the first failing check, in the given order (null when all pass)."""
-    expr = None
-    for failed, reason in checks:
-        expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
-    return expr
 
 
 def replace_rows(base: DataFrame, changed: DataFrame, key: str) -> DataFrame:

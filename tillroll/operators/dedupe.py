@@ -14,14 +14,3 @@ def once_per(df: DataFrame, key: str) -> DataFrame:
     repeated many times never gathers all its copies in one task.
     """
     return df.where(F.col(key).isNotNull()).dropDuplicates([key])
-
-
-def latest_per(df: DataFrame, keys: list[str], order: str = "seq", payload: list[str] | None = None) -> DataFrame:
-    """The row with the highest ``order`` value per ``keys`` (one aggregate).
-
-    ``max_by`` on a struct is combined map-side, so a hot key never meets
-    all its rows in one task.
-    """
-    cols = payload or [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_latest"))
-    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols])

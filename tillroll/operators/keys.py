@@ -22,17 +22,18 @@ def key_frame(spark: SparkSession, keys, name: str = "key",
     if isinstance(keys, DataFrame):
         first = keys.columns[0]
         return keys.select(F.col(first).cast(dtype).alias(name))
-    rows = [(k,) for k in (keys if isinstance(keys, Iterable) else [keys])]
+    one = isinstance(keys, str) or not isinstance(keys, Iterable)
+    rows = [(k,) for k in ([keys] if one else keys)]
     schema = T.StructType([T.StructField(name, dtype, True)])
     return spark.createDataFrame(rows, schema)
 
 
-def restrict(df: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is in ``keys`` (a semi join).
+def restrict(df: DataFrame, column: str, keys) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in ``keys``, a list or a one-column frame (a semi join).
 
     A semi join never duplicates rows, so repeated keys give one row.
     """
     if keys is None:
         return df
-    key = keys.columns[0]
-    return df.join(keys, df[column] == keys[key], "left_semi")
+    wanted = key_frame(df.sparkSession, keys, "_wanted", df.schema[column].dataType)
+    return df.join(wanted, df[column] == wanted["_wanted"], "left_semi")

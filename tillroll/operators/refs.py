@@ -19,18 +19,22 @@ AMBIGUOUS = "ambiguous"
 def resolve_order_refs(requests: DataFrame, orders: DataFrame, ref: str = "order_ref") -> DataFrame:
     """Add ``order_id`` (null unless exactly one order matches) and
     ``ref_problem`` ('not found', 'ambiguous' or null) to each request."""
-    digits = is_digits(F.col(ref))
-    r = requests.withColumn("_ref_id", F.when(digits, F.expr(f"try_cast({ref} AS BIGINT)")))
+    digits = F.coalesce(is_digits(F.col(ref)), F.lit(False))
     ids = orders.select(F.col("id").alias("_oid"))
-    by_id = r.join(ids, r["_ref_id"] == ids["_oid"], "left")
-    numbers = orders.groupBy(F.col("order_number").alias("_num")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("id").alias("_nid"))
-    by_num = by_id.join(numbers, (~digits) & (by_id[ref] == numbers["_num"]), "left")
-    problem = (F.when(digits, F.when(F.col("_oid").isNull(), F.lit(NOT_FOUND)))
-               .otherwise(F.when(F.col("_n").isNull(), F.lit(NOT_FOUND))
-                          .when(F.col("_n") > 1, F.lit(AMBIGUOUS))))
-    order_id = F.when(problem.isNull(), F.coalesce(F.col("_oid"), F.col("_nid")))
-    return by_num.select(*requests.columns, order_id.alias("order_id"), problem.alias("ref_problem"))
+    by_id = (requests.where(digits).withColumn("_ref_id", F.expr(f"try_cast({ref} AS BIGINT)"))
+             .join(ids, F.col("_ref_id") == F.col("_oid"), "left")
+             .select(*requests.columns, F.col("_oid").alias("order_id"),
+                     F.when(F.col("_oid").isNull(), F.lit(NOT_FOUND)).alias("ref_problem")))
+    # Only orders with a number that was asked for are grouped.
+    named = requests.where(~digits)
+    asked = named.select(F.col(ref).alias("order_number")).where(F.col(ref).isNotNull()).distinct()
+    numbers = (orders.join(asked, "order_number", "left_semi").groupBy(F.col("order_number").alias("_num"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_nid")))
+    by_number = (named.join(numbers, F.col(ref) == F.col("_num"), "left")
+                 .select(*requests.columns, F.when(F.col("_n") == 1, F.col("_nid")).alias("order_id"),
+                         F.when(F.col("_n").isNull(), F.lit(NOT_FOUND))
+                         .when(F.col("_n") > 1, F.lit(AMBIGUOUS)).alias("ref_problem")))
+    return by_id.unionByName(by_number)
 
 
 def orders_matching_refs(refs: DataFrame, orders: DataFrame, ref: str = "ref") -> DataFrame:

@@ -6,8 +6,7 @@ weights, so the per-step NumPy overhead is shared by the batch.  The
 cell is an Elman unit: h_t = tanh(w x_t + U h_{t-1} + b), and the output
 y_t = v . h_t + c predicts x_{t+1}.  Training is full-batch
 back-propagation through time with Adam; a series stops when its mean
-squared error falls below the threshold, when a window of iterations
-lowers it by less than 5%, or at the iteration limit.
+squared error falls below the threshold, or at the iteration limit.
 """
 
 from __future__ import annotations
@@ -15,60 +14,75 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 6
-PATIENCE = 250          # iterations between progress checks
-MIN_PROGRESS = 0.05     # a series stops when a check window lowers its error by less than 5%
 
 
-def init_params(batch: int, seed: int = 42, hidden: int = HIDDEN) -> dict[str, np.ndarray]:
+PARAM_SHAPES = {"w": (HIDDEN,), "U": (HIDDEN, HIDDEN), "b": (HIDDEN,), "v": (HIDDEN,), "c": ()}
+
+
+def _views(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """The named parameters as views of a (series, parameters) matrix."""
+    out, at = {}, 0
+    for name, shape in PARAM_SHAPES.items():
+        size = int(np.prod(shape))
+        out[name] = flat[:, at:at + size].reshape((len(flat),) + shape)
+        at += size
+    return out
+
+
+def init_params(batch: int, seed: int = 42) -> np.ndarray:
+    """Starting weights, the same for every series, one row each."""
     rng = np.random.default_rng(seed)
-    one = {
-        "w": rng.normal(0.0, 0.5, hidden),
-        "U": rng.normal(0.0, 0.3 / np.sqrt(hidden), (hidden, hidden)),
-        "b": np.zeros(hidden),
-        "v": rng.normal(0.0, 0.5, hidden),
-        "c": np.array(0.5),
-    }
-    return {k: np.broadcast_to(p, (batch,) + p.shape).copy() for k, p in one.items()}
+    one = np.concatenate([
+        rng.normal(0.0, 0.5, HIDDEN), rng.normal(0.0, 0.3 / np.sqrt(HIDDEN), HIDDEN * HIDDEN),
+        np.zeros(HIDDEN), rng.normal(0.0, 0.5, HIDDEN), [0.5]])
+    return np.tile(one, (batch, 1))
 
 
 def _forward(p, x):
-    """Hidden states (B, T+1, H) starting from zeros, and outputs (B, T)."""
+    """Hidden states (T+1, B, H, 1) starting from zeros, and outputs (B, T)."""
     B, T = x.shape
-    H = p["w"].shape[1]
-    hs = np.zeros((B, T + 1, H))
+    given = (x.T[:, :, None] * p["w"] + p["b"])[..., None]
+    hs = np.zeros((T + 1, B, HIDDEN, 1))
     for t in range(T):
-        a = p["w"] * x[:, t, None] + np.matmul(p["U"], hs[:, t, :, None])[:, :, 0] + p["b"]
-        hs[:, t + 1] = np.tanh(a)
-    ys = np.einsum("bth,bh->bt", hs[:, 1:], p["v"]) + p["c"][:, None]
+        a = np.matmul(p["U"], hs[t], out=hs[t + 1])
+        a += given[t]
+        np.tanh(a, out=a)
+    ys = (hs[1:, :, :, 0] * p["v"]).sum(axis=2).T + p["c"][:, None]
     return hs, ys
 
 
-def loss_and_grads(p, x, lengths):
-    """Mean squared one-step error per series and its gradients."""
-    B, T = x.shape
-    hs, ys = _forward(p, x)
-    steps = np.arange(T)[None, :]
-    valid = steps < (lengths[:, None] - 1)
-    n = np.maximum(lengths - 1, 1)[:, None]
-    target = np.concatenate([x[:, 1:], np.zeros((B, 1))], axis=1)
-    err = np.where(valid, ys - target, 0.0)
-    loss = (err ** 2).sum(axis=1) / n[:, 0]
-    dy = 2.0 * err / n
-    g = {k: np.zeros_like(v) for k, v in p.items()}
-    g["v"] = np.einsum("bt,bth->bh", dy, hs[:, 1:])
-    g["c"] = dy.sum(axis=1)
-    dh_next = np.zeros_like(hs[:, 0])
-    das = np.zeros((B, T, hs.shape[2]))
-    u_t = np.transpose(p["U"], (0, 2, 1))
-    for t in range(T - 1, -1, -1):
-        dh = dy[:, t, None] * p["v"] + dh_next
-        da = dh * (1.0 - hs[:, t + 1] ** 2)
-        das[:, t] = da
-        dh_next = np.matmul(u_t, da[:, :, None])[:, :, 0]
-    g["w"] = np.einsum("bth,bt->bh", das, x)
-    g["b"] = das.sum(axis=1)
-    g["U"] = np.matmul(np.transpose(das, (0, 2, 1)), hs[:, :-1])
-    return loss, g
+class Gradient:
+    """Mean squared one-step error per series and its gradient, in reused buffers."""
+
+    def __init__(self, x: np.ndarray, lengths: np.ndarray):
+        B, T = x.shape
+        self.x = x
+        self.n = np.maximum(lengths - 1, 1)[:, None]
+        self.valid = np.arange(T)[None, :] < (lengths[:, None] - 1)
+        self.target = np.concatenate([x[:, 1:], np.zeros((B, 1))], axis=1)
+        self.flat = np.zeros((B, sum(int(np.prod(shape)) for shape in PARAM_SHAPES.values())))
+        self.named = _views(self.flat)
+        self.das = np.zeros((T + 1, B, HIDDEN, 1))
+
+    def __call__(self, p: dict[str, np.ndarray]) -> np.ndarray:
+        hs, ys = _forward(p, self.x)
+        err = (ys - self.target) * self.valid
+        dy = 2.0 * err / self.n
+        own = (dy.T[:, :, None] * p["v"])[..., None]
+        slope = 1.0 - hs[1:] ** 2
+        back = np.ascontiguousarray(np.transpose(p["U"], (0, 2, 1)))
+        for t in range(self.x.shape[1] - 1, -1, -1):
+            da = np.matmul(back, self.das[t + 1], out=self.das[t])
+            da += own[t]
+            da *= slope[t]
+        das, before = self.das[:-1, :, :, 0], hs[:-1, :, :, 0]
+        g = self.named
+        g["w"][:] = (das * self.x.T[:, :, None]).sum(axis=0)
+        g["U"][:] = np.matmul(np.transpose(das, (1, 2, 0)), np.transpose(before, (1, 0, 2)))
+        g["b"][:] = das.sum(axis=0)
+        g["v"][:] = (dy.T[:, :, None] * hs[1:, :, :, 0]).sum(axis=0)
+        g["c"][:] = dy.sum(axis=1)
+        return (err ** 2).sum(axis=1) / self.n[:, 0]
 
 
 def train(x: np.ndarray, lengths: np.ndarray, learning_rate: float, error_threshold: float,
@@ -78,34 +92,22 @@ def train(x: np.ndarray, lengths: np.ndarray, learning_rate: float, error_thresh
     Returns the parameters, the final mean squared error per series and
     the number of iterations each series ran.
     """
-    B = x.shape[0]
-    p = init_params(B, seed)
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    s = {k: np.zeros_like(v) for k, v in p.items()}
-    beta1, beta2, eps = 0.9, 0.999, 1e-8
-    active = np.ones(B, dtype=bool)
-    last_check = np.full(B, np.inf)
-    final = np.full(B, np.inf)
-    iterations = np.zeros(B, dtype=int)
+    flat = init_params(len(x), seed)
+    p, gradient = _views(flat), Gradient(x, lengths)
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
+    active = np.ones((len(x), 1), dtype=bool)
+    iterations = np.zeros(len(x), dtype=int)
     for it in range(1, max_iterations + 1):
-        loss, g = loss_and_grads(p, x, lengths)
-        final = np.where(active, loss, final)
-        active &= loss >= error_threshold
-        if it % PATIENCE == 0:
-            active &= loss < last_check * (1.0 - MIN_PROGRESS)
-            last_check = loss
+        active[:, 0] &= gradient(p) >= error_threshold
         if not active.any():
             break
-        iterations += active
-        for k in p:
-            mask = active.reshape((B,) + (1,) * (p[k].ndim - 1))
-            gk = np.clip(g[k], -1.0, 1.0)
-            m[k] = np.where(mask, beta1 * m[k] + (1 - beta1) * gk, m[k])
-            s[k] = np.where(mask, beta2 * s[k] + (1 - beta2) * gk * gk, s[k])
-            step = learning_rate * (m[k] / (1 - beta1 ** it)) / (np.sqrt(s[k] / (1 - beta2 ** it)) + eps)
-            p[k] = np.where(mask, p[k] - step, p[k])
-    final_loss, _ = loss_and_grads(p, x, lengths)
-    return p, final_loss, iterations
+        iterations += active[:, 0]
+        g = np.clip(gradient.flat, -1.0, 1.0)
+        mean += 0.1 * (g - mean)
+        square += 0.001 * (g * g - square)
+        rate = learning_rate / (1 - 0.9 ** it)
+        flat -= active * (rate * mean / (np.sqrt(square / (1 - 0.999 ** it)) + 1e-8))
+    return p, gradient(p), iterations
 
 
 def one_step_predictions(p, x):
@@ -119,31 +121,19 @@ def forecast(p, x, lengths, horizon: int) -> np.ndarray:
     B = x.shape[0]
     out = np.zeros((B, horizon))
     hs, ys = _forward(p, x)
-    h = hs[np.arange(B), lengths]
+    h = hs[lengths, np.arange(B)]
     y = ys[np.arange(B), lengths - 1]
     for k in range(horizon):
         out[:, k] = y
-        a = p["w"] * y[:, None] + np.matmul(p["U"], h[:, :, None])[:, :, 0] + p["b"]
-        h = np.tanh(a)
-        y = np.einsum("bh,bh->b", h, p["v"]) + p["c"]
+        h = np.tanh(np.matmul(p["U"], h) + (p["w"] * y[:, None] + p["b"])[..., None])
+        y = (h[:, :, 0] * p["v"]).sum(axis=1) + p["c"]
     return out
 
 
-PARAM_SHAPES = ("w", "U", "b", "v", "c")
-
-
 def flatten(p, i: int) -> list[float]:
     """Parameters of series ``i`` as one flat list (for storage)."""
     return [float(v) for k in PARAM_SHAPES for v in np.ravel(p[k][i])]
 
 
-def unflatten(flat_rows: list[list[float]], hidden: int = HIDDEN) -> dict[str, np.ndarray]:
-    arr = np.asarray(flat_rows, dtype=float)
-    B = arr.shape[0]
-    sizes = {"w": hidden, "U": hidden * hidden, "b": hidden, "v": hidden, "c": 1}
-    shapes = {"w": (hidden,), "U": (hidden, hidden), "b": (hidden,), "v": (hidden,), "c": ()}
-    out, pos = {}, 0
-    for k in PARAM_SHAPES:
-        out[k] = arr[:, pos:pos + sizes[k]].reshape((B,) + shapes[k])
-        pos += sizes[k]
-    return out
+def unflatten(flat_rows: list[list[float]]) -> dict[str, np.ndarray]:
+    return _views(np.asarray(flat_rows, dtype=float))

@@ -28,11 +28,3 @@ def variant_summary(variants: DataFrame, extra_aggs: dict[str, Column] | None =
     aggs += [expr.alias(name) for name, expr in (extra_aggs or {}).items()]
     return (variants.where(F.col("product_ref").isNotNull())
             .groupBy("product_ref").agg(*aggs))
-
-
-def first_variant(variants: DataFrame) -> DataFrame:
-    """product_ref with its first variant's fields flattened (``first_*``)."""
-    summary = variant_summary(variants)
-    return summary.select(
-        "product_ref", "total_quantity", "variant_count",
-        *[F.col(f"first.{c}").alias(f"first_{c}") for c in FIRST_VARIANT_FIELDS])

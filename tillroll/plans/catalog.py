@@ -58,10 +58,7 @@ def catalog_search(products: DataFrame, variants: DataFrame, q: str = "brass") -
     product_hit = F.lit(False)
     for c in ("product_name", "category", "brand"):
         product_hit = product_hit | F.coalesce(contains_ci(c, q), F.lit(False))
-    matched = products.where(product_hit).select(F.col("id").alias("hit_id"))
-    listing = _listing(products, summary)
-    return (listing.join(matched, listing["product_id"] == matched["hit_id"], "left")
-            .where(F.col("hit_id").isNotNull() | F.coalesce(F.col("hit_variant"), F.lit(False)))
+    return (_listing(products, summary).where(product_hit | F.coalesce(F.col("hit_variant"), F.lit(False)))
             .select(*LISTING_COLUMNS)
             .orderBy(F.col("created_at").desc(), F.col("product_id")))
 

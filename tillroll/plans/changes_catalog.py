@@ -85,8 +85,8 @@ def _variant_targets(products: DataFrame, changes: DataFrame, id_base: int) -> D
                .withColumn("target", F.lit(id_base) + F.col("change_id")))
     updates = (ch.where(F.col("kind") == "update")
                .join(products.select(F.col("id").alias("target")), F.col("product_id") == F.col("target"), "inner"))
-    both = creates.select("change_id", "seq", "target", "main_image_url", "variants", "product_name") \
-        .unionByName(updates.select("change_id", "seq", "target", "main_image_url", "variants", "product_name"))
+    both = creates.select("change_id", "seq", "target", "main_image_url", "variants", "product_name", "requested_at") \
+        .unionByName(updates.select("change_id", "seq", "target", "main_image_url", "variants", "product_name", "requested_at"))
     latest = both.groupBy("target").agg(F.max("seq").alias("top"))
     return both.join(latest, "target").where(F.col("seq") == F.col("top")).drop("top")
 
@@ -106,7 +106,7 @@ def replace_variants(products: DataFrame, variants: DataFrame, changes: DataFram
     names = name_after.select(F.col("id").alias("n_id"), F.col("product_name").alias("n_name"))
     targets = targets.join(names, targets["target"] == names["n_id"], "left").withColumn(
         "product_name", F.coalesce("n_name", "product_name"))
-    items = targets.select("change_id", "target", "main_image_url", "product_name",
+    items = targets.select("change_id", "target", "main_image_url", "product_name", "requested_at",
                            F.posexplode("variants").alias("position", "v"))
     keep = ~(_blank(F.col("v.sku")) | F.col("v.variant_name").isNull() | F.col("v.store_price").isNull()
              | F.col("v.quantity").isNull())
@@ -116,7 +116,7 @@ def replace_variants(products: DataFrame, variants: DataFrame, changes: DataFram
                       .agg(F.min("position").alias("img_pos")))
     kept = kept.join(first_no_image, "change_id", "left")
     image = F.when(F.col("position") == F.col("img_pos"), F.col("main_image_url")).otherwise(F.col("v.image_url"))
-    given = kept.select("change_id", "target", "position", F.col("v.sku").alias("sku"),
+    given = kept.select("change_id", "target", "requested_at", "position", F.col("v.sku").alias("sku"),
                         F.col("v.variant_name").alias("variant_name"), F.col("v.description").alias("description"),
                         F.col("v.store_price").alias("store_price"), F.col("v.quantity").alias("quantity"),
                         image.alias("image_url"))
@@ -124,7 +124,7 @@ def replace_variants(products: DataFrame, variants: DataFrame, changes: DataFram
         .where(F.col("main_image_url").isNotNull())
     sku = F.concat(F.regexp_replace(F.substring("product_name", 1, 10), " ", "-"), F.lit("-"),
                    F.col("target").cast("string"))
-    made = none_kept.select("change_id", "target", F.lit(-1).alias("position"), sku.alias("sku"),
+    made = none_kept.select("change_id", "target", "requested_at", F.lit(-1).alias("position"), sku.alias("sku"),
                             F.lit("Default").alias("variant_name"), F.lit(None).cast("string").alias("description"),
                             F.lit(0).cast("decimal(18,2)").alias("store_price"), F.lit(0).alias("quantity"),
                             F.col("main_image_url").alias("image_url"))
@@ -134,8 +134,7 @@ def replace_variants(products: DataFrame, variants: DataFrame, changes: DataFram
                              "left_anti")
     new_rows = with_fresh_ids(resulting, next_id_base(variants), ["change_id", "position"]).select(
         "id", F.col("target").alias("product_ref"), "sku", "variant_name", "description", "store_price",
-        "quantity", "image_url", F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+        "quantity", "image_url", F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"))
     return ChangeResult(result, {"product_variants": replaced.unionByName(new_rows)}, skipped)
 
 

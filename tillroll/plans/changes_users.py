@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.domain import ACTIVE_ROLES, DEFAULT_ROLE
 from tillroll.operators.changes import ChangeResult, replace_rows
 from tillroll.operators.dedupe import once_per
+from tillroll.sources.sinks import next_id_base, with_fresh_ids
 from tillroll.sources.tables import read_tables
 
 PROFILE_FIELDS = ("username", "email", "first_name", "last_name", "address", "phone")
@@ -61,8 +62,13 @@ def register_users(users: DataFrame, changes: DataFrame) -> ChangeResult:
     role = F.when(F.col("role").isin(*ACTIVE_ROLES), F.col("role")).otherwise(F.lit(DEFAULT_ROLE))
     result = judged.where(ok).select("change_id", *PROFILE_FIELDS, role.alias("role"),
                                      F.col("requested_at").alias("created_at"))
-    rejected = judged.where(~ok).select("change_id", F.lit("duplicate in batch").alias("reason"))
-    return ChangeResult(result, {}, rejected)
+    refused = user_conflicts(users, changes).where(F.col("kind") == "register").select(
+        "change_id", F.col("problem").alias("reason"))
+    rejected = refused.unionByName(judged.where(~ok).select("change_id", F.lit("duplicate in batch").alias("reason")))
+    accounts = with_fresh_ids(result, next_id_base(users), "change_id").select(
+        "id", *PROFILE_FIELDS, "role", "created_at", F.col("created_at").alias("updated_at"),
+        F.lit(None).cast("timestamp_ntz").alias("last_login"))
+    return ChangeResult(result, {"shop_users": users.unionByName(accounts)}, rejected)
 
 
 def update_user_profiles(users: DataFrame, changes: DataFrame) -> ChangeResult:

@@ -6,8 +6,9 @@ on the acceptance of earlier ones that share a variant, which looks
 sequential, but it can be settled in a few set-wise rounds:
 
 For each undecided request and each of its variants, the stock taken by
-earlier requests lies between ``lo`` (earlier accepted requests only)
-and ``hi`` (earlier accepted plus still undecided ones).  A request
+earlier requests lies between ``lo`` (earlier accepted requests, and the
+undecided ones that would give stock back) and ``hi`` (earlier accepted
+requests, and the undecided ones that would take stock).  A request
 whose every line fits even under ``hi`` is accepted; one with a line
 that does not fit even under ``lo`` is rejected.  The earliest
 undecided request always has ``lo == hi``, so every round decides at
@@ -66,7 +67,7 @@ def _static_problems(reqs: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select("request_id", "seq", problem.alias("problem"))
 
 
-def _settle_stock(spark: SparkSession, demand: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _settle_stock(spark: SparkSession, demand: DataFrame) -> DataFrame:
     """Accept or reject eligible requests in sequence semantics.
 
     ``demand`` has one row per (request, variant): request_id, seq,
@@ -81,10 +82,12 @@ def _settle_stock(spark: SparkSession, demand: DataFrame, max_rounds: int | None
         rounds += 1
         s = demand.join(status, "request_id").select(
             "request_id", "seq", "variant_id", "qmax", "stock0",
-            F.when(F.col("state") == "acc", F.col("d")).otherwise(F.lit(0)).alias("d_acc"),
-            F.when(F.col("state") != "rej", F.col("d")).otherwise(F.lit(0)).alias("d_open"),
+            F.when(F.col("state") == "acc", F.col("d")).when(F.col("state") == "und", F.least("d", F.lit(0)))
+            .otherwise(F.lit(0)).alias("d_least"),
+            F.when(F.col("state") == "acc", F.col("d")).when(F.col("state") == "und", F.greatest("d", F.lit(0)))
+            .otherwise(F.lit(0)).alias("d_most"),
             "state")
-        sums = exclusive_running_sums(s, "variant_id", "seq", "request_id", {"d_acc": "lo", "d_open": "hi"})
+        sums = exclusive_running_sums(s, "variant_id", "seq", "request_id", {"d_least": "lo", "d_most": "hi"})
         per_req = sums.groupBy("request_id").agg(
             F.min("state").alias("state"),
             F.bool_and(F.col("qmax") <= F.col("stock0") - F.col("hi")).alias("fits_hi"),
@@ -96,7 +99,7 @@ def _settle_stock(spark: SparkSession, demand: DataFrame, max_rounds: int | None
         status = per_req.select("request_id", new_state.alias("state")).checkpoint()
         left = status.where(F.col("state") == "und").count()
         log.info("stock round %d: %d requests undecided", rounds, left)
-        if left == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if left == 0:
             break
     return status.select("request_id", (F.col("state") == "acc").alias("accepted"))
 

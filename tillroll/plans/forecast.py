@@ -176,12 +176,14 @@ def _predict_bucket(horizon: int):
 
 
 def predict(models: DataFrame, series: DataFrame, horizon: int, buckets: int | None = None) -> DataFrame:
-    """``horizon`` months after each series' last month, in money."""
-    m = models.select("series", "params", "min_sales", "range", "last_year", "last_month")
+    """``horizon`` months after each series' last month, in money of the series' own scale."""
+    m = series.groupBy("series").agg(F.first("min_sales").alias("min_sales"), F.first("range").alias("range"),
+                                     F.max(F.struct("year", "month")).alias("last")).select(
+        "series", "min_sales", "range", F.col("last.year").alias("last_year"), F.col("last.month").alias("last_month"))
     inp = _bucketed(series.select("series", "year", "month", "normalized_sales")
-                    .join(m.select("series", "params"), "series"), buckets)
+                    .join(models.select("series", "params"), "series"), buckets)
     raw = inp.groupBy("_bucket").applyInPandas(_predict_bucket(horizon), PREDICTION_SCHEMA)
-    joined = raw.join(m.drop("params"), "series")
+    joined = raw.join(m, "series")
     when = F.add_months(F.make_date("last_year", "last_month", F.lit(1)), F.col("k"))
     return joined.select(
         "series", F.year(when).alias("year"), F.month(when).alias("month"),
@@ -304,7 +306,8 @@ def run_revenue_forecast(spark: SparkSession, base: str, horizon: int | None = N
     if horizon is None:
         n = series.count()
         horizon = min(24, n) if n else 1
-    horizon = max(1, min(60, horizon))
+    if not 1 <= horizon <= 60:
+        raise ValueError(f"the horizon must be 1 to 60 months, not {horizon}")
     return predict(models, series, horizon).select("year", "month", "month_name", "normalized_prediction",
                                                    "predicted_sales").orderBy("year", "month")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import customer_name, day_range_filter, empty_if_null, money_text, parse_contact_json
 from tillroll.functions.domain import (CLOSED_STATUSES, GUEST_CUSTOMER, PICKUP_STATUS_DEFAULT_LIST,
@@ -70,15 +71,15 @@ def orders_enriched(orders: DataFrame, users: DataFrame, items: DataFrame, varia
 
 
 def order_detail(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,
-                 products: DataFrame, refs: DataFrame | None = None) -> DataFrame:
+                 products: DataFrame, refs=None) -> DataFrame:
     """Enriched orders matched by id (digits) or by order number (other text).
 
-    ``refs`` is a one-column frame of references; by default every order
-    id written in digits.
+    ``refs`` is a list or a one-column frame of references; by default
+    every order is returned.
     """
     if refs is None:
-        refs = orders.select(F.col("id").cast("string").alias("ref"))
-    matched = orders_matching_refs(refs.select(F.col(refs.columns[0]).alias("ref")), orders)
+        return orders_enriched(orders, users, items, variants, products)
+    matched = orders_matching_refs(key_frame(orders.sparkSession, refs, "ref", T.StringType()), orders)
     chosen = orders.join(matched, orders["id"] == matched["order_id"], "left_semi")
     chosen_items = items.join(matched, items["order_id"] == matched["order_id"], "left_semi")
     return orders_enriched(chosen, users, chosen_items, variants, products)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import (day_range_filter, half_up, joined_name, money_text,
                                         month_name)
 from tillroll.functions.domain import BEST_SELLER_STATUSES
+from tillroll.operators.joins import left_join_nullable
 from tillroll.operators.keys import restrict
 from tillroll.sources.tables import read_tables
 
@@ -25,10 +26,15 @@ def _lit_date(value) -> F.Column:
     return F.lit(str(value)).cast("date")
 
 
-def sales_records_listing(sales: DataFrame, ids: DataFrame | None = None,
-                          order_ids: DataFrame | None = None) -> DataFrame:
+def _or_all(keys):
+    """An empty list of keys, or an empty frame of them, means no restriction."""
+    empty = keys is not None and (keys.isEmpty() if isinstance(keys, DataFrame) else not keys)
+    return None if empty else keys
+
+
+def sales_records_listing(sales: DataFrame, ids=None, order_ids=None) -> DataFrame:
     """All sales records (or those with given ids / order ids), newest first."""
-    kept = restrict(restrict(sales, "id", ids), "order_id", order_ids)
+    kept = restrict(restrict(sales, "id", _or_all(ids)), "order_id", _or_all(order_ids))
     return kept.orderBy(F.col("date").desc(), F.col("id"))
 
 
@@ -180,9 +186,8 @@ def monthly_revenue_trend(history: DataFrame, n: int = 6) -> DataFrame:
 def sales_with_user_names(sales: DataFrame, users: DataFrame) -> DataFrame:
     """Every sales record with the buyer's first and last name, untrimmed."""
     u = users.select(F.col("id").alias("uid"), "first_name", "last_name")
-    joined = sales.join(u, sales["user_id"] == u["uid"], "left")
-    return joined.select(*[sales[c] for c in sales.columns],
-                         joined_name("first_name", "last_name").alias("user_fullname"))
+    joined = left_join_nullable(sales, u, "user_id", "uid")
+    return joined.select(*sales.columns, joined_name("first_name", "last_name").alias("user_fullname"))
 
 
 def daily_revenue_reconciliation(sales: DataFrame, history: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ MODEL_TYPE = "elman-rnn"
 def default_registry(spark: SparkSession, base: str) -> str:
     """Registry folder for the models trained on one data folder, kept in
     the session's shared checkpoint folder."""
-    key = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    key = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(checkpoint_dir(spark), f"model-registry-{key}")
 
 
@@ -48,7 +48,7 @@ def save_models(models: DataFrame, registry: str) -> None:
 
     ``models`` has the columns of ``plans.forecast.train_models`` plus
     ``created_at`` (timestamp).  The entry name is the series and the
-    creation time.
+    creation time, with a hash that keeps similar series apart.
     """
     created = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     metadata = F.struct(
@@ -61,6 +61,7 @@ def save_models(models: DataFrame, registry: str) -> None:
         created.alias("createdAt"), F.lit(MODEL_TYPE).alias("modelType"))
     model = F.struct(F.col("hidden").alias("hidden"), F.col("params").alias("params"))
     name = F.concat(F.regexp_replace("series", r"[^0-9A-Za-z]+", "_"), F.lit("-"),
+                    F.substring(F.sha2("series", 256), 1, 8), F.lit("-"),
                     F.date_format("created_at", "yyyyMMddHHmmssSSSSSS"))
     (models.select(name.alias("name"), F.to_json(F.struct(model.alias("model"), metadata.alias("metadata")))
                    .alias("value"))
@@ -70,7 +71,7 @@ def save_models(models: DataFrame, registry: str) -> None:
 def list_models(spark: SparkSession, registry: str) -> DataFrame:
     """Every registry document: name, size, modification time, metadata,
     latest flag per series, and 'could not parse' for broken documents."""
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(registry)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(registry, wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_size").alias("size"),
                    F.col("_metadata.file_modification_time").alias("modified_at")))
@@ -100,8 +101,20 @@ def latest_models(spark: SparkSession, registry: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    m = listed.where(F.col("is_latest"))
-    return m.select(
+    return _as_models(listed.where(F.col("is_latest")))
+
+
+def named_model(spark: SparkSession, registry: str, name: str) -> DataFrame:
+    """The saved model of that name as one row; an error if it is unknown or incomplete."""
+    found = list_models(spark, registry).where((F.col("name") == name) & (F.col("status") == "ok"))
+    model = _as_models(found).dropna(subset=["min_sales", "max_sales", "range"])
+    if model.isEmpty():
+        raise ValueError(f"no complete model named {name!r} in {registry}")
+    return model
+
+
+def _as_models(listed: DataFrame) -> DataFrame:
+    return listed.select(
         F.col("metadata.series").alias("series"), F.col("metadata.dataPoints").alias("data_points"),
         F.col("metadata.minSales").alias("min_sales"), F.col("metadata.maxSales").alias("max_sales"),
         F.col("metadata.range").alias("range"), F.col("metadata.lastYear").alias("last_year"),

@@ -44,12 +44,3 @@ def write_new(df: DataFrame, path: str) -> str:
     """Write a table to a new folder (fails if it exists) and return it."""
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def new_version_path(root: str, name: str) -> str:
-    """A fresh folder name for the next version of a snapshot table."""
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
-
-
-def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)

@@ -94,6 +94,16 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'folder', 'file' or None if nothing is there, on whatever file system holds the path."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    return "folder" if files.getFileStatus(target).isDirectory() else "file"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one shop table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

@@ -20,7 +20,7 @@ from tillroll.functions.domain import DAILY_SALES_STATUSES_LOWER, MONTH_CLOSE_ST
 from tillroll.operators.refs import resolve_order_refs
 from tillroll.plans.history import NEW_SALE_STATUS
 from tillroll.session import scratch_path
-from tillroll.sources.tables import SCHEMAS, read_table
+from tillroll.sources.tables import SCHEMAS, path_kind, read_table, table_path
 from tillroll.streaming.cart_state import CART_OUTPUT_SCHEMA, CART_STATE_SCHEMA, update_user_cart
 
 # Late rows up to this much behind the newest event time still count.
@@ -32,8 +32,9 @@ def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(os.path.join(base, name)):
-        return reader.parquet(os.path.join(base, name))
+    for path in (table_path(base, name), os.path.join(base, name)):
+        if path_kind(spark, path) == "folder":
+            return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
@@ -55,9 +56,16 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return q
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+def sink_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """What a sink holds; a stream without output leaves an empty table."""
+    schema = f"{schema}, batch_id bigint"
+    written = path_kind(spark, sink) is not None
+    return spark.read.schema(schema).parquet(sink) if written else spark.createDataFrame([], schema)
+
+
+def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest micro-batch."""
-    rows = spark.read.parquet(sink)
+    rows = sink_rows(spark, sink, schema)
     latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_last"))
     return rows.join(latest, keys).where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
 
@@ -88,7 +96,8 @@ def run_stream_paid_orders_to_sales(spark: SparkSession, base: str) -> DataFrame
     sink, ckpt = scratch_path(spark, "paid-sales"), scratch_path(spark, "paid-sales-ckpt")
     paid_orders_to_sales(spark, table_stream(spark, base, "shop_orders"), read_table(spark, base, "sales_records"),
                          sink, ckpt)
-    return latest_rows(spark, sink, ["order_id"])
+    return latest_rows(spark, sink, ["order_id"], "order_id bigint, date timestamp_ntz, amount decimal(18,2), "
+                       "order_number string, user_id bigint, payment_method string, status string")
 
 
 # ---------------------------------------------------------- daily revenue
@@ -100,20 +109,21 @@ def daily_revenue(spark: SparkSession, orders: DataFrame, sink: str, checkpoint:
     newest event time may still arrive; each batch writes the days it
     changed, so the sink's latest row per day is that day's total.
     """
-    ts = F.col("created_at").cast("timestamp")
+    # Windows begin at midnight UTC; shop time is shifted there, and back for the day's name.
+    ts = F.from_utc_timestamp(F.col("created_at").cast("timestamp"), F.current_timezone())
     paid = (orders.where(F.col("payment_status").isin(*MONTH_CLOSE_STATUSES))
             .select(ts.alias("event_time"), "total_amount")
             .withWatermark("event_time", DAILY_REVENUE_LATENESS))
     per_day = paid.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.sum("total_amount").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
-    out = per_day.select(F.to_date(F.col("w.start")).alias("day"), "revenue", "order_count")
+    out = per_day.select(F.to_date(F.to_utc_timestamp(F.col("w.start"), F.current_timezone())).alias("day"), "revenue", "order_count")
     return _run(out.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
 
 
 def run_stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     sink, ckpt = scratch_path(spark, "daily-revenue"), scratch_path(spark, "daily-revenue-ckpt")
     daily_revenue(spark, table_stream(spark, base, "shop_orders"), sink, ckpt)
-    return latest_rows(spark, sink, ["day"]).orderBy("day")
+    return latest_rows(spark, sink, ["day"], "day date, revenue decimal(28,2), order_count bigint").orderBy("day")
 
 
 # -------------------------------------------------------------- cart state
@@ -131,7 +141,7 @@ def cart_state(spark: SparkSession, events: DataFrame, sink: str, checkpoint: st
 def current_carts(spark: SparkSession, sink: str) -> DataFrame:
     """Cart lines of the latest batch that touched each user (empty carts
     are recorded as a line with no product and are left out)."""
-    rows = spark.read.parquet(sink)
+    rows = sink_rows(spark, sink, "user_id bigint, product_id bigint, quantity bigint")
     latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("_last"))
     current = rows.join(latest, "user_id").where(F.col("batch_id") == F.col("_last"))
     return current.where(F.col("product_id").isNotNull()).select("user_id", "product_id", "quantity")
@@ -147,19 +157,25 @@ def run_stream_cart_state(spark: SparkSession, base: str) -> DataFrame:
 
 def order_status(spark: SparkSession, requests: DataFrame, orders: DataFrame, sink: str, checkpoint: str,
                  once: bool = True):
-    """Latest valid status per (order, target column) from status requests."""
+    """Latest valid status per (order, target column) of each micro-batch of status requests."""
     valid = requests.where((F.col("kind") == "status") & F.col("status").isin(*VALID_ORDER_STATUSES))
-    resolved = resolve_order_refs(valid, orders).where(F.col("order_id").isNotNull())
     target = F.when(F.col("field") == "pickupStatus", F.lit("pickup_status")).otherwise(F.lit("payment_status"))
-    latest = resolved.groupBy("order_id", target.alias("target")).agg(
-        F.max_by("status", "seq").alias("status"), F.max("seq").alias("seq"))
-    return _run(latest.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
+
+    def latest(batch: DataFrame) -> DataFrame:
+        resolved = resolve_order_refs(batch, orders).where(F.col("order_id").isNotNull())
+        return latest_status(resolved.withColumn("target", target))
+    return _run(valid.writeStream.foreachBatch(_batch_writer(sink, latest)), checkpoint, once)
+
+
+def latest_status(rows: DataFrame) -> DataFrame:
+    """Per order and target column the status with the highest seq."""
+    return rows.groupBy("order_id", "target").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("seq"))
 
 
 def run_stream_order_status(spark: SparkSession, base: str) -> DataFrame:
     sink, ckpt = scratch_path(spark, "order-status"), scratch_path(spark, "order-status-ckpt")
     order_status(spark, table_stream(spark, base, "order_requests"), read_table(spark, base, "shop_orders"), sink, ckpt)
-    return latest_rows(spark, sink, ["order_id", "target"])
+    return latest_status(sink_rows(spark, sink, "order_id bigint, target string, status string, seq bigint"))
 
 
 STREAM_PAID_ORDERS_TO_SALES_SQL = """
