@@ -23,6 +23,7 @@ from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import table_path
 
 BINS = 4096
+BROADCAST_SOURCES = 100_000     # with more sources than this, the plan joins by a shuffle
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -102,7 +103,9 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: tupl
             .groupBy("_source", "_cut_bin")
             .agg(F.max(F.when(F.col("_sum") <= F.col("_rest"), F.struct("_key", "doc_id", "text_hash"))).alias("_cut")))
     plan = targets.join(cuts, targets["source"].eqNullSafe(cuts["_source"]), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "_repeats", "_cut_bin", "_cut")
+        F.col("source").alias("_source"), "source_size", "target", "_repeats", "_cut_bin", "_cut").checkpoint()
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     drawn = (F.col("_bin") < F.col("_cut_bin")) | (
         (F.col("_bin") == F.col("_cut_bin")) & (F.struct("_key", "doc_id", "text_hash") <= F.col("_cut")))
     return rows.join(plan, rows["source"].eqNullSafe(plan["_source"])).select(
