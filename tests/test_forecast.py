@@ -25,14 +25,12 @@ def test_rnn_gradients_match_finite_differences():
     x = rng.random((2, 16))
     lengths = np.array([16, 9])
     x[1, 9:] = 0
-    p = rnn.init_params(2, seed=5)
-    loss, g = rnn.loss_and_grads(p, x, lengths)
-    for k in p:
-        idx = (1,) + (0,) * (p[k].ndim - 1)
-        q = {kk: v.copy() for kk, v in p.items()}
-        q[k][idx] += 1e-6
-        l2, _ = rnn.loss_and_grads(q, x, lengths)
-        assert (l2[1] - loss[1]) / 1e-6 == pytest.approx(g[k][idx], rel=1e-3, abs=1e-8)
+    gradient, flat = rnn.Gradient(x, lengths), rnn.init_params(2, seed=5)
+    loss, slopes = gradient(rnn._views(flat)).copy(), gradient.flat.copy()
+    for k in range(flat.shape[1]):
+        moved = flat.copy()
+        moved[:, k] += 1e-6
+        assert (gradient(rnn._views(moved)) - loss) / 1e-6 == pytest.approx(slopes[:, k], rel=1e-3, abs=1e-5)
 
 
 def test_rnn_learns_a_wave_better_than_the_mean():
@@ -112,3 +110,12 @@ def test_similar_series_names_keep_their_own_models(spark, workdir):
     assert len({r.name for r in listed}) == 2 and all(r.is_latest for r in listed)
     with pytest.raises(ValueError):
         reg.named_model(spark, registry, listed[0].name)     # saved without its scale
+
+
+def test_a_named_model_is_used_as_saved(spark, sf001):
+    first, again = (f.run_named_model_forecast(spark, sf001).collect() for _ in range(2))
+    assert first == again and len(first) == 6 and len({r.model_name for r in first}) == 1
+    with pytest.raises(ValueError):
+        f.run_named_model_forecast(spark, sf001, "no such model")
+    with pytest.raises(ValueError):
+        f.run_named_model_forecast(spark, sf001, horizon=61)

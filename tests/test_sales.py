@@ -2,7 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
+from tillroll.plans import insights, stock
 from tillroll.plans import sales as s
+from tillroll.plans.changes_orders import cancel_orders, delete_orders
+from tillroll.plans.checkout import checkout_orders
+from tillroll.sources.tables import read_tables
 
 CASES = [
     (s.run_sales_records_listing, s.SALES_RECORDS_LISTING_SQL),
@@ -53,3 +57,23 @@ def test_money_text_formats_negative_and_small_values(spark):
         .select(F.col("x").cast("decimal(18,2)").alias("x"))
     assert [r[0] for r in df.select(money_text("x")).collect()] == \
         ["₱1,234.50", "-₱5.00", "₱0.50", "₱1,234,567.80"]
+
+
+def test_revenue_by_payment_method_ignores_case(spark, sf001):
+    got = insights.run_revenue_by_payment_method(spark, sf001)
+    assert_same_rows(rows_of_spark(got), rows_of_duckdb(duckdb_over(sf001), insights.REVENUE_BY_PAYMENT_METHOD_SQL))
+
+
+def test_last_closing_stock_is_the_stock_after_all_jobs(spark, sf0001):
+    t = read_tables(spark, sf0001)
+    jobs = (t.shop_orders, t.order_items, t.product_variants, t.order_requests)
+    before = {v.id: v.quantity for v in t.product_variants.collect()}
+    after = dict(before)
+    for outcome in (checkout_orders(spark, t.checkout_requests, t.product_variants), cancel_orders(*jobs), delete_orders(*jobs)):
+        for v in outcome.tables["product_variants"].collect():
+            after[v.id] += v.quantity - before[v.id]
+    last = {}
+    for row in sorted(stock.stock_movements(t).collect(), key=lambda r: r.day):
+        last[row.variant_id] = row.closing_stock
+    assert last and all(after[variant] == closing for variant, closing in last.items())
+    assert all(after[v] == before[v] for v in before if v not in last)

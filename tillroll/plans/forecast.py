@@ -147,10 +147,10 @@ def _train_bucket(learning_rate: float, error_threshold: float, max_iterations:
 
 def _bucketed(df: DataFrame, buckets: int | None) -> DataFrame:
     """Spread whole series over ``buckets`` tasks (default: the cluster's
-    parallelism).  The explicit repartition keeps adaptive execution from
-    merging the small training input into a single task."""
+    parallelism).  Ranges of bucket numbers give each bucket a task of its
+    own; hashing would put several into one."""
     n = buckets or df.sparkSession.sparkContext.defaultParallelism
-    return df.withColumn("_bucket", F.pmod(F.xxhash64("series"), F.lit(n))).repartition(n, "_bucket")
+    return df.withColumn("_bucket", F.pmod(F.xxhash64("series"), F.lit(n))).repartitionByRange(n, "_bucket")
 
 
 def train_models(series: DataFrame, learning_rate: float = LEARNING_RATE, error_threshold: float = ERROR_THRESHOLD,
@@ -264,6 +264,23 @@ def current_models(spark: SparkSession, series: DataFrame, registry: str, **trai
     return latest
 
 
+def _checked_horizon(horizon: int) -> int:
+    if not 1 <= horizon <= 60:
+        raise ValueError(f"the horizon must be 1 to 60 months, not {horizon}")
+    return horizon
+
+
+def named_model_forecast(spark: SparkSession, series: DataFrame, registry: str, model_name: str, horizon: int = 6) -> DataFrame:
+    """Continue ``series`` with a saved model as it is, in the scale saved with it."""
+    model = reg.named_model(spark, registry, model_name)
+    scale = model.select(F.lit(series.first().series if not series.isEmpty() else None).alias("series"), "params",
+                         "min_sales", "max_sales", "range")
+    scaled = (series.drop("min_sales", "max_sales", "range", "normalized_sales").join(scale.drop("params"), "series")
+              .withColumn("normalized_sales", (F.col("total_sales") - F.col("min_sales")) / F.col("range")))
+    return predict(scale, scaled, _checked_horizon(horizon)).select(
+        F.lit(model_name).alias("model_name"), "year", "month", "month_name", "normalized_prediction", "predicted_sales")
+
+
 # ---------------------------------------------------------------- runners
 
 def _history_series(spark: SparkSession, base: str) -> DataFrame:
@@ -306,12 +323,19 @@ def run_revenue_forecast(spark: SparkSession, base: str, horizon: int | None = N
     if horizon is None:
         n = series.count()
         horizon = min(24, n) if n else 1
-    if not 1 <= horizon <= 60:
-        raise ValueError(f"the horizon must be 1 to 60 months, not {horizon}")
-    return predict(models, series, horizon).select("year", "month", "month_name", "normalized_prediction",
+    return predict(models, series, _checked_horizon(horizon)).select("year", "month", "month_name", "normalized_prediction",
                                                    "predicted_sales").orderBy("year", "month")
 
 
+def run_named_model_forecast(spark: SparkSession, base: str, model_name: str | None = None, horizon: int = 6) -> DataFrame:
+    """Forecast with the registry entry of that name (by default the current model, trained first if need be)."""
+    series, registry = _history_series(spark, base), reg.default_registry(spark, base)
+    if model_name is None:
+        current_models(spark, series, registry)
+        model_name = reg.list_models(spark, registry).where("is_latest").agg(F.min("name")).first()[0]
+    return named_model_forecast(spark, series, registry, model_name, horizon)
+
+
 def run_forecast_validation(spark: SparkSession, base: str) -> DataFrame:
     series = _history_series(spark, base)
     models = current_models(spark, series, reg.default_registry(spark, base))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.domain import BEST_SELLER_STATUSES
+from tillroll.functions.domain import BEST_SELLER_STATUSES, MONTH_CLOSE_STATUSES
 from tillroll.sources.tables import read_tables
 
 # Relative standard deviation of the distinct-count sketch: 1% gives
@@ -60,6 +60,17 @@ def approx_top_variants(items: DataFrame, orders: DataFrame, share: float = 0.01
             .select("product_id", F.col("est_units").cast("bigint").alias("est_units")))
 
 
+def revenue_by_payment_method(orders: DataFrame) -> DataFrame:
+    """Booked revenue and orders per month and payment method, whatever the method's case."""
+    return (orders.where(F.col("payment_status").isin(*MONTH_CLOSE_STATUSES))
+            .groupBy(*_month_cols(), F.lower("payment_method").alias("payment_method"))
+            .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+
+
+def run_revenue_by_payment_method(spark: SparkSession, base: str) -> DataFrame:
+    return revenue_by_payment_method(read_tables(spark, base).shop_orders)
+
+
 def run_approx_distinct_buyers_monthly(spark: SparkSession, base: str) -> DataFrame:
     return approx_distinct_buyers_monthly(read_tables(spark, base).shop_orders)
 
@@ -71,3 +82,10 @@ def run_approx_order_value_quantiles(spark: SparkSession, base: str) -> DataFram
 def run_approx_top_variants(spark: SparkSession, base: str) -> DataFrame:
     t = read_tables(spark, base)
     return approx_top_variants(t.order_items, t.shop_orders)
+
+
+REVENUE_BY_PAYMENT_METHOD_SQL = """
+SELECT year(created_at)::INT AS year, month(created_at)::INT AS month, lower(payment_method) AS payment_method,
+       sum(total_amount)::DECIMAL(28,2) AS revenue, count(*) AS orders
+FROM shop_orders WHERE payment_status IN ('Paid', 'Paid (Discounted)') GROUP BY 1, 2, 3
+"""
