@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
-from tillroll.plans import insights, stock
+from tillroll.plans import insights, recommendations, stock
 from tillroll.plans import sales as s
 from tillroll.plans.changes_orders import cancel_orders, delete_orders
 from tillroll.plans.checkout import checkout_orders
@@ -22,6 +22,8 @@ CASES = [
     (s.run_sales_with_user_names, s.SALES_WITH_USER_NAMES_SQL),
     (s.run_daily_revenue_reconciliation, s.DAILY_REVENUE_RECONCILIATION_SQL),
     (s.run_duplicate_sales_records, s.DUPLICATE_SALES_RECORDS_SQL),
+    (stock.run_stock_cover, stock.STOCK_COVER_SQL),
+    (recommendations.run_also_bought, recommendations.ALSO_BOUGHT_SQL),
 ]
 
 

@@ -93,11 +93,22 @@ GUEST_INFO_SCHEMA = T.StructType([
 ])
 
 
+def is_json_object(c: str | Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Spark's parsers stop at the end of the first value and ignore what
+    follows.  Text that follows cannot fit both into an array and into an
+    object, so the text is parsed as a member of each.
+    """
+    c = col_or(c)
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"x":'), c, F.lit("}")))
+    return F.coalesce(F.ltrim(c).startswith("{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+
+
 def parse_contact_json(c: str | Column) -> Column:
     """Guest contact JSON text as a struct; unreadable text gives all nulls."""
-    c = col_or(c)
-    # from_json stops at the end of the first object; what follows makes the text unreadable.
-    whole = F.when(F.try_parse_json(c).isNotNull(), c)
+    whole = F.when(is_json_object(c), col_or(c))
     return F.from_json(whole, GUEST_INFO_SCHEMA, {"mode": "PERMISSIVE"})
 
 

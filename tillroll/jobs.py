@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cart import fold_cart_events
 from tillroll.operators.changes import ChangeResult
-from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, history
+from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, documents, history, order_replay
 from tillroll.session import build_session, checkpoint_dir
 from tillroll.sources.sinks import append, next_id_base, with_fresh_ids, write_new
 from tillroll.sources.tables import SCHEMAS, Tables, path_kind, read_table, read_tables
@@ -145,6 +145,8 @@ CHANGE_BATCHES: dict[str, Callable[[Tables], ChangeResult]] = {
     "delete-orders": lambda t: changes_orders.delete_orders(t.shop_orders, t.order_items, t.product_variants, t.order_requests),
     "apply-discounts": lambda t: changes_orders.apply_discounts(t.shop_orders, t.order_requests),
     "remove-discounts": lambda t: changes_orders.remove_discounts(t.shop_orders, t.order_items, t.order_requests),
+    "replay-order-requests": lambda t: order_replay.replay_order_requests(t.shop_orders, t.order_items, t.product_variants,
+                                                                          t.order_requests),
     "upsert-products": lambda t: changes_catalog.upsert_products(t.products, t.catalog_changes, next_id_base(t.products)),
     "replace-variants": _replaced_variants,
     "delete-products": lambda t: changes_catalog.delete_products(t.products, t.product_variants, t.catalog_changes),
@@ -170,6 +172,16 @@ def apply_changes(spark: SparkSession, batch: str, base: str, out: str) -> dict[
     return publish(spark, out, tables)
 
 
+def load_checkout_documents(spark: SparkSession, documents_path: str, out: str) -> dict[str, str]:
+    """Publish the typed requests of JSON documents (one per line) for the checkout job, and the unreadable ones as they came."""
+    return publish(spark, out, documents.checkout_requests_from_documents(spark.read.text(documents_path)).tables)
+
+
+def export_order_documents(spark: SparkSession, base: str, out: str) -> None:
+    """Write every order as a JSON document, one per line."""
+    documents.run_export_order_documents(spark, base).select("document").write.text(out)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -190,6 +202,12 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("checkout")
     for name in ("requests", "variants", "orders", "items", "out"):
         p.add_argument(f"--{name}", required=True)
+    p = sub.add_parser("load-checkout-documents")
+    p.add_argument("--documents", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("export-order-documents")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
     p = sub.add_parser("apply-changes")
     p.add_argument("batch", choices=sorted(CHANGE_BATCHES))
     p.add_argument("--tables", required=True)
@@ -206,6 +224,10 @@ def main(argv: list[str] | None = None) -> None:
         print(write_cart_table(spark, args.events, args.out))
     elif args.job == "checkout":
         print(json.dumps(book_checkout(spark, args.requests, args.variants, args.orders, args.items, args.out)))
+    elif args.job == "load-checkout-documents":
+        print(json.dumps(load_checkout_documents(spark, args.documents, args.out)))
+    elif args.job == "export-order-documents":
+        export_order_documents(spark, args.tables, args.out)
     elif args.job == "apply-changes":
         print(json.dumps(apply_changes(spark, args.batch, args.tables, args.out)))
 

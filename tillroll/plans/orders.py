@@ -35,8 +35,14 @@ def _empty_items(summary: DataFrame):
 
 def orders_enriched(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,
                     products: DataFrame) -> DataFrame:
+    """The rows of ``enriched_rows``, newest order first."""
+    return enriched_rows(orders, users, items, variants, products).orderBy(F.col("order_date").desc(), F.col("id"))
+
+
+def enriched_rows(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,
+                  products: DataFrame) -> DataFrame:
     """Every order with customer, contact, nested items, product names and
-    original and discounted totals, newest first.
+    original and discounted totals.
 
     Guest orders take name, address and phone from their contact JSON
     (unreadable JSON counts as empty); registered orders from the account.
@@ -66,8 +72,7 @@ def orders_enriched(orders: DataFrame, users: DataFrame, items: DataFrame, varia
         F.coalesce("discount_reason", F.lit("")).alias("discount_reason"),
         F.coalesce("items", _empty_items(summary)).alias("items"),
         "payment_method", "pickup_method",
-        F.coalesce("company_name", F.lit("")).alias("company_name"),
-    ).orderBy(F.col("order_date").desc(), F.col("id"))
+        F.coalesce("company_name", F.lit("")).alias("company_name"))
 
 
 def order_detail(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,

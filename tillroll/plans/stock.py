@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import day_range_filter
+from tillroll.functions.domain import BEST_SELLER_STATUSES
 from tillroll.operators.changes import ChangeResult
 from tillroll.operators.dedupe import once_per
 from tillroll.operators.refs import resolve_order_refs
@@ -48,3 +52,36 @@ def stock_movements(t: Tables) -> DataFrame:
 
 def run_stock_movements(spark: SparkSession, base: str) -> DataFrame:
     return stock_movements(read_tables(spark, base))
+
+
+def stock_cover(variants: DataFrame, items: DataFrame, orders: DataFrame, as_of="2025-12-31", days: int = 90) -> DataFrame:
+    """Per variant, units sold in the ``days`` calendar days up to ``as_of`` and how many days its stock will last.
+
+    Without stock that is 0 days; with stock but no sales it is unknown (null).
+    """
+    first_day = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days - 1)
+    recent = orders.where(day_range_filter("created_at", first_day, as_of) & F.col("payment_status").isin(*BEST_SELLER_STATUSES))
+    sold = (items.join(recent.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+            .groupBy(F.col("product_id").alias("variant_id")).agg(F.sum("quantity").alias("units")))
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    days_left = (F.when(F.col("quantity") <= 0, F.lit(0.0))
+                 .when(units > 0, F.col("quantity").cast("double") * days / units))
+    return variants.join(sold, variants["id"] == sold["variant_id"], "left").select(
+        variants["id"].alias("variant_id"), F.col("product_ref").alias("product_id"), "sku", F.col("quantity").alias("stock"),
+        units.alias("units_sold"), days_left.alias("days_left"))
+
+
+def run_stock_cover(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base)
+    return stock_cover(t.product_variants, t.order_items, t.shop_orders)
+
+
+STOCK_COVER_SQL = """
+WITH s AS (SELECT i.product_id, sum(i.quantity)::BIGINT AS units
+           FROM order_items i JOIN shop_orders o ON o.id = i.order_id
+           WHERE o.payment_status IN ('Paid', 'Claimed', 'Completed')
+             AND CAST(o.created_at AS DATE) BETWEEN DATE '2025-10-03' AND DATE '2025-12-31' GROUP BY 1)
+SELECT v.id AS variant_id, v.product_ref AS product_id, v.sku, v.quantity AS stock, coalesce(s.units, 0) AS units_sold,
+       CASE WHEN v.quantity <= 0 THEN 0.0 WHEN coalesce(s.units, 0) > 0 THEN v.quantity::DOUBLE * 90 / s.units END AS days_left
+FROM product_variants v LEFT JOIN s ON s.product_id = v.id
+"""

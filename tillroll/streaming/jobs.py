@@ -23,9 +23,6 @@ from tillroll.session import scratch_path
 from tillroll.sources.tables import SCHEMAS, path_kind, read_table, table_path
 from tillroll.streaming.cart_state import CART_OUTPUT_SCHEMA, CART_STATE_SCHEMA, update_user_cart
 
-# Late rows up to this much behind the newest event time still count.
-DAILY_REVENUE_LATENESS = "91 days"
-
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A shop table folder read as a stream of its Parquet files, in file order."""
@@ -105,19 +102,14 @@ def run_stream_paid_orders_to_sales(spark: SparkSession, base: str) -> DataFrame
 def daily_revenue(spark: SparkSession, orders: DataFrame, sink: str, checkpoint: str, once: bool = True):
     """Revenue and order count per calendar day of creation of paid orders.
 
-    A day stays open while rows up to ``DAILY_REVENUE_LATENESS`` behind the
-    newest event time may still arrive; each batch writes the days it
-    changed, so the sink's latest row per day is that day's total.
+    Orders count however late they arrive, so no day is ever closed; the
+    state is one row per day.  Each batch writes the days it changed, and
+    the sink's latest row of a day is that day's total.
     """
-    # Windows begin at midnight UTC; shop time is shifted there, and back for the day's name.
-    ts = F.from_utc_timestamp(F.col("created_at").cast("timestamp"), F.current_timezone())
-    paid = (orders.where(F.col("payment_status").isin(*MONTH_CLOSE_STATUSES))
-            .select(ts.alias("event_time"), "total_amount")
-            .withWatermark("event_time", DAILY_REVENUE_LATENESS))
-    per_day = paid.groupBy(F.window("event_time", "1 day").alias("w")).agg(
-        F.sum("total_amount").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
-    out = per_day.select(F.to_date(F.to_utc_timestamp(F.col("w.start"), F.current_timezone())).alias("day"), "revenue", "order_count")
-    return _run(out.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
+    per_day = (orders.where(F.col("payment_status").isin(*MONTH_CLOSE_STATUSES))
+               .groupBy(F.to_date("created_at").alias("day"))
+               .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("order_count")))
+    return _run(per_day.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
 
 
 def run_stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
