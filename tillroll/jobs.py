@@ -21,16 +21,24 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cart import fold_cart_events
 from tillroll.operators.changes import ChangeResult
-from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, documents, history, order_replay
-from tillroll.session import build_session, checkpoint_dir
+from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, documents, forecast, history, order_replay
+from tillroll.session import build_session, checkpoint_dir, scratch_path
+from tillroll.sources.registry import save_missing_models
 from tillroll.sources.sinks import append, next_id_base, with_fresh_ids, write_new
-from tillroll.sources.tables import SCHEMAS, Tables, path_kind, read_table, read_tables
+from tillroll.sources.tables import SCHEMAS, Tables, path_kind, read_table, read_tables, table_path
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _new_sales(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Complete sales rows, with fresh ids, for the paid orders without one."""
+    rows = history.daily_sales_records(orders, sales)
+    stamped = rows.select("*", F.col("date").alias("created_at"), F.col("date").alias("updated_at"))
+    return with_fresh_ids(stamped, next_id_base(sales), "order_id").select(*SCHEMAS["sales_records"].names)
+
+
 def daily_sales(spark: SparkSession, orders_path: str, sales_path: str) -> int:
     """Append a sales row for every paid order without one; return the count.
 
@@ -38,12 +46,7 @@ def daily_sales(spark: SparkSession, orders_path: str, sales_path: str) -> int:
     the ids given are the ids written.
     """
     checkpoint_dir(spark)
-    orders = _read(spark, orders_path, "shop_orders")
-    sales = _read(spark, sales_path, "sales_records")
-    rows = history.daily_sales_records(orders, sales)
-    stamped = rows.select("*", F.col("date").alias("created_at"), F.col("date").alias("updated_at"))
-    fresh = with_fresh_ids(stamped, next_id_base(sales), "order_id").select(*SCHEMAS["sales_records"].names)
-    fresh = fresh.checkpoint()
+    fresh = _new_sales(_read(spark, orders_path, "shop_orders"), _read(spark, sales_path, "sales_records")).checkpoint()
     n = fresh.count()
     if n:
         append(fresh, sales_path)
@@ -65,6 +68,53 @@ def close_month(spark: SparkSession, orders_path: str, history_path: str, as_of,
     return {"due": True, "days_added": n, "retrain": n > 0}
 
 
+def month_end(spark: SparkSession, orders_path: str, sales_path: str, history_path: str, registry: str, out: str,
+              as_of="2025-12-31") -> DataFrame:
+    """Book missing sales, close the month, retrain the forecast if days were added, and predict; report each stage.
+
+    Every stage publishes its rows under ``out`` before they reach the table
+    or the registry, and only what is missing there is added.  Run again
+    after a stop, the job takes the rows of finished stages as they are;
+    the next month gets an ``out`` of its own.
+    """
+    orders = _read(spark, orders_path, "shop_orders")
+
+    def stage(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        path = os.path.join(out, name)
+        return spark.read.parquet((published(spark, path) or publish(spark, path, {"rows": rows()}))["rows"])
+
+    def append_missing(rows: DataFrame, path: str, table: str, key: str) -> None:
+        missing = rows.join(_read(spark, path, table), key, "left_anti").select(rows.columns).checkpoint()
+        if not missing.isEmpty():
+            append(missing, path)
+
+    checkpoint_dir(spark)
+    sales = stage("sales", lambda: _new_sales(orders, _read(spark, sales_path, "sales_records")))
+    append_missing(sales, sales_path, "sales_records", "order_id")
+    days = stage("history", lambda: history.close_month_history(
+        orders, _read(spark, history_path, "historical_sales"), as_of).withColumn("actualsales", F.col("actualsales").cast("decimal(18,2)")))
+    append_missing(days, history_path, "historical_sales", "date")
+    series = forecast.training_input(forecast.history_monthly(_read(spark, history_path, "historical_sales")))
+    retrain = series if not days.isEmpty() else series.limit(0)
+    models = stage("model", lambda: forecast.train_models(retrain).withColumn("created_at", F.current_timestamp()))
+    save_missing_models(spark, models, registry)
+    months = stage("forecast", lambda: forecast.revenue_forecast(spark, series, registry))
+    amount = lambda rows, column: rows.agg(F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)")).first()[0]
+    return spark.createDataFrame(
+        [("sales", sales.count(), amount(sales, "amount")), ("history", days.count(), amount(days, "actualsales")),
+         ("model", models.count(), None), ("forecast", months.count(), None)],
+        "stage string, rows_written bigint, amount decimal(38,2)")
+
+
+def run_month_end(spark: SparkSession, base: str) -> DataFrame:
+    """The month-end run on copies of the tables that it appends to, so that ``base`` stays as it is."""
+    work = scratch_path(spark, "month-end")
+    sales, days = os.path.join(work, "sales_records"), os.path.join(work, "historical_sales")
+    read_table(spark, base, "sales_records").write.parquet(sales)
+    read_table(spark, base, "historical_sales").write.parquet(days)
+    return month_end(spark, table_path(base, "shop_orders"), sales, days, os.path.join(work, "models"), os.path.join(work, "run"))
+
+
 def quarantine_issues(spark: SparkSession, base: str, out: str) -> str:
     """Write the order integrity issues as a quarantine table (new folder)."""
     t = {n: read_table(spark, base, n) for n in ("shop_orders", "order_items", "product_variants", "shop_users",
@@ -193,6 +243,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history", required=True)
     p.add_argument("--as-of", required=True)
     p.add_argument("--force", action="store_true")
+    p = sub.add_parser("month-end")
+    for name in ("orders", "sales", "history", "registry", "out", "as-of"):
+        p.add_argument(f"--{name}", required=True)
     p = sub.add_parser("quarantine")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -218,6 +271,8 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"written": daily_sales(spark, args.orders, args.sales)}))
     elif args.job == "close-month":
         print(json.dumps(close_month(spark, args.orders, args.history, args.as_of, args.force)))
+    elif args.job == "month-end":
+        month_end(spark, args.orders, args.sales, args.history, args.registry, args.out, args.as_of).show()
     elif args.job == "quarantine":
         print(quarantine_issues(spark, args.tables, args.out))
     elif args.job == "carts":

@@ -281,6 +281,17 @@ def named_model_forecast(spark: SparkSession, series: DataFrame, registry: str,
         F.lit(model_name).alias("model_name"), "year", "month", "month_name", "normalized_prediction", "predicted_sales")
 
 
+def revenue_forecast(spark: SparkSession, series: DataFrame, registry: str, horizon: int | None = None) -> DataFrame:
+    """Forecast a series ``horizon`` months ahead (default min(24, months
+    used)), reusing the registry model while current."""
+    models = current_models(spark, series, registry)
+    if horizon is None:
+        n = series.count()
+        horizon = min(24, n) if n else 1
+    return predict(models, series, _checked_horizon(horizon)).select(
+        "year", "month", "month_name", "normalized_prediction", "predicted_sales").orderBy("year", "month")
+
+
 # ---------------------------------------------------------------- runners
 
 def _history_series(spark: SparkSession, base: str) -> DataFrame:
@@ -316,15 +327,7 @@ def run_train_forecast_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_revenue_forecast(spark: SparkSession, base: str, horizon: int | None = None) -> DataFrame:
-    """Forecast the global series ``horizon`` months ahead (default
-    min(24, months used)), reusing the registry model while current."""
-    series = _history_series(spark, base)
-    models = current_models(spark, series, reg.default_registry(spark, base))
-    if horizon is None:
-        n = series.count()
-        horizon = min(24, n) if n else 1
-    return predict(models, series, _checked_horizon(horizon)).select("year", "month", "month_name", "normalized_prediction",
-                                                   "predicted_sales").orderBy("year", "month")
+    return revenue_forecast(spark, _history_series(spark, base), reg.default_registry(spark, base), horizon)
 
 
 def run_named_model_forecast(spark: SparkSession, base: str, model_name: str | None = None, horizon: int = 6) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import checkpoint_dir
+from tillroll.sources.tables import path_kind
 
 METADATA_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("dataPoints", T.IntegerType()),
@@ -43,6 +44,21 @@ def default_registry(spark: SparkSession, base: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"model-registry-{key}")
 
 
+def _entry_name():
+    return F.concat(F.regexp_replace("series", r"[^0-9A-Za-z]+", "_"), F.lit("-"),
+                    F.substring(F.sha2("series", 256), 1, 8), F.lit("-"),
+                    F.date_format("created_at", "yyyyMMddHHmmssSSSSSS"))
+
+
+def save_missing_models(spark: SparkSession, models: DataFrame, registry: str) -> None:
+    """Save those of ``models`` that the registry does not hold yet."""
+    if path_kind(spark, registry) is not None:
+        saved = list_models(spark, registry).select(F.col("name").alias("_saved"))
+        models = models.join(saved, _entry_name() == F.col("_saved"), "left_anti")
+    if not models.isEmpty():
+        save_models(models, registry)
+
+
 def save_models(models: DataFrame, registry: str) -> None:
     """Append one registry entry per model row.
 
@@ -60,10 +76,7 @@ def save_models(models: DataFrame, registry: str) -> None:
         F.col("iterations").alias("iterations"), F.col("final_error").alias("finalError"),
         created.alias("createdAt"), F.lit(MODEL_TYPE).alias("modelType"))
     model = F.struct(F.col("hidden").alias("hidden"), F.col("params").alias("params"))
-    name = F.concat(F.regexp_replace("series", r"[^0-9A-Za-z]+", "_"), F.lit("-"),
-                    F.substring(F.sha2("series", 256), 1, 8), F.lit("-"),
-                    F.date_format("created_at", "yyyyMMddHHmmssSSSSSS"))
-    (models.select(name.alias("name"), F.to_json(F.struct(model.alias("model"), metadata.alias("metadata")))
+    (models.select(_entry_name().alias("name"), F.to_json(F.struct(model.alias("model"), metadata.alias("metadata")))
                    .alias("value"))
      .write.mode("append").partitionBy("name").text(registry))
 
