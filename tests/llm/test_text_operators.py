@@ -4,8 +4,11 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from tests.llm.rows import documents, odd_documents
 from tillroll.llm import decontamination, line_dedup, line_quality, token_counts
+from tillroll.llm.words import text_chunks
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 BLANKS = " \t\n\x0b\x0c\r"
@@ -90,3 +93,12 @@ def test_token_counts_equal_the_tokenizer(spark):
     want = [(d, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for d, t, *_ in odd_documents()]
     assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in got) == Counter(want)
     assert token_counts.count_tokens(documents(spark, []), path).count() == 0
+
+
+def test_token_counts_stay_right_when_a_worker_forgets(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counter = token_counts.PieceCounter(path)
+    monkeypatch.setattr(token_counts, "KEPT_COUNTS", 5)
+    for texts in (["an internationalization of words a b"], ["a few other internationalization words", "b"], ["words of a b"]) * 2:
+        chunk, = text_chunks(pa.array(texts))
+        assert token_counts.count_chunk(counter, chunk).tolist() == counter.encode_lengths(texts)

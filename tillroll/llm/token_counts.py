@@ -49,9 +49,12 @@ class PieceCounter:
             lengths.extend(map(len, encoded))
         return lengths
 
-    def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+    def make_room(self) -> None:
+        """Forget all counts if there are too many; only between chunks, since a chunk needs all of its own."""
         if len(self.hashes) > KEPT_COUNTS:
             self.hashes, self.pieces = self.hashes[:0], self.pieces[:0]
+
+    def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         hashes = np.concatenate([self.hashes, hashes])
         pieces = np.concatenate([self.pieces, np.array(self.encode_lengths(texts), np.int32)])
         order = np.argsort(hashes)
@@ -88,6 +91,7 @@ def count_chunk(counter: PieceCounter, chunk: Chunk) -> np.ndarray:
     rows = np.searchsorted(chunk.offsets, starts, "right") - 1
     hashes = range_hashes(chunk.data, starts, ends)
     distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    counter.make_room()
     _, known = counter.find(distinct)
     if not known.all():
         raw = chunk.data.tobytes()
