@@ -31,11 +31,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each class of near duplicates; rows without id all stay."""
-    kept = (near_duplicate_classes(docs.where("doc_id is not null")).where("doc_id = component_id")
-            .groupBy(F.col("doc_id").alias("_doc")).agg(F.min("text_hash").alias("_hash")))
-    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
-    first = (rows.join(kept, (F.col("doc_id") == F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")))
-             .dropDuplicates(["_doc", "_hash"]))
+    # An id may stand for several texts, so a document is known by both.
+    rows = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    with_id = rows.where("doc_id is not null")
+    kept = (near_duplicate_classes(with_id.select(F.col("_key").alias("doc_id"), "text"))
+            .where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct())
+    first = with_id.join(kept, "_key").dropDuplicates(["_key"])
     return first.select(docs.columns).union(docs.where("doc_id is null"))
 
 

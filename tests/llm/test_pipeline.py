@@ -1,6 +1,9 @@
 """The corpus pipeline from end to end."""
 
+import random
+
 import corpus_pipeline
+from tests.llm.rows import documents, sentence
 
 
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, odd):
@@ -17,3 +20,11 @@ def test_quality_stage_keeps_good_documents(spark, sf001):
     good = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1").join(docs, "doc_id").where("n_chars > 300")
     lost = good.join(kept, "doc_id", "left_anti").count()
     assert good.count() > 100 and lost <= 0.02 * good.count()
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(1)
+    one, two, three = (sentence(rng, 40) for _ in range(3))
+    rows = [(i, text, "s", "xx", None) for i, text in [(0, one), (0, two), (1, one), (2, two), (2, three), (3, two), (0, one)]]
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(0, one), (0, two), (2, three)])
