@@ -63,3 +63,15 @@ def test_people_keep_gender_script_and_identity(spark):
     rows = spark.createDataFrame([(1, None, "x"), (2, "", None), (3, "Nothing here.", "x")], "doc_id long, text string, entity_kinds string")
     assert [(r.text, r.entity_kinds) for r in replace_personal_data(rows, "k").orderBy("doc_id").collect()] == [
         (None, []), ("", []), ("Nothing here.", [])]
+
+
+def test_names_are_found_that_no_surrogate_list_has():
+    for text, private in (
+            ("Then William Brown left. Brown paid.", ["William", "Brown"]), ("Ask Mohammed Ali about it.", ["Mohammed", "Ali"]),
+            ("It was John F. Kennedy who", ["John", "Kennedy"]), ("Call John McDonald now", ["John", "McDonald"]),
+            ("Dear Xanthe,\nthank you", ["Xanthe"]), ("with Frau Dr. Özdemir-Groß and", ["Özdemir", "Groß"]),
+            ("Name: Νίκος Παπάς\n", ["Νίκος", "Παπάς"]), ("姓名：王小明\n王小明说", ["王小明"]), ("Regards,\nZbyszko Wójcik\n", ["Zbyszko", "Wójcik"])):
+        out, kinds = replace_entities(text, Surrogates(b"k"))
+        assert "name" in kinds and not any(part in out for part in private), out
+    for text in ("Hello World!", "Dear Sir,", "The U.S. Army and A. The end", "Name of the game"):
+        assert replace_entities(text, Surrogates(b"k")) == (text, [])

@@ -6,7 +6,11 @@ import hmac
 
 # Characters are replaced inside their own alphabet; all others stay.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-             "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ")
+             "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
+             "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ", "çñßýÿæøþðœšžćčđłńśźżřťďňğşąęěůőűāēīū", "ÇÑÝÆØÞÐŒŠŽĆČĐŁŃŚŹŻŘŤĎŇĞŞĄĘĚŮŐŰĀĒĪŪ", "ёьъіїєґў", "ЁЬЪІЇЄҐЎ",
+             *("".join(letter for letter in map(chr, range(first, last)) if letter.isalpha()) for first, last in (
+                 (0x391, 0x3AA), (0x3AC, 0x3CF), (0x5D0, 0x5EB), (0x620, 0x64B), (0x904, 0x93A), (0xE01, 0xE31),
+                 (0x3041, 0x3097), (0x30A1, 0x30FB), (0x4E00, 0xA000), (0xAC00, 0xD7A4))))
 PLACE = {character: (alphabet, at) for alphabet in ALPHABETS for at, character in enumerate(alphabet)}
 ROUNDS = 6
 

@@ -24,20 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.keyed_permutation import KeyedPermutation
+from tillroll.llm.names import NAME_LIST, NAME_PATTERNS
 from tillroll.sources.tables import table_path
 
-# Given names by gender and script; a surrogate comes from the list of the name it replaces.
-GIVEN_NAMES = (
-    ("Alice", "Anna", "Carmen", "Charlotte", "Claire", "Elena", "Emma", "Hannah", "Isabel", "Julia", "Laura", "Lucy",
-     "Maria", "Marie", "Olivia", "Sarah", "Sophie", "Susan"),
-    ("Andrew", "Antonio", "Carlos", "Daniel", "David", "Felix", "Henry", "Jacob", "James", "John", "Louis", "Lukas",
-     "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas"),
-    ("Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
-    ("Александр", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей", "Юрий"),
-)
-NAME_LIST = {name: names for names in GIVEN_NAMES for name in names}
-SURNAME = r"(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{2,}|[А-Я][а-я]{2,})"
-
 # Kind, a character that every match has (0 stands for any digit), and the pattern.
 PATTERNS = (
     ("email", "@", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")),
@@ -51,9 +40,11 @@ PATTERNS = (
                                r"|(?<!\w)\+\d{9,14}(?!\w)")),
     ("ssn", "0", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
     ("card", "0", re.compile(r"(?<!\w)(?:\d{4}[ -]){3}\d{1,7}(?!\w)|(?<!\w)\d{13,19}(?!\w)")),
-    ("name", None, re.compile(rf"\b(?:{'|'.join(NAME_LIST)}) {SURNAME}\b")),
+    *(("name", None, pattern) for pattern in NAME_PATTERNS),
 )
 
+NAME_PART = re.compile(r"(?!(?:[a-z]+|al|el)\b)[^\W\d_]+(?:['’][^\W\d_]+)*")     # without particles such as "van"
+
 
 def _check_digit(digits: list[int]) -> int:
     doubled = [digit * 2 - 9 * (digit > 4) for digit in digits[::-2]]
@@ -95,10 +86,11 @@ class Surrogates:
         return moved if entity == entity.lower() else moved.upper()
 
     def _name(self, entity: str) -> str:
-        given, _, surname = entity.partition(" ")
-        return f"{self.given_name(given)} {self.permutation.move_text('surname', surname)}"
+        return NAME_PART.sub(lambda part: self.name_part(part[0]), entity)
 
-    def given_name(self, name: str) -> str:
+    def name_part(self, name: str) -> str:
+        if name not in NAME_LIST:
+            return self.permutation.move_text("surname", name)
         names = NAME_LIST[name]
         return names[self.permutation.move(names[0], names.index(name), len(names))]
 
@@ -109,18 +101,20 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
     has_digit = re.search("[0-9]", text) is not None
     for kind, needed, pattern in PATTERNS:
         if needed is None or (has_digit if needed == "0" else needed in text):
-            found += [(*match.span(), kind) for match in pattern.finditer(text)]
+            found += [(*match.span(pattern.groups), kind) for match in pattern.finditer(text)]
     if not found:
         return text, []
     # A person's later mentions by one name only get that part of the surrogate.
     names = {text[begin:end] for begin, end, kind in found if kind == "name"}
-    parts = {part: kind for name in names for part, kind in zip(name.split(" "), ("given_name", "surname"))}
+    parts = {part for name in names for part in NAME_PART.findall(name) if len(part) > 1}
     if parts:
-        mentions = re.compile(rf"\b(?:{'|'.join(sorted(map(re.escape, parts), key=len, reverse=True))})\b")
-        found += [(*match.span(), parts[match[0]]) for match in mentions.finditer(text)]
+        # Scripts without spaces have no word boundaries.
+        mentions = re.compile("|".join(re.escape(part) if part[0] >= "\u2e80" else rf"\b{re.escape(part)}\b"
+                                       for part in sorted(parts, key=len, reverse=True)))
+        found += [(*match.span(), "given_name" if match[0] in NAME_LIST else "surname") for match in mentions.finditer(text)]
     originals = {text[begin:end] for begin, end, _ in found}
     make: dict[str, Callable[[str], str]] = {
-        "given_name": surrogates.given_name, "surname": lambda name: surrogates.permutation.move_text("surname", name)}
+        "given_name": surrogates.name_part, "surname": surrogates.name_part}
     chosen: dict[tuple[str, str], str] = {}
     pieces, kinds, done = [], [], 0
     for begin, end, kind in sorted(found, key=lambda item: (item[0], -item[1])):
