@@ -75,3 +75,14 @@ def test_names_are_found_that_no_surrogate_list_has():
         assert "name" in kinds and not any(part in out for part in private), out
     for text in ("Hello World!", "Dear Sir,", "The U.S. Army and A. The end", "Name of the game"):
         assert replace_entities(text, Surrogates(b"k")) == (text, [])
+
+
+def test_phone_numbers_and_addresses_of_all_formats_are_found():
+    for entity in ("06 12 34 56 78", "+33 1 23 45 67 89", "0033 1 23 45 67 89", "01.23.45.67.89", "0612345678", "030 1234567",
+                   "+49 30 1234567", "+49 (0)30 123456", "0171/2345678", "(030) 123 45 67", "612 34 56 78", "+34 612 345 678",
+                   "91 123 45 67", "(212) 555-0123", "212-555-0123", "+442071234567", "2001:db8::8a2e:370:7334", "fe80::1",
+                   "2001:0db8:85a3:0000:0000:8a2e:0370:7334"):
+        out, kinds = replace_entities(f"Reach 7 of us at {entity}, or not.", Surrogates(b"k"))
+        assert kinds == ["ip" if ":" in entity else "phone"] and entity not in out and len(out) == len(f"Reach 7 of us at {entity}, or not."), out
+    for text in ("on 2024-01-15 at 10:30:45", "on 05.03.2021", "1990-1995", "3.14159265 or 12.3456789", "std::vector a::b", "7500000 times"):
+        assert replace_entities(text, Surrogates(b"k")) == (text, [])

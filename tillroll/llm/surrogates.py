@@ -27,6 +27,10 @@ from tillroll.llm.keyed_permutation import KeyedPermutation
 from tillroll.llm.names import NAME_LIST, NAME_PATTERNS
 from tillroll.sources.tables import table_path
 
+HEX = "[0-9A-Fa-f]{1,4}"
+YEAR = r"(?:1[89]|20)\d\d"
+DATE = rf"(?:{YEAR}[ ./-]{{1,3}}(?:\d\d?[ ./-]\d\d?|{YEAR})|\d\d?[ ./-]\d\d?[ ./-]{YEAR})(?!\d)"
+
 # Kind, a character that every match has (0 stands for any digit), and the pattern.
 PATTERNS = (
     ("email", "@", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")),
@@ -36,9 +40,14 @@ PATTERNS = (
                                r"|(?<=token = \")[^\"\s]{8,}(?=\")|(?<=api_key = \")[^\"\s]{8,}(?=\")")),
     ("iban", "0", re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")),
     ("ip", "0", re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)")),
-    ("phone", "0", re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\w|-\d)"
-                               r"|(?<!\w)\+\d{9,14}(?!\w)")),
+    ("ip", ":", re.compile(rf"(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}|(?:{HEX}:){{2,7}}:|::{HEX}(?::{HEX}){{1,6}})"
+                          r"(?![\w:])")),
     ("ssn", "0", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
+    # With a country code, 7 to 15 digits in any groups.
+    ("phone", "0", re.compile(r"(?<![\w+])(?:\+|00[ ]?(?=[1-9]))\(?\d(?:[ ./()-]{0,3}\d){6,14}(?!\w)")),
+    # Without one, as many in groups of two or more, or in one group after a 0; but no dates, spans of years or decimals.
+    ("phone", "0", re.compile(rf"(?<![\w+])(?<!\d[./-])(?!{DATE}|[1-9]\d*\.\d+(?!\d|[ ./-]\d))(?=\(|0[1-9]\d{{7,}}|\d{{2,}}\)?[ ./-]{{1,3}}\(?\d\d)"
+                             r"\(?(?=\d\d)\d(?:(?:\)?[ ./-]{1,3}\(?(?=\d\d)|\)(?=\d\d))?\d){6,14}(?!\w|-\d)")),
     ("card", "0", re.compile(r"(?<!\w)(?:\d{4}[ -]){3}\d{1,7}(?!\w)|(?<!\w)\d{13,19}(?!\w)")),
     *(("name", None, pattern) for pattern in NAME_PATTERNS),
 )
@@ -65,11 +74,16 @@ class Surrogates:
         return f"{self.permutation.move_text('email', name)}.{ending}"
 
     def _phone(self, entity: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d{2}", entity)
+        country = re.match(r"(?:\+|00 ?)(?:\d{1,3}(?=[ ./(-])|\d{2})|\(?0", entity)
         kept = country[0] if country else ""
         return kept + self.permutation.move_text("phone", entity[len(kept):])
 
     def _ip(self, entity: str) -> str:
+        if ":" in entity:
+            digits = entity.replace(":", "")
+            shape = re.sub("[^:]", "0", entity)
+            moved = iter(f"{self.permutation.move(f'ip:{shape}', int(digits, 16), 16 ** len(digits)):0{len(digits)}x}")
+            return "".join(":" if place == ":" else next(moved) for place in shape)
         value = int.from_bytes(bytes(map(int, entity.split("."))), "big")
         return ".".join(map(str, self.permutation.move("ip", value, 1 << 32).to_bytes(4, "big")))
 
