@@ -86,3 +86,10 @@ def test_phone_numbers_and_addresses_of_all_formats_are_found():
         assert kinds == ["ip" if ":" in entity else "phone"] and entity not in out and len(out) == len(f"Reach 7 of us at {entity}, or not."), out
     for text in ("on 2024-01-15 at 10:30:45", "on 05.03.2021", "1990-1995", "3.14159265 or 12.3456789", "std::vector a::b", "7500000 times"):
         assert replace_entities(text, Surrogates(b"k")) == (text, [])
+
+
+def test_entities_stay_distinct_where_a_surrogate_is_in_the_text():
+    surrogates = Surrogates(b"k")
+    one = "+1 (212) 555-0123"
+    two = surrogates.of("phone", one)
+    assert replace_entities(f"{one}, {two}", surrogates)[0] == f"{two}, {surrogates.of('phone', two)}"

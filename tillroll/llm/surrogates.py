@@ -8,9 +8,8 @@ and script.
 
 The replacement is a keyed permutation of all strings of one format.  So
 an entity has the same surrogate wherever it occurs in the corpus, two
-entities never share one, and tasks need not talk to each other.  Within
-a document a surrogate that equals another entity of that document is
-moved on until it does not.
+entities never share one, and tasks need not talk to each other.  This
+also holds where a surrogate happens to equal another entity of the text.
 """
 
 from __future__ import annotations
@@ -126,7 +125,6 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
         mentions = re.compile("|".join(re.escape(part) if part[0] >= "\u2e80" else rf"\b{re.escape(part)}\b"
                                        for part in sorted(parts, key=len, reverse=True)))
         found += [(*match.span(), "given_name" if match[0] in NAME_LIST else "surname") for match in mentions.finditer(text)]
-    originals = {text[begin:end] for begin, end, _ in found}
     make: dict[str, Callable[[str], str]] = {
         "given_name": surrogates.name_part, "surname": surrogates.name_part}
     chosen: dict[tuple[str, str], str] = {}
@@ -136,12 +134,7 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
             continue
         entity = text[begin:end]
         if (kind, entity) not in chosen:
-            surrogate = make[kind](entity) if kind in make else surrogates.of(kind, entity)
-            while kind not in ("name", *make) and surrogate in originals:
-                surrogate = surrogates.of(kind, surrogate)
-                if surrogate == entity:
-                    break
-            chosen[kind, entity] = surrogate
+            chosen[kind, entity] = make[kind](entity) if kind in make else surrogates.of(kind, entity)
         pieces += [text[done:begin], chosen[kind, entity]]
         kinds.append(kind)
         done = end
