@@ -30,14 +30,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near duplicates; rows without id all stay."""
-    # An id may stand for several texts, so a document is known by both.
-    rows = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    with_id = rows.where("doc_id is not null")
-    kept = (near_duplicate_classes(with_id.select(F.col("_key").alias("doc_id"), "text"))
+    """One document of each class of near duplicates: that with the smallest id, or one without id if none has any."""
+    # An id may stand for several texts or be missing, so a document is known by id and text.
+    rows = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    # Copies without id share a key: one of each is enough, and keeps a frequent text from filling one task.
+    rows = rows.where("doc_id is not null").union(rows.where("doc_id is null").dropDuplicates(["_key"]))
+    kept = (near_duplicate_classes(rows.select(F.col("_key").alias("doc_id"), "text"))
             .where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct())
-    first = with_id.join(kept, "_key").dropDuplicates(["_key"])
-    return first.select(docs.columns).union(docs.where("doc_id is null"))
+    return rows.join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

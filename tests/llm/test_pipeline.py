@@ -28,3 +28,13 @@ def test_texts_that_share_an_id_are_documents_of_their_own(spark):
     rows = [(i, text, "s", "xx", None) for i, text in [(0, one), (0, two), (1, one), (2, two), (2, three), (3, two), (0, one)]]
     kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, rows), "").collect()
     assert sorted((r.doc_id, r.text) for r in kept) == sorted([(0, one), (0, two), (2, three)])
+
+
+def test_texts_without_id_are_compared_like_all_others(spark):
+    rng = random.Random(2)
+    one, two, three = (sentence(rng, 40) for _ in range(3))
+    rows = [(i, text, "s", "xx", None) for i, text in
+            [(None, one), (5, one), (None, two), (None, two), (None, two + " end"), (None, three), (6, three + " end")]]
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, rows), "").collect()
+    assert {(r.doc_id, r.text) for r in kept if r.doc_id} == {(5, one), (6, three + " end")}
+    assert len(kept) == 3 and [r.text.removesuffix(" end") for r in kept if r.doc_id is None] == [two]
