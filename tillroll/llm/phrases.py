@@ -2,7 +2,7 @@
 
 Each task counts phrases in a trie over word ids: its first level are
 words, and below each word lie, in sorted containers, the phrases of up to
-three words that start with it.  A trie holds about 12 MB of text.  It is
+three words that start with it.  A trie holds about 4 MB of text.  It is
 then written out, whole subtrees at a time, as sorted runs, one for each
 prefix partition.  The runs of a partition are merged and their counts
 added up, and phrases below the least count are dropped.  Only what is left
@@ -21,6 +21,7 @@ they occur.  Columns other than text and lang are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
 
-TRIE_BYTES = 12 << 20
+TRIE_BYTES = 4 << 20
 PARTITION_WORDS = 1 << 20       # words whose phrases one partition holds
 SURVEY_COUNT = 16               # the first pass looks at words and pairs that occur this often in one trie
 RANK_SLICES = 64
@@ -53,34 +54,55 @@ RUN = T.StructType([T.StructField("partition", T.LongType()), T.StructField("wor
 COUNTED = "w1 long, w2 long, w3 long, count long, lang string, word string"
 
 
-class WordIds:
-    """The words of a chunk in text order: a hash each, and whether the next one belongs to the same piece."""
+class Passage(NamedTuple):
+    """Consecutive texts and their words: each with its bytes' place, text, hash, and whether the next belongs to the same piece."""
+    data: np.ndarray
+    lang: pa.Array
+    start: np.ndarray
+    end: np.ndarray
+    row: np.ndarray
+    hash: np.ndarray
+    goes_on: np.ndarray
 
-    def __init__(self, chunk: Chunk, lang: pa.Array):
-        words = find_words(chunk, IN_WORD, fold_case=True)
-        names, = text_chunks(lang, 1 << 40) if len(lang) else [Chunk(0, chunk.data[:0], np.zeros(1, np.int64))]
-        self.start, self.end, self.row = words.start, words.end, words.row
-        self.hash = mix(words.hash + mix(range_hashes(names.data, names.offsets[:-1], names.offsets[1:]) + np.uint64(1))[words.row])
-        piece = np.concatenate([[0], np.cumsum(PIECE_END[chunk.data])])[words.start] + words.row
-        self.goes_on = np.append(piece[1:] == piece[:-1], False) if len(piece) else np.zeros(0, bool)
+
+def read_passage(chunk: Chunk, lang: pa.Array) -> Passage:
+    words = find_words(chunk, IN_WORD, fold_case=True)
+    names, = text_chunks(lang, 1 << 40)
+    languages = mix(range_hashes(names.data, names.offsets[:-1], names.offsets[1:]) + np.uint64(1))
+    piece = np.concatenate([[0], np.cumsum(PIECE_END[chunk.data])])[words.start] + words.row
+    goes_on = np.append(piece[1:] == piece[:-1], False)[:len(piece)]
+    return Passage(chunk.data, lang, words.start, words.end, words.row, mix(words.hash + languages[words.row]), goes_on)
+
+
+def join_passages(parts: list[Passage]) -> Passage:
+    data, rows = np.cumsum([0, *(len(p.data) for p in parts)]), np.cumsum([0, *(len(p.lang) for p in parts)])
+    moved = [p._replace(start=p.start + at, end=p.end + at, row=p.row + row) for p, at, row in zip(parts, data, rows)]
+    columns = {name: np.concatenate([getattr(p, name) for p in moved]) for name in Passage._fields if name != "lang"}
+    return Passage(lang=pa.concat_arrays([p.lang for p in parts]), **columns)
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second)
 
 
-def tries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Chunk, pa.Array, WordIds]]:
+def tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Passage]:
     """The texts of (text, lang) batches, as much at a time as one trie holds."""
+    parts, held = [], 0
     for batch in batches:
-        for chunk in text_chunks(batch["text"], TRIE_BYTES):
-            lang = batch["lang"].slice(chunk.first_row, chunk.rows)
-            yield chunk, lang, WordIds(chunk, lang)
+        for chunk in text_chunks(batch["text"]):
+            parts.append(read_passage(chunk, batch["lang"].slice(chunk.first_row, chunk.rows)))
+            held += len(chunk.data)
+            if held >= TRIE_BYTES:
+                yield join_passages(parts)
+                parts, held = [], 0
+    if parts:
+        yield join_passages(parts)
 
 
 def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of words per language (with key 0), and counts of frequent words and pairs by hash (without language)."""
-    for _, lang, words in tries(batches):
-        names = lang.dictionary_encode()
+    for words in tries(batches):
+        names = words.lang.dictionary_encode()
         totals = np.bincount(names.indices.to_numpy()[words.row], minlength=len(names.dictionary))
         keys = [np.zeros(len(totals), np.uint64)]
         counts = [totals]
@@ -94,8 +116,8 @@ def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "key", "count"])
 
 
-def write_runs(chunk: Chunk, lang: pa.Array, words: WordIds, bursting: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """Count the phrases of a chunk and return them as one sorted run for each partition."""
+def write_runs(words: Passage, bursting: np.ndarray, partitions: int) -> pa.RecordBatch:
+    """Count the phrases of a passage and return them as one sorted run for each partition."""
     hashes, at, word = np.unique(words.hash, return_index=True, return_inverse=True)
     follower = np.append(word[1:] + 1, 0) * words.goes_on
     third = np.append(follower[1:], 0) * words.goes_on
@@ -125,7 +147,7 @@ def write_runs(chunk: Chunk, lang: pa.Array, words: WordIds, bursting: np.ndarra
     leads = np.zeros(len(used), bool)
     leads[use[:len(order)]] = True
 
-    raw = chunk.data.tobytes().lower()
+    raw = words.data.tobytes().lower()
     texts = pa.array([raw[words.start[i]:words.end[i]] for i in at], pa.binary()).cast(pa.string())
     picked = pa.array(used_word[~blank] - 1, mask=~leads[~blank])
     word_offsets = np.append(before, own[-1] if len(own) else 0).astype(np.int32)
@@ -133,7 +155,7 @@ def write_runs(chunk: Chunk, lang: pa.Array, words: WordIds, bursting: np.ndarra
     return pa.RecordBatch.from_arrays(
         [pa.array(present), pa.ListArray.from_arrays(word_offsets, pa.array(hashes[used_word[~blank] - 1].view(np.int64))),
          pa.ListArray.from_arrays(word_offsets, texts.take(picked)),
-         pa.ListArray.from_arrays(word_offsets, lang.take(pa.array(words.row[at])).take(picked)),
+         pa.ListArray.from_arrays(word_offsets, words.lang.take(pa.array(words.row[at])).take(picked)),
          *(pa.ListArray.from_arrays(phrase_offsets, pa.array(ids.astype(np.int32))) for ids in (*np.split(local, 3), counts))],
         RUN.names)
 
@@ -184,14 +206,14 @@ def count_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     surveyed = texts.mapInArrow(survey, "lang string, key long, count long").groupBy("lang", "key").agg(F.sum("count").alias("count")).checkpoint()
     languages = surveyed.where("key = 0").select("lang", F.col("count").alias("n"))
-    words = languages.agg(F.sum("n")).first()[0] or 0
+    total = languages.agg(F.sum("n")).first()[0] or 0
     bursting = np.array([row.key for row in surveyed.where((F.col("key") != 0) & (F.col("count") >= PARTITION_WORDS)).collect()], np.int64).view(np.uint64)
-    partitions = words // PARTITION_WORDS + 1
+    partitions = total // PARTITION_WORDS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, lang, found in tries(batches):
-            if len(found.hash):
-                yield write_runs(chunk, lang, found, bursting, partitions)
+        for words in tries(batches):
+            if len(words.hash):
+                yield write_runs(words, bursting, partitions)
 
     merged = texts.mapInArrow(count, RUN).groupBy("partition").applyInArrow(lambda table: merge_runs(table, bursting), COUNTED)
     counted = merged.groupBy("w1", "w2", "w3").agg(F.sum("count").alias("count"), F.min("lang").alias("lang"), F.min("word").alias("word"))
