@@ -14,7 +14,7 @@ def sequential_checkout(requests, variants):
     for v in sorted(variants, key=lambda v: v["id"]):
         if v["sku"] is not None and v["sku"] not in by_sku:
             by_sku[v["sku"]] = v
-    stock = {v["id"]: v["quantity"] for v in variants}
+    stock = {v["id"]: v["quantity"] or 0 for v in variants}
     seen, out = set(), {}
     for r in sorted(requests, key=lambda r: (r["seq"], r["request_id"])):
         if r["request_id"] in seen:
@@ -22,7 +22,7 @@ def sequential_checkout(requests, variants):
         seen.add(r["request_id"])
         items = r["items"]
         reason = None
-        if not items or r["payment_method"] is None:
+        if not items or r["payment_method"] is None or any(it is None or it["quantity"] is None for it in items):
             reason = "invalid request"
         elif r["user_id"] is None:
             try:
@@ -79,13 +79,13 @@ def test_contention_on_one_variant_is_first_come(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_random_batches_with_negative_and_repeated_quantities(spark, seed):
+def test_random_batches_with_negative_repeated_and_missing_quantities(spark, seed):
     # made-up requests for the test: few variants, many conflicts
     rng = random.Random(seed)
-    stock = [(i, 1, f"S{i}", 2.0, rng.randint(0, 6)) for i in range(3)]
+    stock = [(i, 1, f"S{i}", 2.0, rng.randint(0, 6)) for i in range(3)] + [(3, 1, "S3", 2.0, None)]
     variants = spark.createDataFrame(stock, "id long, product_ref long, sku string, store_price double, quantity int"
                                      ).withColumn("store_price", F.col("store_price").cast("decimal(18,2)"))
-    rows = [(i, i, 7, [(1, f"S{rng.randrange(3)}", rng.randint(-5, 6)) for _ in range(rng.randint(1, 3))]) for i in range(40)]
+    rows = [(i, i, 7, [(1, f"S{rng.randrange(4)}", rng.choice([None, *range(-5, 7)])) for _ in range(rng.randint(1, 3))]) for i in range(40)]
     requests = spark.createDataFrame(
         rows, "request_id long, seq long, user_id long, items array<struct<product_id:long,sku:string,quantity:int>>"
     ).selectExpr("*", "timestamp_ntz'2025-12-01 10:00:00' AS received_at", "'cash' AS payment_method",

@@ -13,10 +13,15 @@ whose every line fits even under ``hi`` is accepted; one with a line
 that does not fit even under ``lo`` is rejected.  The earliest
 undecided request always has ``lo == hi``, so every round decides at
 least it, and in practice whole runs of requests at once.  The answer is
-exactly that of the sequential replay.  Running sums per variant use
-``operators.prefix`` so a best-selling variant is not sorted in one
-task, and the request status table is checkpointed every round so the
-plan does not grow with the number of rounds.
+exactly that of the sequential replay.  Variants with enough stock for
+everyone turn nobody away and are settled before the rounds; a round looks
+only at variants that undecided requests want.  Running sums per variant
+use ``operators.prefix`` so a best-selling variant is not sorted in one
+task, and the request status table is checkpointed every round so the plan
+does not grow with the number of rounds.
+
+A line without quantity makes its request invalid.  A variant without
+quantity has no stock.
 """
 
 from __future__ import annotations
@@ -50,7 +55,7 @@ def _lines_with_variants(reqs: DataFrame, variants: DataFrame) -> DataFrame:
         "request_id", "seq", "pos", F.col("item.sku").alias("sku"), F.col("item.quantity").alias("q"))
     return lines.join(by_sku, "sku", "left").select(
         "request_id", "seq", "pos", "sku", "q", F.col("v.id").alias("variant_id"),
-        F.col("v.store_price").alias("store_price"), F.col("v.quantity").alias("stock0"))
+        F.col("v.store_price").alias("store_price"), F.coalesce("v.quantity", F.lit(0)).alias("stock0"))
 
 
 def _static_problems(reqs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -60,7 +65,8 @@ def _static_problems(reqs: DataFrame, lines: DataFrame) -> DataFrame:
     guest_bad = F.col("user_id").isNull() & (blank(guest["name"]) | blank(guest["email"]) | blank(guest["phone"]))
     per_req = lines.groupBy("request_id").agg(F.max(F.col("variant_id").isNull().cast("int")).alias("missing"))
     joined = reqs.join(per_req, "request_id", "left")
-    problem = (F.when(F.col("items").isNull() | (F.size("items") == 0) | F.col("payment_method").isNull(),
+    unclear = F.exists("items", lambda item: item["quantity"].isNull())
+    problem = (F.when(F.col("items").isNull() | (F.size("items") == 0) | unclear | F.col("payment_method").isNull(),
                       F.lit(INVALID))
                .when(guest_bad, F.lit(MISSING_GUEST))
                .when(F.col("missing") == 1, F.lit(NO_VARIANT)))
@@ -76,11 +82,16 @@ def _settle_stock(spark: SparkSession, demand: DataFrame) -> DataFrame:
     """
     checkpoint_dir(spark)
     demand = demand.checkpoint()
-    status = demand.select("request_id").distinct().withColumn("state", F.lit("und")).checkpoint()
-    rounds = 0
-    while True:  # each round decides at least the earliest undecided request
+    everyone = F.sum(F.greatest("d", "qmax", F.lit(0)))
+    scarce = demand.groupBy("variant_id").agg((F.max("stock0") < everyone).alias("scarce")).where("scarce").select("variant_id")
+    contested = demand.join(scarce, "variant_id", "left_semi").checkpoint()
+    status = contested.select("request_id").distinct().withColumn("state", F.lit("und")).checkpoint()
+    left, rounds = status.count(), 0
+    while left:
         rounds += 1
-        s = demand.join(status, "request_id").select(
+        undecided = status.where(F.col("state") == "und")
+        wanted = contested.join(undecided, "request_id", "left_semi").select("variant_id").distinct()
+        s = contested.join(wanted, "variant_id", "left_semi").join(status, "request_id").select(
             "request_id", "seq", "variant_id", "qmax", "stock0",
             F.when(F.col("state") == "acc", F.col("d")).when(F.col("state") == "und", F.least("d", F.lit(0)))
             .otherwise(F.lit(0)).alias("d_least"),
@@ -88,20 +99,19 @@ def _settle_stock(spark: SparkSession, demand: DataFrame) -> DataFrame:
             .otherwise(F.lit(0)).alias("d_most"),
             "state")
         sums = exclusive_running_sums(s, "variant_id", "seq", "request_id", {"d_least": "lo", "d_most": "hi"})
-        per_req = sums.groupBy("request_id").agg(
-            F.min("state").alias("state"),
+        judged = sums.where(F.col("state") == "und").groupBy("request_id").agg(
             F.bool_and(F.col("qmax") <= F.col("stock0") - F.col("hi")).alias("fits_hi"),
             F.bool_or(F.col("qmax") > F.col("stock0") - F.col("lo")).alias("fails_lo"))
-        new_state = (F.when(F.col("state") != "und", F.col("state"))
-                     .when(F.col("fails_lo"), F.lit("rej"))
-                     .when(F.col("fits_hi"), F.lit("acc"))
-                     .otherwise(F.lit("und")))
-        status = per_req.select("request_id", new_state.alias("state")).checkpoint()
-        left = status.where(F.col("state") == "und").count()
+        decided = judged.select("request_id", F.when(F.col("fails_lo"), "rej").when(F.col("fits_hi"), "acc").alias("decision"))
+        status = (status.join(decided, "request_id", "left")
+                  .select("request_id", F.coalesce("decision", "state").alias("state")).checkpoint())
+        before, left = left, status.where(F.col("state") == "und").count()
         log.info("stock round %d: %d requests undecided", rounds, left)
-        if left == 0:
-            break
-    return status.select("request_id", (F.col("state") == "acc").alias("accepted"))
+        if left == before:      # cannot be: the earliest undecided request is always decided
+            raise RuntimeError(f"{left} checkout requests cannot be decided")
+    refused = status.where(F.col("state") == "rej").select("request_id", F.lit(False).alias("accepted"))
+    return (demand.select("request_id").distinct().join(refused, "request_id", "left")
+            .select("request_id", F.coalesce("accepted", F.lit(True)).alias("accepted")))
 
 
 def checkout_orders(spark: SparkSession, requests: DataFrame, variants: DataFrame) -> ChangeResult:
