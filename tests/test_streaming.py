@@ -1,10 +1,13 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
+from tillroll import jobs
 from tillroll.operators.cart import fold_cart_events
+from tillroll.plans import history
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs as sj
 
@@ -45,18 +48,45 @@ def test_cart_stream_survives_restart_and_matches_fold(spark, odd, workdir):
     assert got == want
 
 
-def test_paid_orders_stream_restart_adds_nothing_twice(spark, odd, workdir):
-    src = os.path.join(workdir, "src")
-    _split(spark, odd, "shop_orders", src, 4)
-    sales = read_table(spark, odd, "sales_records")
-    sink, ckpt = os.path.join(workdir, "sink"), os.path.join(workdir, "ckpt")
-    for _ in range(2):
-        sj.paid_orders_to_sales(spark, sj.table_stream(spark, src, "shop_orders", files_per_batch=1), sales,
-                                sink, ckpt)
-    rows = spark.read.parquet(sink)
-    assert rows.count() == rows.select("order_id").distinct().count()
-    want = duckdb_over(odd).execute("SELECT count(*) FROM (" + sj.STREAM_PAID_ORDERS_TO_SALES_SQL + ")").fetchone()[0]
-    assert rows.count() == want
+class Stopped(Exception):
+    pass
+
+
+def test_stream_and_daily_job_share_the_sales_table(spark, odd, workdir, monkeypatch):
+    """Both book orders in turn and are stopped after any write; every paid order ends up with one sale."""
+    src, stage, sales_path = (os.path.join(workdir, name) for name in ("src", "stage", "sales_records"))
+    _split(spark, odd, "shop_orders", src, 5)
+    before = read_table(spark, odd, "sales_records")
+    before.write.parquet(sales_path)
+    os.makedirs(os.path.join(stage, "shop_orders"))
+    files = sorted(f for f in os.listdir(os.path.join(src, "shop_orders")) if f.endswith(".parquet"))
+    writes = {"append": history.append, "write_new": sj.write_new}
+
+    def run(stop_before=None):
+        def guarded(name):
+            def write(df, path):
+                if name == stop_before:
+                    raise Stopped
+                return writes[name](df, path)
+            return write
+        monkeypatch.setattr(history, "append", guarded("append"))
+        monkeypatch.setattr(sj, "write_new", guarded("write_new"))
+        sj.paid_orders_to_sales(spark, sj.table_stream(spark, stage, "shop_orders", files_per_batch=1), sales_path,
+                                os.path.join(workdir, "log"), os.path.join(workdir, "ckpt"))
+
+    for number, name in enumerate(files):
+        os.link(os.path.join(src, "shop_orders", name), os.path.join(stage, "shop_orders", name))
+        if number in (1, 2, 3):
+            with pytest.raises(StreamingQueryException):
+                run(stop_before="append" if number == 2 else "write_new")
+        if number == 3:
+            monkeypatch.setattr(history, "append", writes["append"])
+            jobs.daily_sales(spark, os.path.join(stage, "shop_orders"), sales_path)
+        run()
+    rows = spark.read.parquet(sales_path)
+    assert rows.count() == rows.select("id").distinct().count()
+    added = rows.join(before.select("id"), "id", "left_anti").select(*history.SALES_COLUMNS)
+    assert_same_rows(rows_of_spark(added), rows_of_duckdb(duckdb_over(odd), sj.STREAM_PAID_ORDERS_TO_SALES_SQL))
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Manila"])

@@ -13,7 +13,6 @@ from __future__ import annotations
 import argparse
 import json
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,10 @@ from pyspark.sql import functions as F
 from tillroll.operators.cart import fold_cart_events
 from tillroll.operators.changes import ChangeResult
 from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, documents, forecast, history, order_replay
+from tillroll.plans.history import append_new_sales, new_sales_rows
 from tillroll.session import build_session, checkpoint_dir, scratch_path
 from tillroll.sources.registry import save_missing_models
-from tillroll.sources.sinks import append, next_id_base, with_fresh_ids, write_new
+from tillroll.sources.sinks import append, next_id_base, publish, published, with_fresh_ids, write_new
 from tillroll.sources.tables import SCHEMAS, Tables, path_kind, read_table, read_tables, table_path
 
 
@@ -32,25 +32,9 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _new_sales(orders: DataFrame, sales: DataFrame) -> DataFrame:
-    """Complete sales rows, with fresh ids, for the paid orders without one."""
-    rows = history.daily_sales_records(orders, sales)
-    stamped = rows.select("*", F.col("date").alias("created_at"), F.col("date").alias("updated_at"))
-    return with_fresh_ids(stamped, next_id_base(sales), "order_id").select(*SCHEMAS["sales_records"].names)
-
-
 def daily_sales(spark: SparkSession, orders_path: str, sales_path: str) -> int:
-    """Append a sales row for every paid order without one; return the count.
-
-    The new rows are checkpointed before they are counted and written, so
-    the ids given are the ids written.
-    """
-    checkpoint_dir(spark)
-    fresh = _new_sales(_read(spark, orders_path, "shop_orders"), _read(spark, sales_path, "sales_records")).checkpoint()
-    n = fresh.count()
-    if n:
-        append(fresh, sales_path)
-    return n
+    """Append a sales row for every paid order without one; return the count."""
+    return append_new_sales(_read(spark, orders_path, "shop_orders"), sales_path)
 
 
 def close_month(spark: SparkSession, orders_path: str, history_path: str, as_of, force: bool = False) -> dict:
@@ -89,7 +73,7 @@ def month_end(spark: SparkSession, orders_path: str, sales_path: str, history_pa
             append(missing, path)
 
     checkpoint_dir(spark)
-    sales = stage("sales", lambda: _new_sales(orders, _read(spark, sales_path, "sales_records")))
+    sales = stage("sales", lambda: new_sales_rows(orders, _read(spark, sales_path, "sales_records")))
     append_missing(sales, sales_path, "sales_records", "order_id")
     days = stage("history", lambda: history.close_month_history(
         orders, _read(spark, history_path, "historical_sales"), as_of).withColumn("actualsales", F.col("actualsales").cast("decimal(18,2)")))
@@ -129,34 +113,6 @@ def write_cart_table(spark: SparkSession, events_path: str, out: str) -> str:
     return write_new(fold_cart_events(_read(spark, events_path, "cart_events")), out)
 
 
-def publish(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write tables under ``out`` as one unit; return the folder of each.
-
-    Every attempt writes into a folder of its own; the list of folders,
-    written last, makes the attempt count.  A job that stopped on the way
-    can therefore be run again, and one that is done returns what it wrote.
-    """
-    done = published(spark, out)
-    if done is None:
-        attempt = os.path.join(out, f"attempt-{uuid.uuid4().hex}")
-        for name, table in tables.items():
-            write_new(table, os.path.join(attempt, name))
-        listing = spark.createDataFrame([(name, os.path.join(attempt, name)) for name in tables], "name string, path string")
-        write_new(listing.coalesce(1), os.path.join(out, f"published-{os.path.basename(attempt)}"))
-        done = published(spark, out)
-    return done
-
-
-def published(spark: SparkSession, out: str) -> dict[str, str] | None:
-    """Folder of each table of a finished job, or None if it has not finished."""
-    if path_kind(spark, out) is None:
-        return None
-    marks = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "part-*").load(out).select("path").where("path like '%/published-attempt-%'")
-    first = marks.agg(F.min("path")).first()[0]
-    return None if first is None else {row.name: row.path for row in spark.read.parquet(os.path.dirname(first)).collect()}
-
-
 def book_checkout(spark: SparkSession, requests_path: str, variants_path: str, orders_path: str, items_path: str,
                   out: str) -> dict[str, str]:
     """Judge a checkout batch and publish its outputs under ``out``.

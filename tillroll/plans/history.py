@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.domain import DAILY_SALES_STATUSES_LOWER, MONTH_CLOSE_STATUSES
-from tillroll.sources.tables import read_tables
+from tillroll.session import checkpoint_dir
+from tillroll.sources.sinks import append, next_id_base, with_fresh_ids
+from tillroll.sources.tables import SCHEMAS, read_tables
 
 NEW_SALE_STATUS = "completed"
 SALES_COLUMNS = ("order_id", "date", "amount", "order_number", "user_id", "payment_method", "status")
@@ -31,6 +33,30 @@ def daily_sales_records(orders: DataFrame, sales: DataFrame) -> DataFrame:
         "order_number", "user_id", "payment_method", F.lit(NEW_SALE_STATUS).alias("status"))
 
 
+def new_sales_rows(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Complete sales rows, with fresh ids, for the paid orders without one."""
+    rows = daily_sales_records(orders, sales)
+    stamped = rows.select("*", F.col("date").alias("created_at"), F.col("date").alias("updated_at"))
+    return with_fresh_ids(stamped, next_id_base(sales), "order_id").select(*SCHEMAS["sales_records"].names)
+
+
+def append_new_sales(orders: DataFrame, sales_path: str) -> int:
+    """Append a sales row for every paid order that the sales table lacks; return their number.
+
+    The table is read as it is now, so whoever books an order first is the
+    only one, and an append that stopped half-way is completed by the next.
+    The new rows are checkpointed before they are counted and written, so
+    the ids given are the ids written.  Only one job may append at a time.
+    """
+    spark = orders.sparkSession
+    checkpoint_dir(spark)
+    fresh = new_sales_rows(orders, spark.read.schema(SCHEMAS["sales_records"]).parquet(sales_path)).checkpoint()
+    count = fresh.count()
+    if count:
+        append(fresh, sales_path)
+    return count
+
+
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 

@@ -1,8 +1,8 @@
 """Structured Streaming forms of the roll-up jobs, cart state and order status.
 
 Every job reads a table folder as a file stream, keeps its progress in a
-checkpoint folder and writes each micro-batch into its own
-``batch_id=<n>`` folder of the sink with a dynamic partition overwrite,
+checkpoint folder.  Paid orders are appended to the sales table itself.
+The other jobs write each micro-batch into its own ``batch_id=<n>`` folder of the sink with a dynamic partition overwrite,
 so a micro-batch replayed after a failure replaces its own output
 instead of adding to it.  The current table is read from the sink by
 taking, per key, the row of the latest batch (``latest_rows``).
@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from tillroll.functions.domain import DAILY_SALES_STATUSES_LOWER, MONTH_CLOSE_STATUSES, VALID_ORDER_STATUSES
 from tillroll.operators.refs import resolve_order_refs
-from tillroll.plans.history import NEW_SALE_STATUS
+from tillroll.plans.history import SALES_COLUMNS, append_new_sales
 from tillroll.session import scratch_path
+from tillroll.sources.sinks import write_new
 from tillroll.sources.tables import SCHEMAS, path_kind, read_table, table_path
 from tillroll.streaming.cart_state import CART_OUTPUT_SCHEMA, CART_STATE_SCHEMA, update_user_cart
 
@@ -69,32 +70,34 @@ def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: str) ->
 
 # ------------------------------------------------------------ paid orders
 
-def paid_orders_to_sales(spark: SparkSession, orders: DataFrame, sales: DataFrame, sink: str, checkpoint: str,
-                         once: bool = True):
-    """Each paid order of the stream becomes one sales row, never twice.
+def paid_orders_to_sales(spark: SparkSession, orders: DataFrame, sales_path: str, log: str, checkpoint: str, once: bool = True):
+    """Each paid order of the stream becomes one row of the sales table at ``sales_path``, never twice.
 
-    Order ids already seen are kept in the stream's state (exact, however
-    late a repeat arrives); each batch is anti-joined with the sales table
-    as given.
+    A batch books only orders that the table lacks at that moment, so the
+    stream and the daily job can take turns on one table and no state is
+    kept for orders seen.  Batches that are done are noted under ``log``; a
+    batch that is run again after that appends nothing, even if its sales
+    were removed since.
     """
-    paid = (orders.where(F.lower(F.col("payment_status")).isin(*DAILY_SALES_STATUSES_LOWER))
-            .dropDuplicates(["id"]))
-    booked = sales.select(F.col("order_id").alias("booked_id")).distinct()
+    def book(batch: DataFrame, batch_id: int) -> None:
+        done = os.path.join(log, f"batch-{batch_id}")
+        if path_kind(batch.sparkSession, done) is None:
+            count = append_new_sales(batch.dropDuplicates(["id"]), sales_path)
+            write_new(batch.sparkSession.createDataFrame([(count,)], "rows_written bigint").coalesce(1), done)
 
-    def to_sales(batch: DataFrame) -> DataFrame:
-        fresh = batch.join(booked, batch["id"] == booked["booked_id"], "left_anti")
-        return fresh.select(F.col("id").alias("order_id"), F.col("updated_at").alias("date"),
-                            F.col("total_amount").alias("amount"), "order_number", "user_id", "payment_method",
-                            F.lit(NEW_SALE_STATUS).alias("status"))
-    return _run(paid.writeStream.foreachBatch(_batch_writer(sink, to_sales)), checkpoint, once)
+    paid = orders.where(F.lower(F.col("payment_status")).isin(*DAILY_SALES_STATUSES_LOWER))
+    return _run(paid.writeStream.foreachBatch(book), checkpoint, once)
 
 
 def run_stream_paid_orders_to_sales(spark: SparkSession, base: str) -> DataFrame:
-    sink, ckpt = scratch_path(spark, "paid-sales"), scratch_path(spark, "paid-sales-ckpt")
-    paid_orders_to_sales(spark, table_stream(spark, base, "shop_orders"), read_table(spark, base, "sales_records"),
-                         sink, ckpt)
-    return latest_rows(spark, sink, ["order_id"], "order_id bigint, date timestamp_ntz, amount decimal(18,2), "
-                       "order_number string, user_id bigint, payment_method string, status string")
+    """The sales that the stream adds to a copy of the sales table, so that ``base`` stays as it is."""
+    work = scratch_path(spark, "paid-sales")
+    sales_path, log, checkpoint = (os.path.join(work, name) for name in ("sales_records", "log", "checkpoint"))
+    before = read_table(spark, base, "sales_records")
+    before.write.parquet(sales_path)
+    paid_orders_to_sales(spark, table_stream(spark, base, "shop_orders"), sales_path, log, checkpoint)
+    added = spark.read.schema(SCHEMAS["sales_records"]).parquet(sales_path)
+    return added.join(before.select("id"), "id", "left_anti").select(*SALES_COLUMNS)
 
 
 # ---------------------------------------------------------- daily revenue
