@@ -1,68 +1,70 @@
 """Per-user cart state for the cart event stream.
 
-The state of a user keeps only what later events can still need: the
-position (ts, event_id) of the user's latest ``clear``, the latest
-``remove`` per product, and the add/set events after those resets.  An
-event older than a reset can never matter again, whenever it arrives,
-so the state is bounded by the user's activity since their last reset.
-After each micro-batch the user's cart is replayed from that state with
-the same rules as the batch fold (``operators.cart.replay_in_order``).
+The state of a user is the position (ts, event_id) of the latest ``clear``
+and one map entry per cart line, so an event reads and writes its own line
+only.  A line keeps what later events can still need: its latest
+``remove`` and the adds and sets after its last reset.  An event older than
+a reset can never matter again, whenever it arrives, and a ``remove`` older
+than the latest ``clear`` is dropped with its line.
 """
 
 from __future__ import annotations
 
-import json
+from collections import defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tillroll.operators.cart import replay_in_order
 
-CART_OUTPUT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("quantity", T.LongType())])
-CART_STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+CART_CHANGE_SCHEMA = "user_id bigint, product_id bigint, quantity bigint"
+POSITION_SCHEMA = "ts bigint, event_id bigint"
+LINE_SCHEMA = ("removed_ts bigint, removed_id bigint, quantity bigint,"
+               " events array<struct<ts: bigint, event_id: bigint, op: string, quantity: bigint>>")
+BEFORE_ALL = (-1 << 63, 0)
 
 
-def _pos(ts, event_id) -> list:
-    return [int(pd.Timestamp(ts).value // 1000), int(event_id)]
+class CartProcessor(StatefulProcessor):
+    """Returns the lines that a batch changed, with quantity 0 for those that are gone."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.cleared = handle.getValueState("cleared", POSITION_SCHEMA)
+        self.lines = handle.getMapState("lines", "product_id bigint", LINE_SCHEMA)
 
-def update_user_cart(key, batches, state):
-    """``applyInPandasWithState`` function: fold new events into the
-    user's state and emit the user's whole current cart (a row with a null
-    product when the cart is empty)."""
-    (user_id,) = key
-    if state.exists:
-        saved = json.loads(state.get[0])
-    else:
-        saved = {"clear": None, "removes": {}, "events": []}
-    clear = saved["clear"]
-    removes = saved["removes"]
-    events = {e[0]: e for e in saved["events"]}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            pos = _pos(row.ts, row.event_id)
-            if row.op == "clear":
-                if clear is None or pos > clear:
-                    clear = pos
-            elif row.op == "remove":
-                key_p = str(int(row.product_id))
-                if key_p not in removes or pos > removes[key_p]:
-                    removes[key_p] = pos
-            elif row.op in ("add", "set"):
-                qty = None if pd.isna(row.quantity) else int(row.quantity)
-                events[int(row.event_id)] = [int(row.event_id), pos[0], int(row.product_id), row.op, qty]
-    live = []
-    for eid, ts, product, op, qty in events.values():
-        pos = [ts, eid]
-        reset = removes.get(str(product))
-        if (clear is not None and pos < clear) or (reset is not None and pos < reset):
-            continue
-        live.append([eid, ts, product, op, qty])
-    state.update((json.dumps({"clear": clear, "removes": removes, "events": live}),))
-    cart = replay_in_order([(eid, ts, user_id, product, op, qty) for eid, ts, product, op, qty in live])
-    rows = [(user_id, product, qty) for (_, product), qty in sorted(cart.items())]
-    if not rows:
-        rows = [(user_id, None, None)]
-    yield pd.DataFrame(rows, columns=["user_id", "product_id", "quantity"])
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        cleared = latest = tuple(self.cleared.get() or BEFORE_ALL)
+        arrived = defaultdict(list)
+        for batch in rows:
+            for event in batch.itertuples(index=False):
+                position = (event.ts.value // 1000, int(event.event_id))
+                if event.op == "clear":
+                    latest = max(latest, position)
+                elif event.op in ("add", "set", "remove"):
+                    arrived[int(event.product_id)].append((*position, event.op, None if pd.isna(event.quantity) else int(event.quantity)))
+        touched = set(arrived)
+        if latest > cleared:
+            self.cleared.update(latest)
+            touched.update(int(product) for (product,) in list(self.lines.keys()))
+        changes = [change for product in sorted(touched) if (change := self.update_line(product, arrived[product], latest))]
+        if changes:
+            yield pd.DataFrame([(key[0], *change) for change in changes], columns=["user_id", "product_id", "quantity"])
+
+    def update_line(self, product: int, arrived: list[tuple], cleared: tuple) -> tuple[int, int] | None:
+        """Fold events into a line; return the product and its quantity if that has changed."""
+        line = self.lines.getValue((product,))
+        *removed, before, events = line or (*BEFORE_ALL, 0, [])
+        removed = tuple(removed)
+        removed = max([removed, *(event[:2] for event in arrived if event[2] == "remove")])
+        live = {event[1]: event for event in [*map(tuple, events), *arrived]
+                if event[2] != "remove" and event[:2] > max(removed, cleared)}
+        cart = replay_in_order([(event_id, ts, 0, product, op, quantity) for ts, event_id, op, quantity in live.values()])
+        quantity = cart.get((0, product), 0)
+        if live or removed > cleared:
+            self.lines.updateValue((product,), (*removed, quantity, list(live.values())))
+        elif line:
+            self.lines.removeKey((product,))
+        return (product, quantity) if quantity != before else None
+
+    def close(self) -> None:
+        pass

@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.domain import DAILY_SALES_STATUSES_LOWER, MONTH_CLOSE_STATUSES, VALID_ORDER_STATUSES
 from tillroll.operators.refs import resolve_order_refs
@@ -22,7 +21,9 @@ from tillroll.plans.history import SALES_COLUMNS, append_new_sales
 from tillroll.session import scratch_path
 from tillroll.sources.sinks import write_new
 from tillroll.sources.tables import SCHEMAS, path_kind, read_table, table_path
-from tillroll.streaming.cart_state import CART_OUTPUT_SCHEMA, CART_STATE_SCHEMA, update_user_cart
+from tillroll.streaming.cart_state import CART_CHANGE_SCHEMA, CartProcessor
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -125,21 +126,23 @@ def run_stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def cart_state(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str, once: bool = True):
     """Keep every user's cart current; late and repeated events take their
-    place by (ts, event_id).  State is per user (``cart_state``)."""
+    place by (ts, event_id).  State is one map entry per cart line
+    (``cart_state``), and each batch writes the lines that it changed."""
     ev = events.select("event_id", F.col("ts").cast("timestamp").alias("ts"), "user_id", "product_id", "op",
                        "quantity")
-    carts = ev.groupBy("user_id").applyInPandasWithState(
-        update_user_cart, CART_OUTPUT_SCHEMA, CART_STATE_SCHEMA, "update", "NoTimeout")
-    return _run(carts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
+    carts = ev.groupBy("user_id").transformWithStateInPandas(CartProcessor(), CART_CHANGE_SCHEMA, "Update", "None")
+    # Map state needs this state store; a query keeps the setting that it was started with.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _run(carts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 def current_carts(spark: SparkSession, sink: str) -> DataFrame:
-    """Cart lines of the latest batch that touched each user (empty carts
-    are recorded as a line with no product and are left out)."""
-    rows = sink_rows(spark, sink, "user_id bigint, product_id bigint, quantity bigint")
-    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("_last"))
-    current = rows.join(latest, "user_id").where(F.col("batch_id") == F.col("_last"))
-    return current.where(F.col("product_id").isNotNull()).select("user_id", "product_id", "quantity")
+    """Cart lines as the latest batch that changed them left them."""
+    return latest_rows(spark, sink, ["user_id", "product_id"], CART_CHANGE_SCHEMA).where("quantity > 0")
 
 
 def run_stream_cart_state(spark: SparkSession, base: str) -> DataFrame:
