@@ -1,6 +1,10 @@
 """The corpus pipeline from end to end."""
 
 import random
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import documents, sentence
@@ -38,3 +42,22 @@ def test_texts_without_id_are_compared_like_all_others(spark):
     kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, rows), "").collect()
     assert {(r.doc_id, r.text) for r in kept if r.doc_id} == {(5, one), (6, three + " end")}
     assert len(kept) == 3 and [r.text.removesuffix(" end") for r in kept if r.doc_id is None] == [two]
+
+
+def test_stages_return_the_columns_of_the_caller_unchanged(spark, sf0001):
+    given = spark.read.parquet(f"{sf0001}/documents.parquet")
+    names = ["n_words", "kept", "_key", "_copy", "_order", "_bundle", "row", "key", "times", "block", "removal_spans", "a.b"]
+    # Each added column tells from its value which row and column it is.
+    docs = given.select("*", *[F.concat_ws("/", F.lit(name), "doc_id").alias(name) for name in names])
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, sf0001)
+        assert [c for c in result.columns if c not in ("shard", "slot")] == docs.columns, name
+        wrong = [F.col(f"`{n}`") != F.concat_ws("/", F.lit(n), "doc_id") for n in names]
+        assert result.count() > 0 and result.where(reduce(or_, wrong)).count() == 0, name
+
+
+def test_short_benchmark_items_delete_no_documents(spark, workdir):
+    spark.createDataFrame([("1", "yes"), ("2", "a passage of exactly seven words here")], "item_id string, text string").write.parquet(
+        f"{workdir}/benchmark.parquet")
+    docs = documents(spark, [(1, "yes it was a fine day", "s", "xx", None), (2, "so a passage of exactly seven words here it is", "s", "xx", None)])
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_texts(spark, docs, workdir).collect()] == [1]

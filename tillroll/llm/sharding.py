@@ -48,29 +48,32 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     id get slots of their own.
     """
     bundles = shards * BUNDLES_PER_SHARD
-    kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("shard", "slot")]
-    rows = docs.select(*kept, F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(bundles)).cast("int").alias("_bundle"))
+    kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
+    # The row travels as one column, so its names cannot clash with those used here.
+    rows = docs.select(
+        F.struct(*[F.col(f"`{name}`") for name in kept]).alias("row"), text_size(F.col("text")).alias("size"),
+        F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(bundles)).cast("int").alias("bundle"),
+        F.struct("doc_id", F.xxhash64("text")).alias("order"))
 
     def schedule(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sizes = [pair for batch in batches for pair in zip(batch["_size"].tolist(), batch["_bundle"].tolist())]
+        sizes = [pair for batch in batches for pair in zip(batch["size"].tolist(), batch["bundle"].tolist())]
         placed = longest_first(sizes, shards)
-        yield pd.DataFrame({"_bundle": list(placed), "shard": list(placed.values())}, dtype="int32")
+        yield pd.DataFrame({"bundle": list(placed), "shard": list(placed.values())}, dtype="int32")
 
     # At most ``bundles`` rows, whatever the size of the corpus: one task and a broadcast.
-    placement = (rows.groupBy("_bundle").agg(F.sum(text_size(F.col("text"))).alias("_size"))
-                 .repartition(1).mapInPandas(schedule, "_bundle int, shard int"))
-    placed = rows.join(F.broadcast(placement), "_bundle").drop("_bundle").withColumn(
-        "_block", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BLOCKS)).cast("int"))
+    placement = (rows.groupBy("bundle").agg(F.sum("size").alias("size"))
+                 .repartition(1).mapInPandas(schedule, "bundle int, shard int"))
+    placed = rows.join(F.broadcast(placement), "bundle").withColumn(
+        "block", F.pmod(F.xxhash64("order"), F.lit(SLOT_BLOCKS)).cast("int"))
 
     # Slots: rows are numbered inside blocks, and blocks start where the ones before them end.
-    earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("shard", "_block").agg(F.count("*").alias("_rows"))
-              .select("shard", "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
-    inside = Window.partitionBy("shard", "_block").orderBy("doc_id", "_order")
-    numbered = placed.withColumn("_order", F.xxhash64("text")).withColumn("_number", F.row_number().over(inside) - 1)
-    return (numbered.join(F.broadcast(starts), ["shard", "_block"])
-            .withColumn("slot", (F.col("_start") + F.col("_number")).cast("long"))
-            .select(*kept, "shard", "slot"))
+    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("shard", "block").agg(F.count("*").alias("rows"))
+              .select("shard", "block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
+    inside = Window.partitionBy("shard", "block").orderBy("order")
+    numbered = placed.withColumn("number", F.row_number().over(inside) - 1)
+    return numbered.join(F.broadcast(starts), ["shard", "block"]).select(
+        *[F.col("row")[name].alias(name) for name in kept], "shard", (F.col("start") + F.col("number")).cast("long").alias("slot"))
 
 
 def run_shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
