@@ -49,6 +49,8 @@ def test_forecast_jobs_are_consistent(spark, sf001):
     assert (m.learning_rate, m.error_threshold, m.max_iterations) == (0.001, 0.0001, 100000)
 
     preds = f.run_revenue_forecast(spark, sf001).collect()
+    score = reg.model_scores(spark, reg.default_registry(spark, sf001)).first()
+    assert score.mse >= 0 and score.mape >= 0 and (score.year, score.month) < (preds[0].year, preds[0].month)
     assert len(preds) == 24
     assert (preds[0].year, preds[0].month) == (2025, 10) and (preds[3].year, preds[3].month) == (2026, 1)
     for p in preds:

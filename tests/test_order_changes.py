@@ -59,3 +59,16 @@ def test_discount_then_removal_restores_line_total(spark, sf001):
     for r in removed:
         assert r.total_amount == (sums.get(r.id) or 0)
         assert r.discount_amount == 0 and r.discount_reason is None
+
+
+def test_of_two_discounts_with_equal_seq_the_later_request_counts(spark, sf0001):
+    t = read_tables(spark, sf0001)
+    order = t.shop_orders.where("total_amount > 100").first()
+    # Made-up requests that share their place in the sequence.
+    requests = spark.createDataFrame([(900001, 5), (900002, 6)], "request_id long, amount int").selectExpr(
+        "request_id", "7L AS seq", "timestamp_ntz'2026-01-01 00:00:00' AS requested_at", "'discount' AS kind",
+        f"'{order.id}' AS order_ref", "CAST(NULL AS string) AS field", "CAST(NULL AS string) AS status",
+        "CAST(amount AS decimal(10,2)) AS discount_amount", "'' AS discount_reason", "1L AS actor_user_id", "'admin' AS actor_role")
+    out = co.apply_discounts(t.shop_orders, requests)
+    assert [(r.id, r.discount_amount) for r in out.result.collect()] == [(order.id, 6)]
+    assert out.tables["shop_orders"].count() == t.shop_orders.count()

@@ -87,8 +87,8 @@ def _variant_targets(products: DataFrame, changes: DataFrame, id_base: int) -> D
                .join(products.select(F.col("id").alias("target")), F.col("product_id") == F.col("target"), "inner"))
     both = creates.select("change_id", "seq", "target", "main_image_url", "variants", "product_name", "requested_at") \
         .unionByName(updates.select("change_id", "seq", "target", "main_image_url", "variants", "product_name", "requested_at"))
-    latest = both.groupBy("target").agg(F.max("seq").alias("top"))
-    return both.join(latest, "target").where(F.col("seq") == F.col("top")).drop("top")
+    latest = both.groupBy("target").agg(F.max(F.struct("seq", "change_id")).alias("top"))
+    return both.join(latest, "target").where(F.struct("seq", "change_id") == F.col("top")).drop("top")
 
 
 def replace_variants(products: DataFrame, variants: DataFrame, changes: DataFrame, id_base: int,
@@ -158,10 +158,10 @@ def clear_variant_images(variants: DataFrame, changes: DataFrame) -> ChangeResul
     """Remove variant images; the first request per variant (by seq) clears it."""
     ch = once_per(changes, "change_id").where(F.col("kind") == "clear_image")
     v = variants.select(F.col("id").alias("vid"), "image_url")
-    first = ch.groupBy("variant_id").agg(F.min("seq").alias("first_seq"))
+    first = ch.groupBy("variant_id").agg(F.min(F.struct("seq", "change_id")).alias("first"))
     judged = ch.join(v, ch["variant_id"] == v["vid"], "left").join(first, "variant_id", "left")
     outcome = (F.when(F.col("vid").isNull(), F.lit("not found"))
-               .when(F.col("image_url").isNull() | (F.col("seq") > F.col("first_seq")), F.lit("no image"))
+               .when(F.col("image_url").isNull() | (F.struct("seq", "change_id") > F.col("first")), F.lit("no image"))
                .otherwise(F.lit("cleared")))
     result = judged.select("change_id", "variant_id", outcome.alias("outcome"),
                            F.when(outcome == "cleared", public_id("image_url")).alias("public_id"))

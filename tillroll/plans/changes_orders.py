@@ -126,13 +126,13 @@ def delete_orders(orders: DataFrame, items: DataFrame, variants: DataFrame, requ
 
 
 def apply_discounts(orders: DataFrame, requests: DataFrame) -> ChangeResult:
-    """Apply the latest discount request per order when allowed and valid."""
+    """Apply the latest discount request per order (of equal seq, that with the higher id) when allowed and valid."""
     reqs = _requests(requests, "discount", orders)
     found = reqs.where(F.col("ref_problem").isNull())
-    latest = found.groupBy("order_id").agg(F.max("seq").alias("top_seq"))
+    latest = found.groupBy("order_id").agg(F.max(F.struct("seq", "request_id")).alias("top"))
     ranked = (reqs.join(latest, "order_id", "left")
-              .withColumn("superseded", F.col("top_seq").isNotNull() & (F.col("seq") < F.col("top_seq"))))
-    judged = _with_order(ranked.drop("top_seq"), orders).withColumn("problem", _ref_then(
+              .withColumn("superseded", F.col("top").isNotNull() & (F.struct("seq", "request_id") < F.col("top"))))
+    judged = _with_order(ranked.drop("top"), orders).withColumn("problem", _ref_then(
         (F.col("superseded"), "superseded"),
         (~F.coalesce(F.col("actor_role").isin(*DISCOUNT_ROLES), F.lit(False)), "not allowed"),
         (F.col("discount_amount").isNull() | (F.col("discount_amount") <= 0), "invalid amount"),

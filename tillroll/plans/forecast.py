@@ -283,8 +283,12 @@ def named_model_forecast(spark: SparkSession, series: DataFrame, registry: str,
 
 def revenue_forecast(spark: SparkSession, series: DataFrame, registry: str, horizon: int | None = None) -> DataFrame:
     """Forecast a series ``horizon`` months ahead (default min(24, months
-    used)), reusing the registry model while current."""
+    used)), reusing the registry model while current.  The model's score on
+    the last months is saved in the registry with every forecast."""
     models = current_models(spark, series, registry)
+    scores = validate(models, series).groupBy("series").agg(
+        F.max(F.struct("year", "month")).alias("last"), F.first("mse").alias("mse"), F.first("mape").alias("mape"))
+    reg.save_scores(scores.select("series", "last.year", "last.month", "mse", "mape", F.current_timestamp().alias("scored_at")), registry)
     if horizon is None:
         n = series.count()
         horizon = min(24, n) if n else 1

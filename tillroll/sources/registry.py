@@ -106,6 +106,21 @@ def list_models(spark: SparkSession, registry: str) -> DataFrame:
                          F.col("l_series").isNotNull().alias("is_latest"))
 
 
+def save_scores(scores: DataFrame, registry: str) -> None:
+    """Append scores of models: series, last month scored (year, month), mse, mape, scored_at."""
+    scores.write.mode("append").parquet(_scores_path(registry))
+
+
+def model_scores(spark: SparkSession, registry: str) -> DataFrame:
+    """All scores saved for the models of a registry."""
+    return spark.read.parquet(_scores_path(registry))
+
+
+def _scores_path(registry: str) -> str:
+    """Beside the registry, whose own folder holds model documents only."""
+    return registry.rstrip("/") + "-scores"
+
+
 def latest_models(spark: SparkSession, registry: str) -> DataFrame:
     """Latest readable model per series, with the columns of a trained model."""
     try:
