@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from tests.llm.rows import documents, odd_documents
 from tillroll.llm import language, mixing, ngram_join, sharding
-from tillroll.llm.components import connected_components
+from tillroll.operators.components import connected_components
 
 
 def shingles(text):
@@ -36,6 +36,50 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert ngram_join.near_duplicate_classes(documents(spark, [])).count() == 0
 
 
+def classes_by_comparison(sets):
+    """Smallest id that links lead to from each id, with every pair that shares an n-gram compared."""
+    same = defaultdict(list)
+    for doc_id, found in sets.items():
+        same[found or doc_id].append(doc_id)
+    holders = defaultdict(list)
+    for found in same:
+        for ngram in found if isinstance(found, frozenset) else ():
+            holders[ngram].append(found)
+    root = {found: found for found in same}
+
+    def top(found):
+        while root[found] is not found:
+            found = root[found]
+        return found
+    for found in same:
+        if isinstance(found, frozenset):
+            shared = Counter(id(other) for ngram in found for other in holders[ngram])
+            near = {id(other): other for ngram in found for other in holders[ngram]}
+            for key, both in shared.items():
+                if 100 * both >= 75 * (len(found) + len(near[key]) - both):
+                    root[top(near[key])] = top(found)
+    members = defaultdict(list)
+    for found, ids in same.items():
+        members[id(top(found))] += ids
+    return {doc_id: min(ids) for ids in members.values() for doc_id in ids}
+
+
+def test_all_links_of_a_corpus_are_found(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    want = classes_by_comparison({r.doc_id: shingles(r.text) for r in docs.collect()})
+    assert len(set(want.values())) < 0.95 * len(want)
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicate_classes(docs).collect()} == want
+
+
+def test_documents_without_id_keep_their_links(spark):
+    # 5 and 6 are linked only through a text without id.
+    words = [f"w{i}" for i in range(60)]
+    texts = [(5, words), (None, words[6:] + list("abcdef")), (6, words[12:] + list("abcdefghijkl")), (None, ["alone"])]
+    rows = [(doc_id, " ".join(text), "s", "xx", None) for doc_id, text in texts]
+    got = ngram_join.near_duplicate_classes(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (6, 5)]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), f"s{i % 4}", None, None) for i in range(2000)] + odd_documents()[-6:-3]
     got = mixing.mix_sources(documents(spark, rows)).collect()

@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.components import connected_components, local_roots
+from tillroll.llm.components import local_roots
 from tillroll.llm.words import NOT_SPACE, Chunk, Words, find_words, mix, per_row, text_chunks, window_hashes
+from tillroll.operators.components import connected_components
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import table_path
 
@@ -147,16 +148,22 @@ def similar_sets(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_stars(keys[left[similar]], keys[right[similar]])])
 
 
+def document_key() -> Column:
+    """What a document is known by: its id and text.  Keys without id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Per document (columns doc_id, text): doc_id, text_hash, n_shingles and component_id.
+    """Per document (columns doc_id, text): doc_id, n_shingles, component_id, ``key`` and ``class_key``.
 
     Two documents are linked when the Jaccard similarity of their sets of
     five-word n-grams is 0.75 or more; ``component_id`` is the smallest
-    doc_id that links lead to.  Documents without words are linked with
-    nothing.  Rows that repeat an id are documents of their own with the
-    same id.
+    doc_id that links lead to, null if none of them has an id.  Documents
+    without words are linked with nothing.  Rows that repeat an id are
+    documents of their own with the same id.  ``class_key`` is the smallest
+    ``document_key`` of the class.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    docs = docs.select(document_key().alias("doc_id"), "text")
     checkpoint_dir(docs.sparkSession)
     sets = document_sets(docs, whole=False).checkpoint()
     firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"))
@@ -170,7 +177,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = members.join(slices, "group").select(
         F.col("first_id").alias("doc_id"), F.col("key").alias("wanted"), "group", "slices")
 
-    blocks = (document_sets(docs.join(wanted, "doc_id"), whole=True).where("key = wanted")
+    # Copies without id share a key, and one of them is enough.
+    texts = docs.where("not doc_id.no_id").union(docs.where("doc_id.no_id").dropDuplicates(["doc_id"]))
+    blocks = (document_sets(texts.join(wanted, "doc_id"), whole=True).where("key = wanted")
               .withColumn("own", F.pmod("key", F.col("slices")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
               .groupBy("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
@@ -178,11 +187,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     named = firsts.join(roots, "key", "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (sets.where("n > 0").join(named.join(smallest, "root").select("key", "component_id"), "key")
-            .select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "component_id")
-            .union(sets.where("n = 0").select("doc_id", "text_hash", "n", "doc_id")))
+    linked = (sets.where("n > 0").join(named.join(smallest, "root").select("key", "component_id"), "key")
+              .select("doc_id", "n", "component_id").union(sets.where("n = 0").select("doc_id", "n", "doc_id")))
+    return linked.select("doc_id.doc_id", F.col("n").alias("n_shingles"), F.col("component_id.doc_id").alias("component_id"),
+                         F.col("doc_id").alias("key"), F.col("component_id").alias("class_key"))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of the documents table."""
-    return near_duplicate_classes(spark.read.parquet(table_path(folder, "documents"))).drop("text_hash")
+    return near_duplicate_classes(spark.read.parquet(table_path(folder, "documents"))).drop("key", "class_key")
