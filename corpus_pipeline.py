@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.line_quality import judge_documents, train_line_model
 from tillroll.llm.mixing import mix_sources
-from tillroll.llm.ngram_join import near_duplicate_classes
+from tillroll.llm.ngram_join import document_key, near_duplicate_classes
 from tillroll.llm.sharding import assign_shards
 from tillroll.session import scratch_path
 from tillroll.sources.tables import table_path
@@ -49,12 +49,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near duplicates: that with the smallest id, or one without id if none has any."""
     # An id may stand for several texts or be missing, so a document is known by id and text.
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = _carried(docs).withColumn("key", key)
+    kept = near_duplicate_classes(docs).where("key = class_key").select("key").distinct()
+    rows = _carried(docs).withColumn("key", document_key())
     # Copies without id share a key: one of each is enough, and keeps a frequent text from filling one task.
     rows = rows.where("doc_id is not null").union(rows.where("doc_id is null").dropDuplicates(["key"]))
-    kept = (near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), "text"))
-            .where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct())
     return _unpacked(rows.join(kept, "key").dropDuplicates(["key"]), docs)
 
 
