@@ -93,3 +93,24 @@ def test_entities_stay_distinct_where_a_surrogate_is_in_the_text():
     one = "+1 (212) 555-0123"
     two = surrogates.of("phone", one)
     assert replace_entities(f"{one}, {two}", surrogates)[0] == f"{two}, {surrogates.of('phone', two)}"
+
+
+def test_one_entity_has_one_surrogate_in_every_format():
+    # Made-up numbers and addresses.
+    surrogates = Surrogates(b"k")
+    digits = lambda text: "".join(c for c in text if c.isdigit())
+    for kind, entities in {"phone": ["+1 (212) 555-0123", "+12125550123", "001 212 555 0123", "212-555-0123"],
+                           "card": ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"]}.items():
+        made = [surrogates.of(kind, entity) for entity in entities]
+        assert len({digits(m)[-10:] for m in made}) == 1 and all(len(m) == len(e) and m != e for m, e in zip(made, entities))
+    assert digits(surrogates.of("phone", "+49 30 1234567"))[2:] == digits(surrogates.of("phone", "030 1234567"))[1:]
+    assert surrogates.of("email", "Ann.Lee@Example.com").lower() == surrogates.of("email", "ann.lee@example.com")
+    assert surrogates.of("email", "Ann.Lee@Example.com")[0].isupper()
+
+
+def test_long_keys_go_and_plain_numbers_stay():
+    for key in ("0123456789abcdef" * 13, "AB12" * 2000):
+        out, kinds = replace_entities(f"key {key} end", Surrogates(b"k"))
+        assert kinds == ["secret"] and key[:40] not in out
+    for text in ("sizes 10 20 30 40 50", "Order 2024 1234 5678 was sent", "at 52.5200 13.4050 or 52.5200, -13.4050"):
+        assert replace_entities(text, Surrogates(b"k")) == (text, [])

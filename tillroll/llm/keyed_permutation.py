@@ -27,7 +27,7 @@ class KeyedPermutation:
         self.key = key
 
     def _half(self, label: str, turn: int, value: int, bits: int) -> int:
-        digest = hmac.digest(self.key, f"{label}:{turn}:{bits}:{value}".encode(), "sha512")
+        digest = hmac.digest(self.key, f"{label}:{turn}:{bits}:{value:x}".encode(), "sha512")
         while len(digest) * 8 < bits:
             digest += hmac.digest(self.key, digest, "sha512")
         return int.from_bytes(digest, "big") & ((1 << bits) - 1)

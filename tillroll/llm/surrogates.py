@@ -10,6 +10,10 @@ The replacement is a keyed permutation of all strings of one format.  So
 an entity has the same surrogate wherever it occurs in the corpus, two
 entities never share one, and tasks need not talk to each other.  This
 also holds where a surrogate happens to equal another entity of the text.
+
+What is permuted is the entity itself, not its spelling: the digits of a
+phone or card number without its country code and punctuation, an address
+in lower case.  The result is written in the format that was found.
 """
 
 from __future__ import annotations
@@ -30,10 +34,15 @@ HEX = "[0-9A-Fa-f]{1,4}"
 YEAR = r"(?:1[89]|20)\d\d"
 DATE = rf"(?:{YEAR}[ ./-]{{1,3}}(?:\d\d?[ ./-]\d\d?|{YEAR})|\d\d?[ ./-]\d\d?[ ./-]{YEAR})(?!\d)"
 
+NO_PHONE = r"(?:\d{1,3}\.\d{3,}[ ,]{1,2}-?\d{1,3}\.\d{3,}|[1-9]\d(?: [1-9]\d)+|\d{4}(?: \d{4}){2,})(?!\d|[ ./-]\d)"
+
+# Country codes of one and two digits; all others have three.
+SHORT_CODES = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
 # Kind, a character that every match has (0 stands for any digit), and the pattern.
 PATTERNS = (
     ("email", "@", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")),
-    ("secret", None, re.compile(r"\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|sk-[A-Za-z0-9_-]{20,}"
+    ("secret", None, re.compile(r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|sk-[A-Za-z0-9_-]{20,}"
                                 r"|gh[pousr]_[A-Za-z0-9]{30,})\b")),
     ("secret", "=", re.compile(r"(?i)(?<=password = \")[^\"\s]{6,}(?=\")|(?<=password=)[^\"'\s;,&]{6,}"
                                r"|(?<=token = \")[^\"\s]{8,}(?=\")|(?<=api_key = \")[^\"\s]{8,}(?=\")")),
@@ -44,8 +53,9 @@ PATTERNS = (
     ("ssn", "0", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
     # With a country code, 7 to 15 digits in any groups.
     ("phone", "0", re.compile(r"(?<![\w+])(?:\+|00[ ]?(?=[1-9]))\(?\d(?:[ ./()-]{0,3}\d){6,14}(?!\w)")),
-    # Without one, as many in groups of two or more, or in one group after a 0; but no dates, spans of years or decimals.
-    ("phone", "0", re.compile(rf"(?<![\w+])(?<!\d[./-])(?!{DATE}|[1-9]\d*\.\d+(?!\d|[ ./-]\d))(?=\(|0[1-9]\d{{7,}}|\d{{2,}}\)?[ ./-]{{1,3}}\(?\d\d)"
+    # Without one, as many in groups of two or more, or in one group after a 0; but no dates, spans of years, decimals,
+    # coordinates, lists of small numbers or order numbers.
+    ("phone", "0", re.compile(rf"(?<![\w+])(?<!\d[./-])(?<!\d{{4}} )(?!{DATE}|{NO_PHONE}|[1-9]\d*\.\d+(?!\d|[ ./-]\d))(?=\(|0[1-9]\d{{7,}}|\d{{2,}}\)?[ ./-]{{1,3}}\(?\d\d)"
                              r"\(?(?=\d\d)\d(?:(?:\)?[ ./-]{1,3}\(?(?=\d\d)|\)(?=\d\d))?\d){6,14}(?!\w|-\d)")),
     ("card", "0", re.compile(r"(?<!\w)(?:\d{4}[ -]){3}\d{1,7}(?!\w)|(?<!\w)\d{13,19}(?!\w)")),
     *(("name", None, pattern) for pattern in NAME_PATTERNS),
@@ -68,14 +78,32 @@ class Surrogates:
     def of(self, kind: str, entity: str) -> str:
         return getattr(self, f"_{kind}", lambda text: self.permutation.move_text(kind, text))(entity)
 
+    def _digits(self, kind: str, entity: str, kept: int, last: int = 0) -> str:
+        """Replace the digits of an entity but for the first ``kept`` and the ``last``."""
+        digits = [character for character in entity if character.isdigit()]
+        moved = "".join(digits[kept:len(digits) - last])
+        if moved:
+            moved = self.permutation.move_text(kind, moved)
+        new = iter([*digits[:kept], *moved, *digits[len(digits) - last:]])
+        return "".join(next(new) if character.isdigit() else character for character in entity)
+
     def _email(self, entity: str) -> str:
         name, _, ending = entity.rpartition(".")
-        return f"{self.permutation.move_text('email', name)}.{ending}"
+        folded = name.lower() if len(name.lower()) == len(name) else name
+        moved = self.permutation.move_text("email", folded)
+        cased = (new.upper() if old.isupper() and len(new.upper()) == 1 else new for old, new in zip(name, moved))
+        return f"{''.join(cased)}.{ending}"
 
     def _phone(self, entity: str) -> str:
-        country = re.match(r"(?:\+|00 ?)(?:\d{1,3}(?=[ ./(-])|\d{2})|\(?0", entity)
-        kept = country[0] if country else ""
-        return kept + self.permutation.move_text("phone", entity[len(kept):])
+        """Keep the country code, or the 0 that stands for it, so that both ways to write a number agree."""
+        abroad = re.match(r"\(?\+|00", entity)
+        digits = "".join(filter(str.isdigit, entity))
+        kept = 0
+        if abroad:
+            kept = 2 * (abroad[0] == "00")
+            short = SHORT_CODES.match(digits, kept)
+            kept += len(short[0]) if short else 3
+        return self._digits("phone", entity, kept + digits.startswith("0", kept))
 
     def _ip(self, entity: str) -> str:
         if ":" in entity:
@@ -88,9 +116,9 @@ class Surrogates:
 
     def _card(self, entity: str) -> str:
         digits = [int(character) for character in entity if character.isdigit()]
-        moved = self.permutation.move_text("card", entity[:-1])
+        moved = self._digits("card", entity, 0, last=1)
         offset = digits[-1] - _check_digit(digits[:-1])     # 0 for a valid number, and kept
-        return moved + str((_check_digit([int(c) for c in moved if c.isdigit()]) + offset) % 10)
+        return moved[:-1] + str((_check_digit([int(c) for c in moved[:-1] if c.isdigit()]) + offset) % 10)
 
     def _secret(self, entity: str) -> str:
         if not re.fullmatch("[0-9a-f]+|[0-9A-F]+", entity):
