@@ -32,9 +32,9 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def daily_sales(spark: SparkSession, orders_path: str, sales_path: str) -> int:
+def daily_sales(spark: SparkSession, orders_path: str, sales_path: str, by_month: bool = False) -> int:
     """Append a sales row for every paid order without one; return the count."""
-    return append_new_sales(_read(spark, orders_path, "shop_orders"), sales_path)
+    return append_new_sales(_read(spark, orders_path, "shop_orders"), sales_path, by_month)
 
 
 def close_month(spark: SparkSession, orders_path: str, history_path: str, as_of, force: bool = False) -> dict:
@@ -194,6 +194,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("daily-sales")
     p.add_argument("--orders", required=True)
     p.add_argument("--sales", required=True)
+    p.add_argument("--by-month", action="store_true", help="the sales table has one folder per month")
     p = sub.add_parser("close-month")
     p.add_argument("--orders", required=True)
     p.add_argument("--history", required=True)
@@ -224,7 +225,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"tillroll-{args.job}")
     if args.job == "daily-sales":
-        print(json.dumps({"written": daily_sales(spark, args.orders, args.sales)}))
+        print(json.dumps({"written": daily_sales(spark, args.orders, args.sales, args.by_month)}))
     elif args.job == "close-month":
         print(json.dumps(close_month(spark, args.orders, args.history, args.as_of, args.force)))
     elif args.job == "month-end":

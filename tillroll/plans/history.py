@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.domain import DAILY_SALES_STATUSES_LOWER, MONTH_CLOSE_STATUSES
 from tillroll.session import checkpoint_dir
+from tillroll.sources.monthly import append_by_month
 from tillroll.sources.sinks import append, next_id_base, with_fresh_ids
 from tillroll.sources.tables import SCHEMAS, read_tables
 
@@ -40,20 +41,21 @@ def new_sales_rows(orders: DataFrame, sales: DataFrame) -> DataFrame:
     return with_fresh_ids(stamped, next_id_base(sales), "order_id").select(*SCHEMAS["sales_records"].names)
 
 
-def append_new_sales(orders: DataFrame, sales_path: str) -> int:
+def append_new_sales(orders: DataFrame, sales_path: str, by_month: bool = False) -> int:
     """Append a sales row for every paid order that the sales table lacks; return their number.
 
     The table is read as it is now, so whoever books an order first is the
     only one, and an append that stopped half-way is completed by the next.
     The new rows are checkpointed before they are counted and written, so
     the ids given are the ids written.  Only one job may append at a time.
+    ``by_month`` says that the table has one folder per month.
     """
     spark = orders.sparkSession
     checkpoint_dir(spark)
     fresh = new_sales_rows(orders, spark.read.schema(SCHEMAS["sales_records"]).parquet(sales_path)).checkpoint()
     count = fresh.count()
     if count:
-        append(fresh, sales_path)
+        (append_by_month if by_month else append)(fresh, sales_path)
     return count
 
 
