@@ -14,13 +14,15 @@ import argparse
 import json
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cart import fold_cart_events
 from tillroll.operators.changes import ChangeResult
-from tillroll.plans import changes_catalog, changes_orders, changes_users, checks, checkout, documents, forecast, history, order_replay
+from tillroll.plans import (account_replay, catalog_replay, changes_catalog, changes_orders, changes_users, checks, checkout,
+                            documents, forecast, history, order_replay)
 from tillroll.plans.history import append_new_sales, new_sales_rows
 from tillroll.session import build_session, checkpoint_dir, scratch_path
 from tillroll.sources.registry import save_missing_models
@@ -124,18 +126,71 @@ def book_checkout(spark: SparkSession, requests_path: str, variants_path: str, o
     done = published(spark, out)
     if done is not None:
         return done
-    requests = _read(spark, requests_path, "checkout_requests")
-    variants = _read(spark, variants_path, "product_variants")
+    tables = _booked(spark, *(_read(spark, path, name) for path, name in (
+        (requests_path, "checkout_requests"), (variants_path, "product_variants"), (orders_path, "shop_orders"), (items_path, "order_items"))))
+    tables.pop("changes")
+    return publish(spark, out, tables)
+
+
+def _booked(spark: SparkSession, requests: DataFrame, variants: DataFrame, orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """What a checkout batch adds to and changes in the tables, its report (``changes``) and the rejected requests."""
     outcome = checkout.checkout_orders(spark, requests, variants)
-    order_base = next_id_base(_read(spark, orders_path, "shop_orders"))
-    new_orders = with_fresh_ids(outcome.tables["new_orders"], order_base, "request_id").checkpoint()
+    new_orders = with_fresh_ids(outcome.tables["new_orders"], next_id_base(orders), "request_id").checkpoint()
     ids = new_orders.select("request_id", F.col("id").alias("order_id"))
-    lines = with_fresh_ids(outcome.tables["new_order_items"].join(ids, "request_id"),
-                           next_id_base(_read(spark, items_path, "order_items")), ["request_id", "pos"])
-    return publish(spark, out, {
-        "orders": new_orders.drop("request_id"),
-        "order_items": lines.select("id", "order_id", "product_id", "quantity", "price_at_time"),
-        "product_variants": outcome.tables["product_variants"], "rejected": outcome.rejected})
+    lines = with_fresh_ids(outcome.tables["new_order_items"].join(ids, "request_id"), next_id_base(items), ["request_id", "pos"])
+    return {"orders": new_orders.drop("request_id"),
+            "order_items": lines.select("id", "order_id", "product_id", "quantity", "price_at_time"),
+            "product_variants": outcome.tables["product_variants"], "rejected": outcome.rejected, "changes": outcome.result}
+
+
+def nightly_run(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Work through the night's account, catalogue, checkout and order batches, book the sales, and report each stage.
+
+    Every stage works on what the earlier ones left and publishes its tables
+    under ``out``; run again after a stop, finished stages are taken as they
+    are.  The tables as the run leaves them are: ``shop_users`` of accounts,
+    ``products`` of catalogue, and ``shop_orders``, ``order_items`` and
+    ``product_variants`` of requests.  ``sales`` holds the rows to append to
+    the sales table.  Order requests mean orders from before the run only.
+    """
+    t = read_tables(spark, base)
+
+    def stage(name: str, run: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        path = os.path.join(out, name)
+        written = published(spark, path) or publish(spark, path, run())
+        return {table: spark.read.parquet(folder) for table, folder in written.items()}
+
+    def with_tonight(outcome: ChangeResult) -> dict[str, DataFrame]:
+        tables = _all_tables(outcome)
+        return tables | {"shop_orders": tables["shop_orders"].unionByName(booked["orders"]),
+                         "order_items": tables["order_items"].unionByName(booked["order_items"])}
+
+    accounts = stage("accounts", lambda: _all_tables(account_replay.replay_account_changes(t.shop_users, t.user_changes)))
+    catalogue = stage("catalogue", lambda: _all_tables(catalog_replay.replay_catalog_changes(t.products, t.product_variants, t.catalog_changes)))
+    booked = stage("checkout", lambda: _booked(spark, t.checkout_requests, catalogue["product_variants"], t.shop_orders, t.order_items))
+    requests = stage("requests", lambda: with_tonight(order_replay.replay_order_requests(
+        t.shop_orders, t.order_items, booked["product_variants"], t.order_requests)))
+    sales = stage("sales", lambda: {"sales_records": new_sales_rows(requests["shop_orders"], t.sales_records)})["sales_records"]
+
+    def row(name: str, report: DataFrame, applied, amount) -> DataFrame:
+        return report.agg(F.lit(name).alias("stage"), F.count_if(applied).alias("applied"), F.count_if(~applied).alias("rejected"),
+                          amount.cast("decimal(38,2)").alias("amount"))
+    worked = F.col("outcome") == "applied"
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    rows = [row("accounts", accounts["changes"], worked, F.lit(None)), row("catalogue", catalogue["changes"], worked, F.lit(None)),
+            row("checkout", booked["changes"], F.col("accepted"), total("total_amount")), row("requests", requests["changes"], worked, F.lit(None)),
+            row("sales", sales, F.lit(True), total("amount"))]
+    return reduce(DataFrame.union, rows)
+
+
+def run_nightly(spark: SparkSession, base: str) -> DataFrame:
+    return nightly_run(spark, base, scratch_path(spark, "nightly"))
+
+
+def _all_tables(outcome: ChangeResult) -> dict[str, DataFrame]:
+    """New tables, the report (``changes``) and the rejects of a batch."""
+    tables = {**outcome.tables, "changes": outcome.result}
+    return tables if outcome.rejected is None else {**tables, "rejected": outcome.rejected}
 
 
 def _replaced_variants(t: Tables) -> ChangeResult:
@@ -162,6 +217,8 @@ CHANGE_BATCHES: dict[str, Callable[[Tables], ChangeResult]] = {
     "apply-role-changes": lambda t: changes_users.apply_role_changes(t.shop_users, t.user_changes),
     "delete-users": lambda t: changes_users.delete_users(t.shop_users, t.user_changes),
     "touch-last-login": lambda t: changes_users.touch_last_login(t.shop_users, t.user_changes),
+    "replay-account-changes": lambda t: account_replay.replay_account_changes(t.shop_users, t.user_changes),
+    "replay-catalog-changes": lambda t: catalog_replay.replay_catalog_changes(t.products, t.product_variants, t.catalog_changes),
     "user-conflicts": lambda t: ChangeResult(changes_users.user_conflicts(t.shop_users, t.user_changes)),
 }
 
@@ -171,11 +228,7 @@ def apply_changes(spark: SparkSession, batch: str, base: str, out: str) -> dict[
     done = published(spark, out)
     if done is not None:
         return done
-    outcome = CHANGE_BATCHES[batch](read_tables(spark, base))
-    tables = {**outcome.tables, "changes": outcome.result}
-    if outcome.rejected is not None:
-        tables["rejected"] = outcome.rejected
-    return publish(spark, out, tables)
+    return publish(spark, out, _all_tables(CHANGE_BATCHES[batch](read_tables(spark, base))))
 
 
 def load_checkout_documents(spark: SparkSession, documents_path: str, out: str) -> dict[str, str]:
@@ -203,6 +256,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("month-end")
     for name in ("orders", "sales", "history", "registry", "out", "as-of"):
         p.add_argument(f"--{name}", required=True)
+    p = sub.add_parser("nightly")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
     p = sub.add_parser("quarantine")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -230,6 +286,8 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(close_month(spark, args.orders, args.history, args.as_of, args.force)))
     elif args.job == "month-end":
         month_end(spark, args.orders, args.sales, args.history, args.registry, args.out, args.as_of).show()
+    elif args.job == "nightly":
+        nightly_run(spark, args.tables, args.out).show()
     elif args.job == "quarantine":
         print(quarantine_issues(spark, args.tables, args.out))
     elif args.job == "carts":
