@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators.cart import replay_in_order
 from tillroll.plans.cart_history import history_of, summarise_days, update_cart_history

@@ -27,7 +27,7 @@ from tillroll.plans.history import append_new_sales, new_sales_rows
 from tillroll.session import build_session, checkpoint_dir, scratch_path
 from tillroll.sources.registry import save_missing_models
 from tillroll.sources.sinks import append, next_id_base, publish, published, with_fresh_ids, write_new
-from tillroll.sources.tables import SCHEMAS, Tables, path_kind, read_table, read_tables, table_path
+from tillroll.sources.tables import SCHEMAS, Tables, read_table, read_tables, table_path
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
