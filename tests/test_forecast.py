@@ -96,6 +96,50 @@ def test_many_series_forecast_has_six_months_per_series(spark, sf001):
     assert all(len(v) == 6 for v in per.values())
 
 
+def test_training_goes_on_from_the_last_model():
+    x = (np.sin(np.arange(33) / 3) * 0.5 + 0.5)[None, :]
+    old, _, fresh = rnn.train(x[:, :32], np.array([32]), 0.001, 0.0005, 100_000)
+    start = np.vstack([rnn.flatten(old, 0), np.full(rnn.PARAM_COUNT, np.nan)])
+    _, error, iterations = rnn.train(np.vstack([x, x]), np.array([33, 33]), 0.001, 0.0005, 100_000, start=start)
+    assert iterations[0] < iterations[1] / 2 and (error < 0.0005).all() and fresh[0] > 0
+
+
+def test_finished_series_leave_the_others_as_they_are():
+    x = np.array([[0.1, 0.5, 0.9, 0.4, 0.2, 0.6], [0.5, 0.5, 0.5, 0.5, 0.5, 0.5], [0.9, 0.1, 0.8, 0.2, 0.0, 0.0]])
+    lengths = np.array([6, 6, 4])
+    together, _, iterations = rnn.train(x, lengths, 0.001, 0.0001, 4000)
+    assert len(set(iterations)) > 1
+    for i in range(3):
+        alone, _, count = rnn.train(x[i:i + 1], lengths[i:i + 1], 0.001, 0.0001, 4000)
+        assert count[0] == iterations[i] and rnn.flatten(together, i) == pytest.approx(rnn.flatten(alone, 0), rel=1e-6)
+
+
+def test_a_registry_of_many_models_is_read_from_few_files(spark, workdir):
+    columns = [F.lit(None).cast(t).alias(n) for n, t in f.MODEL_FIELDS if n not in ("series", "params", "last_year")]
+    registry = os.path.join(workdir, "registry")
+
+    def save(year, count):
+        rows = spark.range(count).select(F.concat(F.lit("series "), "id").alias("series"), F.lit(year).alias("last_year"),
+                                         F.array(F.lit(1.0)).alias("params"), F.current_timestamp().alias("created_at"), *columns)
+        reg.save_models(rows.coalesce(2), registry)
+
+    assert reg.latest_models(spark, registry).count() == 0
+    save(2023, 150)
+    before = sorted(reg.list_models(spark, registry).collect(), key=lambda r: r.name)
+    reg.compact_models(spark, registry)
+    assert sorted(reg.list_models(spark, registry).collect(), key=lambda r: r.name) == before
+    save(2024, 5)
+    reg.compact_models(spark, registry)                         # too few new ones for another snapshot
+    latest = reg.latest_models(spark, registry)
+    assert len(latest.inputFiles()) < 20
+    assert {r.series: r.last_year for r in latest.collect()} == {f"series {i}": 2024 if i < 5 else 2023 for i in range(150)}
+    save(2025, 120)
+    reg.compact_models(spark, registry)
+    latest = reg.latest_models(spark, registry)
+    assert len(latest.inputFiles()) < 20 and reg.list_models(spark, registry).count() == 275
+    assert latest.where("last_year = 2025").count() == 120 and latest.count() == 150
+
+
 def test_training_ends_at_the_threshold_or_the_last_iteration():
     x = np.array([[0.1, 0.5, 0.9, 0.4, 0.2, 0.6], [0.5, 0.5, 0.5, 0.5, 0.5, 0.5]])
     _, error, iterations = rnn.train(x, np.array([6, 6]), 0.001, 0.0001, 3000)

@@ -103,3 +103,30 @@ def test_streams_read_a_table_of_several_files_in_any_time_zone(spark, sf0001, w
 def test_a_stream_without_output_is_an_empty_table(spark, sf0001, workdir):
     read_table(spark, sf0001, "shop_orders").where("false").write.parquet(os.path.join(workdir, "shop_orders.parquet"))
     assert sj.run_stream_daily_revenue(spark, workdir).count() == 0
+
+
+@pytest.mark.parametrize("table", ["shop_orders", "cart_events", "order_requests"])
+def test_sinks_are_read_from_a_snapshot_and_the_batches_since(spark, odd, workdir, monkeypatch, table):
+    """Batches that a snapshot covers are not read again: the result stays right when they are gone."""
+    monkeypatch.setattr(sj, "SNAPSHOT_EVERY", 3)
+    _split(spark, odd, table, workdir, 5)
+    stream = sj.table_stream(spark, workdir, table, files_per_batch=1)
+    sink, ckpt = os.path.join(workdir, "sink"), os.path.join(workdir, "ckpt")
+    if table == "shop_orders":
+        sj.daily_revenue(spark, stream, sink, ckpt)
+        read, sql = (lambda: sj.latest_revenue(sj.sink_rows(spark, sink, sj.REVENUE_SCHEMA))), sj.STREAM_DAILY_REVENUE_SQL
+    elif table == "order_requests":
+        sj.order_status(spark, stream, read_table(spark, odd, "shop_orders"), sink, ckpt)
+        read, sql = (lambda: sj.latest_status(sj.sink_rows(spark, sink, sj.STATUS_SCHEMA))), sj.STREAM_ORDER_STATUS_SQL
+    else:
+        sj.cart_state(spark, stream, sink, ckpt)
+        read, sql = (lambda: sj.current_carts(spark, sink)), None
+    for batch in ("batch_id=0", "batch_id=1", "batch_id=2"):
+        if os.path.isdir(os.path.join(sink, batch)):
+            os.rename(os.path.join(sink, batch), os.path.join(workdir, batch))
+    got = rows_of_spark(read())
+    if sql:
+        assert_same_rows(got, rows_of_duckdb(duckdb_over(odd), sql))
+    else:
+        want = fold_cart_events(read_table(spark, odd, "cart_events")).select("user_id", "product_id", "quantity")
+        assert_same_rows(got, rows_of_spark(want))

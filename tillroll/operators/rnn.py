@@ -5,8 +5,9 @@ Used inside ``applyInPandas``: each call trains a batch of short series
 weights, so the per-step NumPy overhead is shared by the batch.  The
 cell is an Elman unit: h_t = tanh(w x_t + U h_{t-1} + b), and the output
 y_t = v . h_t + c predicts x_{t+1}.  Training is full-batch
-back-propagation through time with Adam; a series stops when its mean
-squared error falls below the threshold, or at the iteration limit.
+back-propagation through time with Adam; a series leaves the batch when
+its mean squared error falls below the threshold, or at the iteration
+limit.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ HIDDEN = 6
 
 
 PARAM_SHAPES = {"w": (HIDDEN,), "U": (HIDDEN, HIDDEN), "b": (HIDDEN,), "v": (HIDDEN,), "c": ()}
+PARAM_COUNT = sum(int(np.prod(shape)) for shape in PARAM_SHAPES.values())
 
 
 def _views(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -60,7 +62,7 @@ class Gradient:
         self.n = np.maximum(lengths - 1, 1)[:, None]
         self.valid = np.arange(T)[None, :] < (lengths[:, None] - 1)
         self.target = np.concatenate([x[:, 1:], np.zeros((B, 1))], axis=1)
-        self.flat = np.zeros((B, sum(int(np.prod(shape)) for shape in PARAM_SHAPES.values())))
+        self.flat = np.zeros((B, PARAM_COUNT))
         self.named = _views(self.flat)
         self.das = np.zeros((T + 1, B, HIDDEN, 1))
 
@@ -86,28 +88,37 @@ class Gradient:
 
 
 def train(x: np.ndarray, lengths: np.ndarray, learning_rate: float, error_threshold: float,
-          max_iterations: int, seed: int = 42):
+          max_iterations: int, seed: int = 42, start: np.ndarray | None = None):
     """Train one network per row of ``x`` (left-aligned, zero padded).
 
-    Returns the parameters, the final mean squared error per series and
-    the number of iterations each series ran.
+    ``start`` may hold parameters to begin with, one row per series, such
+    as those of its last model; a row with NaN begins anew.  Returns the
+    parameters, the final mean squared error per series and the number of
+    iterations each series ran.
     """
-    flat = init_params(len(x), seed)
-    p, gradient = _views(flat), Gradient(x, lengths)
+    trained = init_params(len(x), seed)
+    if start is not None:
+        trained = np.where(np.isnan(start).any(axis=1, keepdims=True), trained, start)
+    errors, iterations = np.zeros(len(x)), np.zeros(len(x), dtype=int)
+    left = np.arange(len(x))                                # series still in the batch
+    flat, gradient = trained.copy(), Gradient(x, lengths)
     mean, square = np.zeros_like(flat), np.zeros_like(flat)
-    active = np.ones((len(x), 1), dtype=bool)
-    iterations = np.zeros(len(x), dtype=int)
-    for it in range(1, max_iterations + 1):
-        active[:, 0] &= gradient(p) >= error_threshold
-        if not active.any():
-            break
-        iterations += active[:, 0]
-        g = np.clip(gradient.flat, -1.0, 1.0)
+    for it in range(max_iterations + 1):
+        error = gradient(_views(flat))
+        done = (error < error_threshold) | (it == max_iterations)
+        slopes = gradient.flat
+        if done.any():
+            trained[left[done]], errors[left[done]], iterations[left[done]] = flat[done], error[done], it
+            left, flat, mean, square, slopes = (rows[~done] for rows in (left, flat, mean, square, slopes))
+            if not len(left):
+                break
+            gradient = Gradient(x[left], lengths[left])
+        g = np.clip(slopes, -1.0, 1.0)
         mean += 0.1 * (g - mean)
         square += 0.001 * (g * g - square)
-        rate = learning_rate / (1 - 0.9 ** it)
-        flat -= active * (rate * mean / (np.sqrt(square / (1 - 0.999 ** it)) + 1e-8))
-    return p, gradient(p), iterations
+        rate = learning_rate / (1 - 0.9 ** (it + 1))
+        flat -= rate * mean / (np.sqrt(square / (1 - 0.999 ** (it + 1))) + 1e-8)
+    return _views(trained), errors, iterations
 
 
 def one_step_predictions(p, x):

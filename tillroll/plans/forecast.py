@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import half_up, month_name_of
 from tillroll.functions.domain import MONTH_CLOSE_STATUSES
 from tillroll.operators import rnn
+from tillroll.session import checkpoint_dir
 from tillroll.sources import registry as reg
 from tillroll.sources.tables import read_tables
 
@@ -35,6 +36,7 @@ VALIDATION_MONTHS = 6
 MANY_SERIES_HORIZON = 6
 GLOBAL_SERIES = "all"
 UNKNOWN_SERIES = "unknown"
+SERIES_PER_TASK = 256
 
 
 def _scaled(monthly: DataFrame, amount_type: str) -> DataFrame:
@@ -130,7 +132,12 @@ def _padded(pdf: pd.DataFrame):
 def _train_bucket(learning_rate: float, error_threshold: float, max_iterations: int):
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         groups, x, lengths = _padded(pdf)
-        params, final, iterations = rnn.train(x, lengths, learning_rate, error_threshold, max_iterations)
+        start = np.full((len(groups), rnn.PARAM_COUNT), np.nan)
+        for i, g in enumerate(groups):
+            last_params = g["start_params"].iloc[0]
+            if last_params is not None and len(last_params) == rnn.PARAM_COUNT:
+                start[i] = last_params
+        params, final, iterations = rnn.train(x, lengths, learning_rate, error_threshold, max_iterations, start=start)
         rows = []
         for i, g in enumerate(groups):
             last = g.iloc[-1]
@@ -154,9 +161,17 @@ def _bucketed(df: DataFrame, buckets: int | None) -> DataFrame:
 
 
 def train_models(series: DataFrame, learning_rate: float = LEARNING_RATE, error_threshold: float = ERROR_THRESHOLD,
-                 max_iterations: int = MAX_ITERATIONS, buckets: int | None = None) -> DataFrame:
-    """One trained model per series of ``training_input``."""
-    return (_bucketed(series, buckets).groupBy("_bucket")
+                 max_iterations: int = MAX_ITERATIONS, buckets: int | None = None,
+                 last_models: DataFrame | None = None) -> DataFrame:
+    """One trained model per series of ``training_input``.
+
+    A series that has a row in ``last_models`` starts from that model's parameters.
+    """
+    if last_models is None:
+        started = series.withColumn("start_params", F.lit(None).cast("array<double>"))
+    else:
+        started = series.join(last_models.select("series", F.col("params").alias("start_params")), "series", "left")
+    return (_bucketed(started, buckets).groupBy("_bucket")
             .applyInPandas(_train_bucket(learning_rate, error_threshold, max_iterations), MODEL_SCHEMA))
 
 
@@ -234,14 +249,10 @@ def validate(models: DataFrame, series: DataFrame, h: int = VALIDATION_MONTHS, b
         (F.lit(100.0) * F.coalesce(F.sum(ape).over(w), F.lit(0.0)) / F.count(F.lit(1)).over(w)).alias("mape"))
 
 
-def stale_series(series: DataFrame, latest: DataFrame | None) -> DataFrame:
+def stale_series(series: DataFrame, latest: DataFrame) -> DataFrame:
     """Per series: its last month, the latest model's last month and
     whether that model is current (reaches the series' last month)."""
     last = series.groupBy("series").agg(F.max(F.struct("year", "month")).alias("last"))
-    if latest is None:
-        return last.select("series", F.col("last.year").alias("last_year"), F.col("last.month").alias("last_month"),
-                           F.lit(None).cast("int").alias("model_last_year"),
-                           F.lit(None).cast("int").alias("model_last_month"), F.lit(False).alias("is_current"))
     m = latest.select("series", F.col("last_year").alias("model_last_year"),
                       F.col("last_month").alias("model_last_month"))
     joined = last.join(m, "series", "left")
@@ -252,15 +263,20 @@ def stale_series(series: DataFrame, latest: DataFrame | None) -> DataFrame:
 
 
 def current_models(spark: SparkSession, series: DataFrame, registry: str, **train_args) -> DataFrame:
-    """Latest model per series, retraining (and saving) only stale series."""
+    """Latest model per series, retraining (and saving) only stale series,
+    each from its last model on.  Tasks train SERIES_PER_TASK series at most
+    on average, so their memory does not grow with the number of series."""
     latest = reg.latest_models(spark, registry)
     status = stale_series(series, latest)
-    stale = series.join(status.where(~F.col("is_current")).select("series"), "series", "left_semi")
-    fresh = train_models(stale, **train_args).withColumn("created_at", F.current_timestamp())
-    reg.save_models(fresh, registry)
-    latest = reg.latest_models(spark, registry)
-    if latest is None:
-        return spark.createDataFrame([], MODEL_SCHEMA)
+    checkpoint_dir(spark)
+    stale = series.join(status.where(~F.col("is_current")).select("series"), "series", "left_semi").checkpoint()
+    count = stale.select("series").distinct().count()
+    if count:
+        buckets = max(spark.sparkContext.defaultParallelism, count // SERIES_PER_TASK + 1)
+        fresh = train_models(stale, **{"buckets": buckets, "last_models": latest, **train_args})
+        reg.save_models(fresh.withColumn("created_at", F.current_timestamp()), registry)
+        reg.compact_models(spark, registry)
+        latest = reg.latest_models(spark, registry)
     return latest
 
 
@@ -322,10 +338,7 @@ def run_train_forecast_models(spark: SparkSession, base: str) -> DataFrame:
     models = train_models(series).withColumn("created_at", F.current_timestamp())
     registry = reg.default_registry(spark, base)
     reg.save_models(models, registry)
-    latest = reg.latest_models(spark, registry)
-    if latest is None:
-        latest = spark.createDataFrame([], MODEL_SCHEMA)
-    return latest.join(series.select("series").distinct(), "series", "left_semi").select(
+    return reg.latest_models(spark, registry).join(series.select("series").distinct(), "series", "left_semi").select(
         "series", "data_points", "min_sales", "max_sales", "range", "last_year", "last_month",
         "learning_rate", "error_threshold", "max_iterations", "final_error")
 

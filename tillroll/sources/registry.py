@@ -1,25 +1,31 @@
 """Model registry: saved forecast models as JSON documents in a folder.
 
 Each saved model is one JSON document ``{"model": ..., "metadata": ...}``
-in its own sub-folder ``name=<name>``, written with Spark's text writer
-(one file per entry).  The registry is append-only: a retrained series
-gets a new entry and "latest" is the newest ``created_at`` per series.
-Listing reads every document whole, with its file name, size and time;
-a document that does not parse is listed as such rather than failing
-the listing.
+in its own folder ``save-<id>/name=<name>``, written with Spark's text
+writer (one file per entry, one ``save-`` folder per training run).  The
+registry is append-only: a retrained series gets a new entry and "latest"
+is the newest ``created_at`` per series.
+
+Many small documents are slow to open.  ``compact_models`` therefore
+copies what finished runs saved into a snapshot table beside the
+registry; readers then take the snapshot and open only documents saved
+since.  The listing gives name, size and time of every document; one that
+does not parse is listed as such rather than failing the listing.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import checkpoint_dir
-from tillroll.sources.tables import path_kind
+from tillroll.sources.sinks import latest_snapshot, publish, snapshot_path
+from tillroll.sources.tables import path_kind, subfolders
 
 METADATA_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("dataPoints", T.IntegerType()),
@@ -33,8 +39,12 @@ METADATA_SCHEMA = T.StructType([
 MODEL_SCHEMA = T.StructType([T.StructField("hidden", T.IntegerType()),
                              T.StructField("params", T.ArrayType(T.DoubleType()))])
 DOCUMENT_SCHEMA = T.StructType([T.StructField("model", MODEL_SCHEMA), T.StructField("metadata", METADATA_SCHEMA)])
+ENTRY_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("size", T.LongType()), T.StructField("modified_at", T.TimestampType()),
+    T.StructField("status", T.StringType()), T.StructField("metadata", METADATA_SCHEMA), T.StructField("model", MODEL_SCHEMA)])
 
 MODEL_TYPE = "elman-rnn"
+SNAPSHOT_FILES = 8
 
 
 def default_registry(spark: SparkSession, base: str) -> str:
@@ -52,9 +62,8 @@ def _entry_name():
 
 def save_missing_models(spark: SparkSession, models: DataFrame, registry: str) -> None:
     """Save those of ``models`` that the registry does not hold yet."""
-    if path_kind(spark, registry) is not None:
-        saved = list_models(spark, registry).select(F.col("name").alias("_saved"))
-        models = models.join(saved, _entry_name() == F.col("_saved"), "left_anti")
+    saved = list_models(spark, registry).select(F.col("name").alias("_saved"))
+    models = models.join(saved, _entry_name() == F.col("_saved"), "left_anti")
     if not models.isEmpty():
         save_models(models, registry)
 
@@ -78,13 +87,12 @@ def save_models(models: DataFrame, registry: str) -> None:
     model = F.struct(F.col("hidden").alias("hidden"), F.col("params").alias("params"))
     (models.select(_entry_name().alias("name"), F.to_json(F.struct(model.alias("model"), metadata.alias("metadata")))
                    .alias("value"))
-     .write.mode("append").partitionBy("name").text(registry))
+     .write.partitionBy("name").text(os.path.join(registry, f"save-{uuid.uuid4().hex}")))
 
 
-def list_models(spark: SparkSession, registry: str) -> DataFrame:
-    """Every registry document: name, size, modification time, metadata,
-    latest flag per series, and 'could not parse' for broken documents."""
-    raw = (spark.read.option("recursiveFileLookup", "true").text(registry, wholetext=True)
+def _read_documents(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Model documents under ``folders``: name, size, modification time, status, metadata and model."""
+    raw = (spark.read.option("recursiveFileLookup", "true").text(folders, wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_size").alias("size"),
                    F.col("_metadata.file_modification_time").alias("modified_at")))
@@ -92,18 +100,51 @@ def list_models(spark: SparkSession, registry: str) -> DataFrame:
     doc = F.from_json("value", DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
     parsed = raw.select(name.alias("name"), "size", "modified_at", doc.alias("doc"))
     ok = F.col("doc.metadata.series").isNotNull() & F.col("doc.model.params").isNotNull()
-    listed = parsed.select(
+    return parsed.select(
         "name", "size", "modified_at",
         F.when(ok, F.lit("ok")).otherwise(F.lit("could not parse")).alias("status"),
         F.when(ok, F.col("doc.metadata")).alias("metadata"),
         F.when(ok, F.col("doc.model")).alias("model"))
-    latest = (listed.where(F.col("status") == "ok")
-              .groupBy(F.col("metadata.series").alias("l_series"))
-              .agg(F.max("metadata.createdAt").alias("l_created")))
-    joined = listed.join(latest, (F.col("metadata.series") == latest["l_series"])
-                         & (F.col("metadata.createdAt") == latest["l_created"]), "left")
-    return joined.select("name", "size", "modified_at", "status", "metadata", "model",
-                         F.col("l_series").isNotNull().alias("is_latest"))
+
+
+def _entries(spark: SparkSession, registry: str) -> tuple[DataFrame, list[str], list[str], int]:
+    """All entries, the folders that the last snapshot covers, those it does not, and its version."""
+    version, snapshot = latest_snapshot(spark, registry)
+    covered = [row.folder for row in spark.read.parquet(snapshot["folders"]).collect()] if snapshot else []
+    since = sorted(set(subfolders(spark, registry)) - set(covered))
+    entries = spark.read.parquet(snapshot["entries"]) if snapshot else spark.createDataFrame([], ENTRY_SCHEMA)
+    if since:
+        entries = entries.unionByName(_read_documents(spark, [os.path.join(registry, folder) for folder in since]))
+    return entries, covered, since, version
+
+
+def compact_models(spark: SparkSession, registry: str, min_documents: int = 100) -> None:
+    """Publish a snapshot of the registry if at least ``min_documents`` documents were saved since the last one.
+
+    Only folders of finished runs are covered; a run under way, or a
+    document that was put there by hand, is still read from its own file.
+    """
+    entries, covered, since, version = _entries(spark, registry)
+    finished = [folder for folder in since if path_kind(spark, os.path.join(registry, folder, "_SUCCESS"))]
+    if not finished:
+        return
+    new = _read_documents(spark, [os.path.join(registry, folder) for folder in finished])
+    if len(new.inputFiles()) < min_documents:
+        return
+    if covered:
+        new = new.unionByName(spark.read.parquet(latest_snapshot(spark, registry)[1]["entries"]))
+    folders = spark.createDataFrame([(folder,) for folder in covered + finished], "folder string")
+    publish(spark, snapshot_path(registry, version + 1),
+            {"entries": new.coalesce(SNAPSHOT_FILES), "folders": folders.coalesce(1)})
+
+
+def list_models(spark: SparkSession, registry: str) -> DataFrame:
+    """Every registry document: name, size, modification time, metadata,
+    latest flag per series, and 'could not parse' for broken documents."""
+    newest = Window.partitionBy(F.coalesce("metadata.series", "name")).orderBy(
+        F.desc("metadata.createdAt"), F.desc("name"), F.desc("modified_at"))
+    return _entries(spark, registry)[0].select(
+        "*", ((F.col("status") == "ok") & (F.row_number().over(newest) == 1)).alias("is_latest"))
 
 
 def save_scores(scores: DataFrame, registry: str) -> None:
@@ -122,14 +163,8 @@ def _scores_path(registry: str) -> str:
 
 
 def latest_models(spark: SparkSession, registry: str) -> DataFrame:
-    """Latest readable model per series, with the columns of a trained model."""
-    try:
-        listed = list_models(spark, registry)
-    except Exception as exc:  # an empty or missing registry has no models
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return _as_models(listed.where(F.col("is_latest")))
+    """Latest readable model per series, with the columns of a trained model; no rows if there is no registry yet."""
+    return _as_models(list_models(spark, registry).where(F.col("is_latest")))
 
 
 def named_model(spark: SparkSession, registry: str, name: str) -> DataFrame:

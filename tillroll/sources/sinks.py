@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import path_kind
+from tillroll.sources.tables import path_kind, subfolders
 
 
 def next_id_base(table: DataFrame, id_col: str = "id") -> int:
@@ -74,3 +74,18 @@ def published(spark: SparkSession, out: str) -> dict[str, str] | None:
         "pathGlobFilter", "part-*").load(out).select("path").where("path like '%/published-attempt-%'")
     first = marks.agg(F.min("path")).first()[0]
     return None if first is None else {row.name: row.path for row in spark.read.parquet(os.path.dirname(first)).collect()}
+
+
+def snapshot_path(table: str, version: int) -> str:
+    """Where ``publish`` puts a snapshot of a growing table: beside the table, by version."""
+    return os.path.join(table.rstrip("/") + "-snapshots", f"{version:012}")
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, dict[str, str] | None]:
+    """Version and tables of the newest finished snapshot, or (-1, None)."""
+    folder = os.path.dirname(snapshot_path(table, 0))
+    for version in sorted(subfolders(spark, folder), reverse=True):
+        done = published(spark, os.path.join(folder, version))
+        if done is not None:
+            return int(version), done
+    return -1, None

@@ -104,6 +104,15 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if files.getFileStatus(target).isDirectory() else "file"
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``; none if it does not exist."""
+    if path_kind(spark, path) != "folder":
+        return []
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(target) if entry.isDirectory()]
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one shop table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

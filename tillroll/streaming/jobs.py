@@ -5,7 +5,9 @@ checkpoint folder.  Paid orders are appended to the sales table itself.
 The other jobs write each micro-batch into its own ``batch_id=<n>`` folder of the sink with a dynamic partition overwrite,
 so a micro-batch replayed after a failure replaces its own output
 instead of adding to it.  The current table is read from the sink by
-taking, per key, the row of the latest batch (``latest_rows``).
+taking, per key, the row of the latest batch (``latest_rows``).  Every
+SNAPSHOT_EVERY batches the current table is written beside the sink, and
+readers then open that snapshot and the batches after it only.
 """
 
 from __future__ import annotations
@@ -19,10 +21,13 @@ from tillroll.functions.domain import DAILY_SALES_STATUSES_LOWER, MONTH_CLOSE_ST
 from tillroll.operators.refs import resolve_order_refs
 from tillroll.plans.history import SALES_COLUMNS, append_new_sales
 from tillroll.session import scratch_path
-from tillroll.sources.sinks import write_new
+from tillroll.sources.sinks import latest_snapshot, publish, snapshot_path, write_new
 from tillroll.sources.tables import SCHEMAS, path_kind, read_table, table_path
 from tillroll.streaming.cart_state import CART_CHANGE_SCHEMA, CartProcessor
 
+SNAPSHOT_EVERY = 100
+REVENUE_SCHEMA = "day date, revenue decimal(28,2), order_count bigint"
+STATUS_SCHEMA = "order_id bigint, target string, status string, seq bigint"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -37,12 +42,17 @@ def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
-def _batch_writer(sink: str, transform=None):
+def _batch_writer(sink: str, schema: str, current, transform=None):
+    """Writes each batch to ``sink``; ``current`` reduces the sink's rows to those that still count."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         (out.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            spark = batch.sparkSession
+            rows = current(sink_rows(spark, sink, schema)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            publish(spark, snapshot_path(sink, batch_id), {"rows": rows})
     return write
 
 
@@ -56,17 +66,30 @@ def _run(query_builder, checkpoint: str, once: bool = True):
 
 
 def sink_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """What a sink holds; a stream without output leaves an empty table."""
+    """The last snapshot of a sink and the batches since; a stream without output leaves an empty table."""
     schema = f"{schema}, batch_id bigint"
-    written = path_kind(spark, sink) is not None
-    return spark.read.schema(schema).parquet(sink) if written else spark.createDataFrame([], schema)
+    if path_kind(spark, sink) is None:
+        return spark.createDataFrame([], schema)
+    batches = spark.read.schema(schema).parquet(sink)
+    version, snapshot = latest_snapshot(spark, sink)
+    if snapshot is None:
+        return batches
+    return spark.read.schema(schema).parquet(snapshot["rows"]).unionByName(batches.where(F.col("batch_id") > version))
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the row written by the latest micro-batch."""
-    rows = sink_rows(spark, sink, schema)
-    latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_last"))
-    return rows.join(latest, keys).where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of a sink written by the latest micro-batch."""
+    values = F.struct(*[name for name in rows.columns if name not in (*keys, "batch_id")])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_latest")).select(*keys, "_latest.*")
+
+
+def latest_revenue(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["day"])
+
+
+def latest_lines(rows: DataFrame) -> DataFrame:
+    """Cart lines as the latest batch that changed them left them."""
+    return latest_rows(rows, ["user_id", "product_id"]).where("quantity > 0")
 
 
 # ------------------------------------------------------------ paid orders
@@ -113,13 +136,14 @@ def daily_revenue(spark: SparkSession, orders: DataFrame, sink: str, checkpoint:
     per_day = (orders.where(F.col("payment_status").isin(*MONTH_CLOSE_STATUSES))
                .groupBy(F.to_date("created_at").alias("day"))
                .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("order_count")))
-    return _run(per_day.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
+    return _run(per_day.writeStream.outputMode("update").foreachBatch(_batch_writer(sink, REVENUE_SCHEMA, latest_revenue)),
+                checkpoint, once)
 
 
 def run_stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     sink, ckpt = scratch_path(spark, "daily-revenue"), scratch_path(spark, "daily-revenue-ckpt")
     daily_revenue(spark, table_stream(spark, base, "shop_orders"), sink, ckpt)
-    return latest_rows(spark, sink, ["day"], "day date, revenue decimal(28,2), order_count bigint").orderBy("day")
+    return latest_revenue(sink_rows(spark, sink, REVENUE_SCHEMA)).orderBy("day")
 
 
 # -------------------------------------------------------------- cart state
@@ -135,14 +159,15 @@ def cart_state(spark: SparkSession, events: DataFrame, sink: str, checkpoint: st
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
-        return _run(carts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint, once)
+        writer = _batch_writer(sink, CART_CHANGE_SCHEMA, latest_lines)
+        return _run(carts.writeStream.outputMode("update").foreachBatch(writer), checkpoint, once)
     finally:
         spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 def current_carts(spark: SparkSession, sink: str) -> DataFrame:
-    """Cart lines as the latest batch that changed them left them."""
-    return latest_rows(spark, sink, ["user_id", "product_id"], CART_CHANGE_SCHEMA).where("quantity > 0")
+    """Every user's cart lines now."""
+    return latest_lines(sink_rows(spark, sink, CART_CHANGE_SCHEMA))
 
 
 def run_stream_cart_state(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +187,7 @@ def order_status(spark: SparkSession, requests: DataFrame, orders: DataFrame, si
     def latest(batch: DataFrame) -> DataFrame:
         resolved = resolve_order_refs(batch, orders).where(F.col("order_id").isNotNull())
         return latest_status(resolved.withColumn("target", target))
-    return _run(valid.writeStream.foreachBatch(_batch_writer(sink, latest)), checkpoint, once)
+    return _run(valid.writeStream.foreachBatch(_batch_writer(sink, STATUS_SCHEMA, latest_status, latest)), checkpoint, once)
 
 
 def latest_status(rows: DataFrame) -> DataFrame:
@@ -173,7 +198,7 @@ def latest_status(rows: DataFrame) -> DataFrame:
 def run_stream_order_status(spark: SparkSession, base: str) -> DataFrame:
     sink, ckpt = scratch_path(spark, "order-status"), scratch_path(spark, "order-status-ckpt")
     order_status(spark, table_stream(spark, base, "order_requests"), read_table(spark, base, "shop_orders"), sink, ckpt)
-    return latest_status(sink_rows(spark, sink, "order_id bigint, target string, status string, seq bigint"))
+    return latest_status(sink_rows(spark, sink, STATUS_SCHEMA))
 
 
 STREAM_PAID_ORDERS_TO_SALES_SQL = """
