@@ -1,6 +1,7 @@
 """Round trips of conversation packs, and surrogates of personal data.  All chats and personal data here are made up."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 from tillroll.llm import chat_tree
 from tillroll.llm.surrogates import Surrogates, replace_entities, replace_personal_data
@@ -35,6 +36,35 @@ def test_packs_give_back_every_conversation(spark):
     assert chat_tree.pack_conversations(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_long_conversations_take_linear_work():
+    """100,000 made-up turns in a row, then a second branch from the first turn."""
+    pack, last = chat_tree.Pack(), None
+    for number in range(100_000):
+        last = pack.add_turn("user", str(number), last)
+    assert pack.segments[last]["attends"] == [{"start": 0, "end": pack.segments[last]["start"]}]
+    branch = pack.add_turn("assistant", "other", 0)
+    leaf = pack.segments[pack.add_turn("user", "end", branch)]
+    first, other = pack.segments[0], pack.segments[branch]
+    assert leaf["attends"] == [{"start": 0, "end": first["end"]}, {"start": other["start"], "end": other["end"]}]
+    assert leaf["position"] == first["end"] + other["end"] - other["start"]
+
+
+def test_digests_tell_what_the_rows_say(spark):
+    chats = spark.createDataFrame(made_up_chats(), TURNS)
+    got = {row.conv_id: row for row in chat_tree.conversation_digests(chat_tree.pack_conversations(chats, 600)).collect()}
+    want = defaultdict(list)
+    for conv_id, turn, role, text, _ in made_up_chats():
+        want[conv_id].append((-1 if turn is None else turn, role or "", text or ""))
+    assert set(got) == set(want)
+    for conv_id, turns in want.items():
+        turns.sort()
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        said = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        row = got[conv_id]
+        assert (row.n_turns, row.turns_sha256) == (len(turns), sha256(said.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(learned), sha256(learned.encode()).hexdigest())
+
+
 def test_escaping_can_be_undone():
     for text in TRICKS:
         assert chat_tree.unescape(chat_tree.escape(text)) == text and "<|" not in chat_tree.escape(text)

@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tests.llm.rows import documents, odd_documents
 from tillroll.llm import language, mixing, ngram_join, sharding
 from tillroll.operators.components import connected_components
@@ -129,3 +131,38 @@ def test_language_is_recognised_in_unseen_texts(spark, sf001):
     assert all(0 <= r.score <= 1 for r in odd) and {r.lang_pred for r in odd if r.doc_id in (200, 201, 202)} == {"und"}
     empty = language.train_language_model(documents(spark, []))
     assert {r.lang_pred for r in language.predict_language(documents(spark), empty).collect()} == {"und"}
+
+
+def test_language_model_equals_direct_counts_in_any_number_of_passes(spark, monkeypatch):
+    rows = [(i, text, "s", lang, None) for i, (text, lang) in enumerate(
+        [("aba", "a"), ("abb", "a"), ("bcb", "b"), ("cc", "c"), ("", "c"), ("dad", "d"), (None, "e"), (None, "e"), ("x", None)] * 2)]
+    whole = language.train_language_model(documents(spark, rows))
+    assert whole.languages == ["a", "b", "c", "d"]
+    for name, row, prior in zip(whole.languages, whole.log_likelihood, whole.log_prior):
+        texts = [text for _, text, _, lang, _ in rows if lang == name]
+        counts = np.bincount(language.trigram_buckets(texts)[1], minlength=language.BUCKETS) + 0.5
+        assert np.allclose(row, np.log(counts / counts.sum()), atol=1e-5)
+        assert np.isclose(prior, np.log(len(texts) / 12))
+    monkeypatch.setattr(language, "LANGUAGES_PER_PASS", 2)
+    passes = language.train_language_model(documents(spark, rows))
+    assert passes.languages == whole.languages and np.array_equal(passes.log_likelihood, whole.log_likelihood)
+    few = language.train_language_model(documents(spark, [row for row in rows if row[3] != "e"]), max_languages=2)
+    assert few.languages == ["a", "c"]
+
+
+def test_targets_are_shared_out_by_weight_up_to_twice_the_source(spark):
+    sizes = {"a": 3, "b": 400, "c": 90, "d": 10, "e": 60, None: 7}      # words; weights 5, 2, 1, 5, 2, 1
+    rows = [(i, "w " * size, source, None, None) for i, (source, size) in enumerate(sizes.items())]
+    weight = dict(zip(sizes, (5, 2, 1, 5, 2, 1)))
+    full, rest = {}, 1.5 * sum(sizes.values())
+    while True:
+        open_ = {s: rest * weight[s] / sum(w for t, w in weight.items() if t not in full) for s in sizes if s not in full}
+        over = [s for s, target in open_.items() if target > 2 * sizes[s]]
+        if not over:
+            break
+        for source in over:
+            full[source] = 2 * sizes[source]
+            rest -= full[source]
+    got = {r.source: r.target for r in mixing.mix_sources(documents(spark, rows)).collect()}
+    assert full and got.keys() == sizes.keys()
+    assert all(np.isclose(got[s], {**open_, **full}[s]) for s in sizes)

@@ -60,21 +60,23 @@ class Pack:
         self.segments: list[dict] = []
         self.conversations: list[dict] = []
 
-    def add_turn(self, role: str, text: str, ancestors: list[int]) -> int:
-        """Write a turn below the given segments and return its number."""
+    def add_turn(self, role: str, text: str, parent: int | None) -> int:
+        """Write a turn below the segment ``parent`` and return its number."""
         head, body = START + escape(role) + SEPARATOR, escape(text)
         start = self.length
-        attends: list[dict] = []
-        for segment in (self.segments[a] for a in ancestors):
-            if attends and attends[-1]["end"] == segment["start"]:
-                attends[-1]["end"] = segment["end"]
-            else:
-                attends.append({"start": segment["start"], "end": segment["end"]})
+        attends, position = [], 0
+        if parent is not None:
+            above = self.segments[parent]
+            attends, joined = list(above["attends"]), {"start": above["start"], "end": above["end"]}
+            if attends and attends[-1]["end"] == above["start"]:
+                joined["start"] = attends.pop()["start"]
+            attends.append(joined)
+            position = above["position"] + above["end"] - above["start"]
         self.parts.append(head + body + END)
         self.length += len(self.parts[-1])
         learned = start + len(head)
         self.segments.append({
-            "start": start, "end": self.length, "position": sum(i["end"] - i["start"] for i in attends), "attends": attends,
+            "start": start, "end": self.length, "position": position, "attends": attends,
             "loss_start": learned, "loss_end": learned + len(body) if role == LEARNED_ROLE else learned})
         return len(self.segments) - 1
 
@@ -96,9 +98,7 @@ def pack_conversations(turns: DataFrame, pack_chars: int = PACK_CHARS) -> DataFr
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     gathered = turns.select("conv_id", "turn", role, text).groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    # A path names each turn by the hash of everything up to and including it.
-    path = F.aggregate("turns", F.array().cast("array<bigint>"), lambda done, turn: F.concat(
-        done, F.array(F.xxhash64(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), turn["role"], turn["text"]))))
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
     ordered = (gathered.select("conv_id", "turns", path.alias("path"))
                .repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id"))
 
@@ -115,7 +115,7 @@ def pack_conversations(turns: DataFrame, pack_chars: int = PACK_CHARS) -> DataFr
                     shared += 1
                 open_path, open_segments = list(hashes), open_segments[:shared]
                 for turn in turns_[shared:]:
-                    open_segments = [*open_segments, current.add_turn(turn["role"], turn["text"], open_segments)]
+                    open_segments.append(current.add_turn(turn["role"], turn["text"], open_segments[-1] if open_segments else None))
                 current.conversations.append({"conv_id": None if pd.isna(conv_id) else conv_id, "segments": open_segments})
             if full:
                 yield pd.DataFrame(full)

@@ -1,9 +1,9 @@
 """Language identification: multinomial naive Bayes over hashed character trigrams.
 
-Training counts trigrams per language over all labelled texts in one
-distributed pass.  The model is a matrix of log-probabilities, one row
-per language and one column per hash bucket, so its size is bounded by
-the number of languages; it is broadcast.  Scoring is a gather from that
+Training counts trigrams per language over all labelled texts, in one
+distributed pass for every 64 languages.  The model is a matrix of log-probabilities, one row
+per language and one column per hash bucket.  It is broadcast, so the
+number of languages that are learned is bounded.  Scoring is a gather from that
 matrix and a sum per document, over a batch of texts at a time.
 """
 
@@ -23,6 +23,7 @@ from tillroll.sources.tables import table_path
 
 BUCKETS = 1 << 15
 MAX_LANGUAGES = 512
+LANGUAGES_PER_PASS = 64
 BATCH_CHARS = 1 << 19
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -61,11 +62,14 @@ def text_groups(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield start, [t or "" for t in texts[start:]]
 
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Fit the model to all rows of ``labelled`` (text, lang); rows with a null are ignored.
 
-    Every task adds up its own counts, so at most languages x buckets
-    rows per task are shuffled, and as many reach the driver in all.
+    Of a column with more than ``max_languages`` labels, the most frequent
+    ones are learned (ties by name); the others are mostly typing errors.
+    Every task adds up its own counts, so in each pass at most
+    LANGUAGES_PER_PASS x buckets rows per task are shuffled, and as many
+    reach the driver in all.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -84,13 +88,18 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
                                               pa.array(counts[used])], ["lang", "bucket", "n"])
 
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    table = counts.toPandas()
-    languages = sorted(table["lang"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} language labels; the model is made for at most {MAX_LANGUAGES}")
+    frequent = (labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"))
+                .orderBy(F.desc("n"), "lang").limit(max_languages))
+    languages = sorted(row.lang for row in frequent.collect())
     totals = np.zeros((len(languages), BUCKETS + 1))
-    totals[np.searchsorted(languages, table["lang"]), table["bucket"]] = table["n"]
+    for first in range(0, len(languages), LANGUAGES_PER_PASS):
+        chosen = languages[first:first + LANGUAGES_PER_PASS]
+        counts = rows.where(F.col("lang").isin(chosen)).mapInArrow(count, "lang string, bucket int, n long")
+        table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+        row_of = {lang: first + i for i, lang in enumerate(chosen)}
+        totals[table["lang"].map(row_of).astype(int), table["bucket"]] = table["n"]
+    seen = totals[:, -1] > 0                                # labels whose texts are all null teach nothing
+    languages, totals = [lang for lang, any_text in zip(languages, seen) if any_text], totals[seen]
     smooth = totals[:, :-1] + 0.5
     return LanguageModel(languages, np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32),
                          np.log(totals[:, -1] / max(totals[:, -1].sum(), 1)))
