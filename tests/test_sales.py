@@ -79,3 +79,10 @@ def test_last_closing_stock_is_the_stock_after_all_jobs(spark, sf0001):
         last[row.variant_id] = row.closing_stock
     assert last and all(after[variant] == closing for variant, closing in last.items())
     assert all(after[v] == before[v] for v in before if v not in last)
+
+
+def test_large_orders_are_paired_block_by_block(spark):
+    orders = {1: range(40), 2: range(30, 33), 3: [7], 4: range(0, 90, 9)}
+    baskets = spark.createDataFrame([(o, p) for o, products in orders.items() for p in products], "order_id long, product long")
+    got = sorted(tuple(r) for r in recommendations.product_pairs(baskets, block_products=4).collect())
+    assert got == sorted((a, b) for products in orders.values() for a in products for b in products if a < b)

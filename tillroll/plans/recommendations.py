@@ -9,6 +9,28 @@ from tillroll.functions.domain import BEST_SELLER_STATUSES
 from tillroll.sources.tables import read_tables
 
 
+# Orders with more products than this are paired block by block.
+BLOCK_PRODUCTS = 500
+
+
+def product_pairs(baskets: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
+    """Pairs a < b of products (columns order_id, product) that share an order, one row per order.
+
+    The products of a large order are dealt to blocks, and every two blocks
+    meet under a key of their own, so such an order spreads over many tasks.
+    """
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / block_products).cast("int")
+    sized = baskets.withColumn("blocks", blocks)
+    small, large = sized.where("blocks = 1"), sized.where("blocks > 1")
+    within = (small.select("order_id", F.col("product").alias("a"))
+              .join(small.select("order_id", F.col("product").alias("b")), "order_id"))
+    own, every = F.pmod(F.hash("product"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    across = (large.select("order_id", F.col("product").alias("a"), own.alias("block_a"), every.alias("block_b"))
+              .join(large.select("order_id", F.col("product").alias("b"), every.alias("block_a"), own.alias("block_b")),
+                    ["order_id", "block_a", "block_b"]))
+    return within.select("a", "b").unionByName(across.select("a", "b")).where("a < b")
+
+
 def also_bought(items: DataFrame, orders: DataFrame, variants: DataFrame, k: int = 5) -> DataFrame:
     """For every product the ``k`` others that share the most completed orders with it.
 
@@ -19,8 +41,7 @@ def also_bought(items: DataFrame, orders: DataFrame, variants: DataFrame, k: int
     product_of = variants.select(F.col("id").alias("product_id"), "product_ref")
     baskets = (items.join(done, "order_id", "left_semi").join(product_of, "product_id")
                .select("order_id", F.col("product_ref").alias("product")).distinct())
-    a, b = baskets.withColumnRenamed("product", "a"), baskets.withColumnRenamed("product", "b")
-    pairs = a.join(b, "order_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_orders"))
+    pairs = product_pairs(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_orders"))
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
                                           F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"))))
                         .alias("pair"), "shared_orders").select("pair.*", "shared_orders")
