@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,12 +36,14 @@ def _row_key(df: DataFrame) -> list[Column]:
 
 def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Per document that loses lines: _doc, _text_hash and ``dropped``, a map from word number to 64 line bits."""
+    checkpoint_dir(docs.sparkSession)
     folded = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
     lines = (docs.select(*_row_key(docs), F.posexplode(F.split(folded, "\n", -1)).alias("_line", "_key"))
              .withColumn("_key", F.btrim("_key", F.lit(BLANKS)))
              .where(F.length("_key") >= min_chars)
              .select(F.xxhash64("_key").alias("_h"), F.hash("_key").alias("_g"),
-                     F.coalesce("_doc", F.lit(-2**63)).alias("_holder"), "_doc", "_text_hash", "_line"))
+                     F.coalesce("_doc", F.lit(-2**63)).alias("_holder"), "_doc", "_text_hash", "_line")
+             .checkpoint())      # texts are split once; drawing the ranges and both sums read these numbers
     ranged = lines.repartitionByRange("_h", "_g", "_holder").sortWithinPartitions("_h", "_g", "_holder", "_line")
     # All lines of one key in one document share a range: no shuffle here.
     held = ranged.groupBy("_h", "_g", "_holder").agg(
