@@ -107,14 +107,12 @@ def _read_documents(spark: SparkSession, folders: list[str]) -> DataFrame:
         F.when(ok, F.col("doc.model")).alias("model"))
 
 
-def _entries(spark: SparkSession, registry: str) -> tuple[DataFrame, list[str], list[str], int]:
-    """All entries, the folders that the last snapshot covers, those it does not, and its version."""
+def _snapshot_entries(spark: SparkSession, registry: str) -> tuple[DataFrame, list[str], list[str], int]:
+    """Entries of the last snapshot, the folders that it covers, those it does not, and its version."""
     version, snapshot = latest_snapshot(spark, registry)
     covered = [row.folder for row in spark.read.parquet(snapshot["folders"]).collect()] if snapshot else []
     since = sorted(set(subfolders(spark, registry)) - set(covered))
     entries = spark.read.parquet(snapshot["entries"]) if snapshot else spark.createDataFrame([], ENTRY_SCHEMA)
-    if since:
-        entries = entries.unionByName(_read_documents(spark, [os.path.join(registry, folder) for folder in since]))
     return entries, covered, since, version
 
 
@@ -124,26 +122,27 @@ def compact_models(spark: SparkSession, registry: str, min_documents: int = 100)
     Only folders of finished runs are covered; a run under way, or a
     document that was put there by hand, is still read from its own file.
     """
-    entries, covered, since, version = _entries(spark, registry)
+    entries, covered, since, version = _snapshot_entries(spark, registry)
     finished = [folder for folder in since if path_kind(spark, os.path.join(registry, folder, "_SUCCESS"))]
     if not finished:
         return
     new = _read_documents(spark, [os.path.join(registry, folder) for folder in finished])
     if len(new.inputFiles()) < min_documents:
         return
-    if covered:
-        new = new.unionByName(spark.read.parquet(latest_snapshot(spark, registry)[1]["entries"]))
     folders = spark.createDataFrame([(folder,) for folder in covered + finished], "folder string")
     publish(spark, snapshot_path(registry, version + 1),
-            {"entries": new.coalesce(SNAPSHOT_FILES), "folders": folders.coalesce(1)})
+            {"entries": entries.unionByName(new).coalesce(SNAPSHOT_FILES), "folders": folders.coalesce(1)})
 
 
 def list_models(spark: SparkSession, registry: str) -> DataFrame:
     """Every registry document: name, size, modification time, metadata,
     latest flag per series, and 'could not parse' for broken documents."""
+    entries, _, since, _ = _snapshot_entries(spark, registry)
+    if since:
+        entries = entries.unionByName(_read_documents(spark, [os.path.join(registry, folder) for folder in since]))
     newest = Window.partitionBy(F.coalesce("metadata.series", "name")).orderBy(
         F.desc("metadata.createdAt"), F.desc("name"), F.desc("modified_at"))
-    return _entries(spark, registry)[0].select(
+    return entries.select(
         "*", ((F.col("status") == "ok") & (F.row_number().over(newest) == 1)).alias("is_latest"))
 
 
