@@ -95,3 +95,26 @@ def test_random_batches_with_negative_repeated_and_missing_quantities(spark, see
                                   [v.asDict() for v in variants.collect()])
     got = checkout.checkout_orders(spark, requests, variants).result.collect()
     assert {r.request_id: (r.accepted, r.reason) for r in got} == {k: v[:2] for k, v in want.items()}
+
+
+@pytest.mark.parametrize("block_lines", [100_000, 40])
+def test_units_given_back_to_a_sold_out_variant_take_few_rounds(spark, monkeypatch, caplog, block_lines):
+    # made-up requests for the test: one best-seller with many buyers, some of whom give a unit back
+    monkeypatch.setattr(checkout, "BLOCK_LINES", block_lines)
+    rng = random.Random(3)
+    variants = spark.createDataFrame([(i, 1, f"S{i}", 2.0, 30 if i == 0 else 1) for i in range(60)],
+                                     "id long, product_ref long, sku string, store_price double, quantity int"
+                                     ).withColumn("store_price", F.col("store_price").cast("decimal(18,2)"))
+    rows = [(i, i, 7, [(1, "S0", -1 if i % 8 == 7 else rng.choice([1, 1, 1, 2]))]
+             + [(1, f"S{rng.randrange(60)}", 1) for _ in range(rng.choice([0, 0, 1]))]) for i in range(400)]
+    requests = spark.createDataFrame(
+        rows, "request_id long, seq long, user_id long, items array<struct<product_id:long,sku:string,quantity:int>>"
+    ).selectExpr("*", "timestamp_ntz'2025-12-01 10:00:00' AS received_at", "'cash' AS payment_method",
+                 "'pickup' AS pickup_method", "CAST(NULL AS string) AS purpose",
+                 "CAST(NULL AS string) AS customer_info", "CAST(NULL AS string) AS company_name")
+    want, _ = sequential_checkout([r.asDict(recursive=True) for r in requests.collect()],
+                                  [v.asDict() for v in variants.collect()])
+    with caplog.at_level("INFO", "tillroll.plans.checkout"):
+        got = checkout.checkout_orders(spark, requests, variants).result.collect()
+    assert {r.request_id: (r.accepted, r.reason) for r in got} == {k: v[:2] for k, v in want.items()}
+    assert sum("stock round" in message for message in caplog.messages) <= 25
