@@ -10,6 +10,7 @@ from tillroll.operators.cart import fold_cart_events
 from tillroll.plans import history
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs as sj
+from tillroll.streaming.cart_state import CART_LINE_SCHEMA, changed_lines
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
@@ -48,6 +49,19 @@ def test_cart_stream_survives_restart_and_matches_fold(spark, odd, workdir):
     assert got == want
 
 
+def test_cart_lines_are_folded_per_line_and_a_repeated_batch_changes_nothing(spark, odd):
+    """No user's events are gathered in one group, and none pass through Python."""
+    events = read_table(spark, odd, "cart_events")
+    lines = changed_lines(events.where("event_id % 3 > 0"), spark.createDataFrame([], CART_LINE_SCHEMA)).localCheckpoint()
+    late = changed_lines(events.where("event_id % 3 = 0"), lines).localCheckpoint()
+    plan = changed_lines(events, lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Pandas" not in plan and "Aggregate [user_id" in plan and "product_id" in plan
+    now = late.unionByName(lines.join(late, [lines.user_id == late.user_id, lines.product_id.eqNullSafe(late.product_id)], "left_anti"))
+    assert changed_lines(events, now).isEmpty()
+    want = fold_cart_events(events).select("user_id", "product_id", "quantity")
+    assert_same_rows(rows_of_spark(now.where("quantity > 0").drop("events")), rows_of_spark(want))
+
+
 class Stopped(Exception):
     pass
 

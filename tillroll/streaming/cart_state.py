@@ -1,70 +1,49 @@
-"""Per-user cart state for the cart event stream.
+"""Cart lines kept up to date with every batch of the cart event stream.
 
-The state of a user is the position (ts, event_id) of the latest ``clear``
-and one map entry per cart line, so an event reads and writes its own line
-only.  A line keeps what later events can still need: its latest
+A line keeps the events that later ones can still need: its latest
 ``remove`` and the adds and sets after its last reset.  An event older than
-a reset can never matter again, whenever it arrives, and a ``remove`` older
-than the latest ``clear`` is dropped with its line.
+a reset can never matter again, whenever it arrives.  The latest ``clear`` of
+a user is kept as a line without product.  Lines are folded with array
+functions, each by itself, so a busy user's cart is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from tillroll.operators.cart import replay_in_order
-
-CART_CHANGE_SCHEMA = "user_id bigint, product_id bigint, quantity bigint"
-POSITION_SCHEMA = "ts bigint, event_id bigint"
-LINE_SCHEMA = ("removed_ts bigint, removed_id bigint, quantity bigint,"
-               " events array<struct<ts: bigint, event_id: bigint, op: string, quantity: bigint>>")
-BEFORE_ALL = (-1 << 63, 0)
-
-
-class CartProcessor(StatefulProcessor):
-    """Returns the lines that a batch changed, with quantity 0 for those that are gone."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.cleared = handle.getValueState("cleared", POSITION_SCHEMA)
-        self.lines = handle.getMapState("lines", "product_id bigint", LINE_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        cleared = latest = tuple(self.cleared.get() or BEFORE_ALL)
-        arrived = defaultdict(list)
-        for batch in rows:
-            for event in batch.itertuples(index=False):
-                position = (event.ts.value // 1000, int(event.event_id))
-                if event.op == "clear":
-                    latest = max(latest, position)
-                elif event.op in ("add", "set", "remove"):
-                    arrived[int(event.product_id)].append((*position, event.op, None if pd.isna(event.quantity) else int(event.quantity)))
-        touched = set(arrived)
-        if latest > cleared:
-            self.cleared.update(latest)
-            touched.update(int(product) for (product,) in list(self.lines.keys()))
-        changes = [change for product in sorted(touched) if (change := self.update_line(product, arrived[product], latest))]
-        if changes:
-            yield pd.DataFrame([(key[0], *change) for change in changes], columns=["user_id", "product_id", "quantity"])
-
-    def update_line(self, product: int, arrived: list[tuple], cleared: tuple) -> tuple[int, int] | None:
-        """Fold events into a line; return the product and its quantity if that has changed."""
-        line = self.lines.getValue((product,))
-        *removed, before, events = line or (*BEFORE_ALL, 0, [])
-        removed = tuple(removed)
-        removed = max([removed, *(event[:2] for event in arrived if event[2] == "remove")])
-        live = {event[1]: event for event in [*map(tuple, events), *arrived]
-                if event[2] != "remove" and event[:2] > max(removed, cleared)}
-        cart = replay_in_order([(event_id, ts, 0, product, op, quantity) for ts, event_id, op, quantity in live.values()])
-        quantity = cart.get((0, product), 0)
-        if live or removed > cleared:
-            self.lines.updateValue((product,), (*removed, quantity, list(live.values())))
-        elif line:
-            self.lines.removeKey((product,))
-        return (product, quantity) if quantity != before else None
-
-    def close(self) -> None:
-        pass
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Events compare by their place in the sequence, (ts, event_id).
+EVENTS = "array<struct<ts: timestamp_ntz, event_id: bigint, op: string, quantity: int>>"
+CART_LINE_SCHEMA = f"user_id bigint, product_id bigint, quantity bigint, events {EVENTS}"
+
+
+def _quantity(events):
+    """Units of a line after ``events``, none of which is older than its last reset."""
+    units = lambda event: F.coalesce(event["quantity"], F.lit(1))
+    adds = F.filter(events, lambda event: (event["op"] == "add") & (units(event) >= 1))
+    first = F.array_min(adds)
+    last_set = F.array_max(F.filter(events, lambda event: (event["op"] == "set") & (event["quantity"] >= 1) & (event > first)))
+    counted = F.filter(adds, lambda event: last_set.isNull() | (event > last_set))
+    return F.aggregate(counted, F.coalesce(last_set["quantity"], F.lit(0)).cast("bigint"), lambda total, event: total + units(event))
+
+
+def changed_lines(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines that new ``events`` change, given the current ``lines``; those that are gone have quantity 0.
+
+    Repeated events, and whole batches that come again, change nothing.
+    """
+    keys = ["user_id", "product_id"]
+    known = lines.join(events.select("user_id").distinct(), "user_id", "left_semi")
+    arrived = events.where(F.col("op").isin("add", "set", "remove", "clear")).select(
+        "user_id", F.when(F.col("op") != "clear", F.col("product_id")).alias("product_id"),
+        F.array(F.struct("ts", "event_id", "op", "quantity")).cast(EVENTS).alias("events"))
+    both = (known.select(*keys, "events", F.col("events").alias("before"))
+            .unionByName(arrived.withColumn("before", F.lit(None).cast(EVENTS)))
+            .groupBy(*keys).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("events")))).alias("events"),
+                                F.first("before", ignorenulls=True).alias("before")))
+    clears = both.where(F.col("product_id").isNull()).select("user_id", F.array_max("events").alias("cleared"))
+    reset = F.greatest("cleared", F.array_max(F.filter("events", lambda event: event["op"] == "remove")))
+    kept = (both.join(clears, "user_id", "left").withColumn("reset", reset)
+            .withColumn("events", F.filter("events", lambda event: F.col("reset").isNull() | (event >= F.col("reset")))))
+    return (kept.where(~F.col("events").eqNullSafe(F.col("before")))
+            .select(*keys, _quantity(F.col("events")).alias("quantity"), "events"))

@@ -23,12 +23,11 @@ from tillroll.plans.history import SALES_COLUMNS, append_new_sales
 from tillroll.session import scratch_path
 from tillroll.sources.sinks import latest_snapshot, publish, snapshot_path, write_new
 from tillroll.sources.tables import SCHEMAS, path_kind, read_table, table_path
-from tillroll.streaming.cart_state import CART_CHANGE_SCHEMA, CartProcessor
+from tillroll.streaming.cart_state import CART_LINE_SCHEMA, changed_lines
 
 SNAPSHOT_EVERY = 100
 REVENUE_SCHEMA = "day date, revenue decimal(28,2), order_count bigint"
 STATUS_SCHEMA = "order_id bigint, target string, status string, seq bigint"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -88,8 +87,8 @@ def latest_revenue(rows: DataFrame) -> DataFrame:
 
 
 def latest_lines(rows: DataFrame) -> DataFrame:
-    """Cart lines as the latest batch that changed them left them."""
-    return latest_rows(rows, ["user_id", "product_id"]).where("quantity > 0")
+    """Cart lines, and what later events can need of them, as the latest batch that changed them left them."""
+    return latest_rows(rows, ["user_id", "product_id"]).where("size(events) > 0")
 
 
 # ------------------------------------------------------------ paid orders
@@ -150,24 +149,16 @@ def run_stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def cart_state(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str, once: bool = True):
     """Keep every user's cart current; late and repeated events take their
-    place by (ts, event_id).  State is one map entry per cart line
-    (``cart_state``), and each batch writes the lines that it changed."""
-    ev = events.select("event_id", F.col("ts").cast("timestamp").alias("ts"), "user_id", "product_id", "op",
-                       "quantity")
-    carts = ev.groupBy("user_id").transformWithStateInPandas(CartProcessor(), CART_CHANGE_SCHEMA, "Update", "None")
-    # Map state needs this state store; a query keeps the setting that it was started with.
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        writer = _batch_writer(sink, CART_CHANGE_SCHEMA, latest_lines)
-        return _run(carts.writeStream.outputMode("update").foreachBatch(writer), checkpoint, once)
-    finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+    place by (ts, event_id).  The sink holds the state (``cart_state``): a
+    batch reads the lines of its users there and writes those that it changed."""
+    def changed(batch: DataFrame) -> DataFrame:
+        return changed_lines(batch, latest_lines(sink_rows(batch.sparkSession, sink, CART_LINE_SCHEMA)))
+    return _run(events.writeStream.foreachBatch(_batch_writer(sink, CART_LINE_SCHEMA, latest_lines, changed)), checkpoint, once)
 
 
 def current_carts(spark: SparkSession, sink: str) -> DataFrame:
     """Every user's cart lines now."""
-    return latest_lines(sink_rows(spark, sink, CART_CHANGE_SCHEMA))
+    return latest_lines(sink_rows(spark, sink, CART_LINE_SCHEMA)).where("quantity > 0").drop("events")
 
 
 def run_stream_cart_state(spark: SparkSession, base: str) -> DataFrame:
