@@ -169,7 +169,7 @@ def checkout_orders(spark: SparkSession, requests: DataFrame, variants: DataFram
     judged = (static.join(settled, "request_id", "left").join(totals, "request_id", "left")
               .withColumn("reason", F.coalesce(F.col("problem"),
                                                F.when(~F.col("accepted"), F.lit(NO_STOCK))))
-              .withColumn("accepted", F.col("reason").isNull()))
+              .withColumn("accepted", F.col("reason").isNull())).checkpoint()
     result = judged.select("request_id", "accepted", "reason",
                            F.when(F.col("accepted"), F.col("total_amount")).alias("total_amount"),
                            F.when(F.col("accepted"), F.col("line_count")).alias("line_count"))
@@ -185,7 +185,7 @@ def checkout_orders(spark: SparkSession, requests: DataFrame, variants: DataFram
         F.when(F.col("user_id").isNull(), F.col("company_name")).alias("company_name"),
         F.lit(None).cast("decimal(10,2)").alias("discount_amount"), F.lit(None).cast("string").alias("discount_reason"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    new_lines = (el_lines.join(ok.select("request_id"), "request_id", "left_semi")
+    new_lines = (lines.join(ok.select("request_id"), "request_id", "left_semi")
                  .select("request_id", "pos", F.col("variant_id").alias("product_id"),
                          F.col("q").alias("quantity"), F.col("store_price").alias("price_at_time")))
     taken = new_lines.groupBy(F.col("product_id").alias("id")).agg((-F.sum("quantity")).alias("delta"))
