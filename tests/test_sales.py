@@ -86,3 +86,15 @@ def test_large_orders_are_paired_block_by_block(spark):
     baskets = spark.createDataFrame([(o, p) for o, products in orders.items() for p in products], "order_id long, product long")
     got = sorted(tuple(r) for r in recommendations.product_pairs(baskets, block_products=4).collect())
     assert got == sorted((a, b) for products in orders.values() for a in products for b in products if a < b)
+
+
+def test_pairs_of_products_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 10)
+    variants = spark.range(1, 5).selectExpr("id", "id AS product_ref")
+    orders = spark.range(60).selectExpr("id", "'Paid' AS payment_status")
+    items = orders.select(F.col("id").alias("order_id")).crossJoin(variants.select(F.col("id").alias("product_id")))
+    got = recommendations.also_bought(items, orders, variants)
+    assert "RepartitionByExpression [a" in (plan := got._jdf.queryExecution().optimizedPlan().toString())
+    assert any(line.endswith(", 37") for line in plan.splitlines() if "RepartitionByExpression [a" in line)
+    assert sorted((r.product_id, r.other_product_id, r.shared_orders) for r in got.collect()) == [
+        (a, b, 60) for a in range(1, 5) for b in range(1, 5) if a != b]

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.domain import BEST_SELLER_STATUSES
+from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_tables
 
 
 # Orders with more products than this are paired block by block.
 BLOCK_PRODUCTS = 500
+# Baskets and pairs are dealt to so many tasks that each holds about this number of them.
+TASK_ROWS = 250_000
 
 
 def product_pairs(baskets: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
@@ -35,13 +38,18 @@ def also_bought(items: DataFrame, orders: DataFrame, variants: DataFrame, k: int
     """For every product the ``k`` others that share the most completed orders with it.
 
     Each pair is counted once, smaller id first, and turned round only after
-    the count, so the join and its shuffle carry half of the pairs.
+    the count, so the join and its shuffle carry half of the pairs.  The
+    number of tasks grows with the pairs, so the memory of one does not.
     """
+    checkpoint_dir(items.sparkSession)
     done = orders.where(F.col("payment_status").isin(*BEST_SELLER_STATUSES)).select(F.col("id").alias("order_id"))
     product_of = variants.select(F.col("id").alias("product_id"), "product_ref")
     baskets = (items.join(done, "order_id", "left_semi").join(product_of, "product_id")
-               .select("order_id", F.col("product_ref").alias("product")).distinct())
-    pairs = product_pairs(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_orders"))
+               .select("order_id", F.col("product_ref").alias("product")).distinct().checkpoint())
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    rows, pair_rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0))).first()
+    by_order = baskets.repartition(1 + rows // TASK_ROWS, "order_id")
+    pairs = product_pairs(by_order).repartition(1 + pair_rows // TASK_ROWS, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_orders"))
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
                                           F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"))))
                         .alias("pair"), "shared_orders").select("pair.*", "shared_orders")
