@@ -1,9 +1,10 @@
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
 from tillroll.plans.order_replay import replay_order_requests, run_replay_order_requests
-from tillroll.sources.tables import read_tables
+from tillroll.sources.tables import SCHEMAS, read_tables
 from tests.oracle import normalise
 
 STATUSES = {"Paid", "Processing", "Cancelled", "Preparing", "On Delivery", "Claimed", "Refunded", "Paid (Discounted)", "Discounted"}
@@ -82,3 +83,32 @@ def test_tables_are_as_the_last_request_left_them(spark, sf0001):
     assert {x.id for x in tables["order_items"].collect()} == {x.id for x in t.order_items.collect() if x.order_id not in deleted}
     before = {v.id: v.quantity for v in t.product_variants.collect()}
     assert {v.id: v.quantity - before[v.id] for v in tables["product_variants"].collect()} == {v: returned[v] for v in before}
+
+
+def test_few_requests_leave_orders_and_lines_in_place(spark, capsys):
+    """Each order is cancelled by its id, then its pickup is set by its number; large tables are not shuffled for that."""
+    def table(name, rows):
+        return spark.createDataFrame([tuple(row.get(field) for field in SCHEMAS[name].names) for row in rows], SCHEMAS[name])
+    at, ids = datetime(2025, 12, 1), range(1, 41)
+    orders = table("shop_orders", [{"id": i, "order_number": f"n{i}", "payment_status": "Paid", "created_at": at, "updated_at": at} for i in ids])
+    items = table("order_items", [{"id": i, "order_id": i, "product_id": 1, "quantity": 2} for i in ids])
+    asked = {"requested_at": at, "actor_user_id": 1, "actor_role": "admin"}
+    requests = table("order_requests", [
+        *[asked | {"request_id": i, "seq": i, "kind": "cancel", "order_ref": str(i)} for i in ids],
+        *[asked | {"request_id": 100 + i, "seq": 100 + i, "kind": "status", "field": "pickupStatus", "status": "Paid", "order_ref": f"n{i}"} for i in ids]])
+    size = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    before = {key: spark.conf.get(key, None) for key in size}
+    try:
+        for key, value in size.items():     # as with tables too large to broadcast
+            spark.conf.set(key, value)
+        done = replay_order_requests(orders, items, table("product_variants", [{"id": 1, "quantity": 0}]), requests)
+        assert {(o.payment_status, o.pickup_status) for o in done.tables["shop_orders"].collect()} == {("Cancelled", "Paid")}
+        assert [v.quantity for v in done.tables["product_variants"].collect()] == [80]
+        capsys.readouterr()
+        for name in ("shop_orders", "order_items"):
+            done.tables[name].explain()
+        plans = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plans and "hashpartitioning" not in plans
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

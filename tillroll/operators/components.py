@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_dir
 
 
+def shared_links(links: DataFrame) -> DataFrame:
+    """The links (columns node, root) to roots that more than one node is linked to; the others connect nothing."""
+    shared = links.groupBy("root").agg(F.min("node").alias("_first"), F.max("node").alias("_last")).where("_first != _last")
+    return links.join(shared, "root", "left_semi").select("node", "root")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (columns node, root) with the smallest node of its component as ``root``.
 

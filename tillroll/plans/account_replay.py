@@ -12,17 +12,20 @@ touches or collides with are never read into a group.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.functions.domain import ACTIVE_ROLES, DEFAULT_ROLE
 from tillroll.operators.changes import ChangeResult
-from tillroll.operators.components import connected_components
+from tillroll.operators.components import connected_components, shared_links
 from tillroll.operators.dedupe import once_per
+from tillroll.operators.joins import measured
 from tillroll.plans.changes_users import PROFILE_FIELDS
 from tillroll.session import checkpoint_dir
 from tillroll.sources.sinks import next_id_base, with_fresh_ids
@@ -31,8 +34,9 @@ from tillroll.sources.tables import SCHEMAS, read_tables
 APPLIED = "applied"
 KINDS = ("register", "update", "role", "delete", "login")
 STATE = (*PROFILE_FIELDS, "role", "created_at", "updated_at", "last_login")
-LOG_SCHEMA = ("change_id bigint, seq bigint, kind string, outcome string, user_id bigint, "
-              + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["shop_users"] if f.name in STATE))
+LOG = T.StructType([
+    *(SCHEMAS["user_changes"][name] for name in ("change_id", "seq", "kind")), T.StructField("outcome", T.StringType()),
+    T.StructField("user_id", T.LongType()), *(SCHEMAS["shop_users"][name] for name in STATE)])
 
 
 class Accounts:
@@ -91,11 +95,12 @@ class Accounts:
         return account
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    group, accounts = None, Accounts()
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    group, accounts, schema = None, Accounts(), to_arrow_schema(LOG)
     for batch in batches:
-        rows = []
-        for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
+        rows, as_row = [], namedtuple("Row", batch.schema.names)._make
+        columns = [column.to_pandas(integer_object_nulls=True, timestamp_as_object=True).tolist() for column in batch.columns]
+        for row in map(as_row, zip(*columns)):
             if row.group != group:
                 group, accounts = row.group, Accounts()
             if row.change_id is None:
@@ -106,7 +111,8 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             problem = accounts.judge(row, account)
             after = dict.fromkeys(STATE) if problem else accounts.apply(row, account)
             rows.append((row.change_id, row.seq, row.kind, problem or APPLIED, row.user_id if row.kind != "register" else None, *after.values()))
-        yield pd.DataFrame(rows, columns=["change_id", "seq", "kind", "outcome", "user_id", *STATE], dtype=object)
+        columns = zip(*rows) if rows else [()] * len(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
 
 
 def _node(field: str, value: Column) -> Column:
@@ -115,28 +121,26 @@ def _node(field: str, value: Column) -> Column:
 
 def replay_log(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Every distinct change with its outcome and the account's fields after it (null if rejected or deleted)."""
+    checkpoint_dir(users.sparkSession)
     asked = once_per(changes, "change_id").withColumn("user_id", F.when(F.col("kind") != "register", F.col("user_id")))
     naming = F.col("kind").isin("register", "update")
-    named = asked.where(naming)
-    wanted = (asked.select(_node("id", F.col("user_id")).alias("wanted"))
-              .union(named.select(_node("username", F.col("username")))).union(named.select(_node("email", F.col("email"))))
-              .where("wanted is not null").distinct())
-    nodes = F.array(_node("id", F.col("id")), _node("username", F.col("username")), _node("email", F.col("email")))
-    involved = (users.select("id", F.explode(nodes).alias("wanted")).join(wanted, "wanted", "left_semi").select("id").distinct())
+    names = [_node("username", F.col("username")), _node("email", F.col("email"))]
+    wanted = measured(
+        asked.select(F.explode(F.array(_node("id", F.col("user_id")), *[F.when(naming, name) for name in names])).alias("wanted"))
+        .where("wanted is not null").distinct())
+    involved = measured(users.select("id", F.explode(F.array(_node("id", F.col("id")), *names)).alias("wanted"))
+                        .join(wanted, "wanted", "left_semi").select("id").distinct())
     accounts = users.join(involved, "id", "left_semi").withColumnRenamed("id", "user_id")
 
-    own = [_node("id", F.col("user_id")), _node("username", F.col("username")), _node("email", F.col("email"))]
-    links = named.select(*own).union(accounts.select(*own)).toDF("a", "b", "c")
-    first = F.coalesce("a", "b", "c")
-    edges = links.select(first.alias("node"), F.explode(F.array("b", "c")).alias("root")).where("node is not null and root is not null")
-    groups = connected_components(edges).toDF("node", "group")
-
-    # A change without any of the three concerns nobody else.
-    place = F.coalesce(own[0], F.when(naming, F.coalesce(own[1], own[2])), F.xxhash64("change_id"))
-    rows = asked.withColumn("node", place).unionByName(accounts.withColumn("node", own[0]), allowMissingColumns=True)
+    # A change belongs to its account; one without an account stands for itself.
+    rows = (asked.unionByName(accounts, allowMissingColumns=True)
+            .withColumn("node", F.coalesce(_node("id", F.col("user_id")), F.xxhash64("change_id"))).checkpoint())
+    links = (rows.where(naming | F.col("change_id").isNull()).select("node", F.explode(F.array(*names)).alias("root"))
+             .where("root is not null"))
+    groups = connected_components(shared_links(links)).toDF("node", "group")
     placed = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).drop("node")
     return (placed.repartition("group").sortWithinPartitions("group", F.col("change_id").isNotNull(), "seq", "change_id")
-            .mapInPandas(_walk, LOG_SCHEMA))
+            .mapInArrow(_walk, LOG))
 
 
 def report(log: DataFrame) -> DataFrame:
@@ -152,7 +156,8 @@ def replay_account_changes(users: DataFrame, changes: DataFrame) -> ChangeResult
             .agg(F.max_by(F.struct("kind", *STATE), F.struct("seq", "change_id")).alias("after")))
     changed = last.where("after.kind != 'delete'").select(F.col("user_id").alias("id"), *[f"after.{name}" for name in STATE])
     created = with_fresh_ids(applied.where("kind = 'register'").select("change_id", *STATE), next_id_base(users), "change_id")
-    accounts = (users.join(last, users["id"] == last["user_id"], "left_anti")
+    touched = measured(last.select("user_id"))
+    accounts = (users.join(touched, users["id"] == touched["user_id"], "left_anti")
                 .unionByName(changed.select(users.columns)).unionByName(created.select(users.columns)))
     rejected = log.where(F.col("outcome") != APPLIED).select("change_id", F.col("outcome").alias("reason"))
     return ChangeResult(report(log), {"shop_users": accounts}, rejected)

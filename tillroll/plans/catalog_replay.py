@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.functions.columns import public_id
 from tillroll.operators.changes import ChangeResult
-from tillroll.operators.components import connected_components
+from tillroll.operators.components import connected_components, shared_links
 from tillroll.operators.dedupe import once_per
 from tillroll.plans.changes_catalog import PRODUCT_FIELDS, VARIANT_FIELDS
 from tillroll.session import checkpoint_dir
@@ -149,20 +149,21 @@ def _node(kind: str, value: Column) -> Column:
 
 def replay_log(products: DataFrame, variants: DataFrame, changes: DataFrame) -> DataFrame:
     """Every distinct change with its outcome and the product as it left it."""
+    checkpoint_dir(products.sparkSession)
     owners = variants.select(F.col("id").alias("variant_id"), "product_ref")
     asked = (once_per(changes, "change_id").withColumn("new_id", F.lit(next_id_base(products)) + F.col("change_id"))
              .join(owners, "variant_id", "left")
              .withColumn("target", F.when(F.col("kind") == "create", F.col("new_id")).when(F.col("kind") == "clear_image", F.col("product_ref"))
                          .otherwise(F.col("product_id")))
-             .withColumn("node", F.coalesce(_node("product", F.col("target")), F.xxhash64("change_id"))).drop("product_ref"))
+             .withColumn("node", F.coalesce(_node("product", F.col("target")), F.xxhash64("change_id"))).drop("product_ref").checkpoint())
     skus = asked.where(F.col("kind").isin("create", "update")).select("node", F.explode("variants.sku").alias("sku")).where("sku is not null")
     # A variant made for a main image has a SKU that ends with its product's id.
     made_for = F.regexp_extract("sku", "-([0-9]{1,18})$", 1)
-    made = skus.where(made_for != "").select(_node("sku", F.col("sku")), _node("product", made_for.cast("bigint")))
+    made = skus.where(made_for != "").select(_node("product", made_for.cast("bigint")), _node("sku", F.col("sku")))
     held = variants.join(skus.select("sku").distinct(), "sku", "left_semi").select("product_ref", "sku")
     edges = (skus.select("node", _node("sku", F.col("sku"))).union(made)
              .union(held.select(_node("product", F.col("product_ref")), _node("sku", F.col("sku")))).toDF("node", "root"))
-    groups = connected_components(edges).toDF("node", "group")
+    groups = connected_components(shared_links(edges)).toDF("node", "group")
 
     involved = asked.select("target").where("target is not null").union(held.select("product_ref")).distinct()
     current = (variants.join(involved, variants["product_ref"] == involved["target"], "left_semi").groupBy(F.col("product_ref").alias("id"))

@@ -113,7 +113,6 @@ def _settle_stock(spark: SparkSession, demand: DataFrame) -> DataFrame:
     variant_id, d (units of the request on the variant), qmax (its
     largest single line) and stock0.  Returns request_id, accepted.
     """
-    checkpoint_dir(spark)
     demand = demand.checkpoint()
     everyone = F.sum(F.greatest("d", "qmax", F.lit(0)))
     scarce = demand.groupBy("variant_id").agg((F.max("stock0") < everyone).alias("scarce")).where("scarce").select("variant_id")
@@ -155,8 +154,9 @@ def checkout_orders(spark: SparkSession, requests: DataFrame, variants: DataFram
     lines, and variants with reduced stock.  ``rejected``: request_id,
     reason.
     """
-    reqs = once_per(requests, "request_id")
-    lines = _lines_with_variants(reqs, variants)
+    checkpoint_dir(spark)
+    reqs = once_per(requests, "request_id").checkpoint()
+    lines = _lines_with_variants(reqs, variants).checkpoint()
     static = _static_problems(reqs, lines)
     eligible = static.where(F.col("problem").isNull()).select("request_id")
     el_lines = lines.join(eligible, "request_id", "left_semi")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.domain import (ADMIN_ROLE, DISCOUNT_ROLES, FINAL_STATUSES, ORDER_DELETE_ROLES,
                                        VALID_ORDER_STATUSES)
-from tillroll.operators.changes import ChangeResult, add_to_column, replace_rows
+from tillroll.operators.changes import ChangeResult, add_to_column
 from tillroll.operators.dedupe import once_per
+from tillroll.operators.joins import measured
 from tillroll.operators.order_items import line_totals
 from tillroll.operators.refs import NOT_FOUND, resolve_order_refs
 from tillroll.plans.changes_orders import PICKUP_FIELD
@@ -87,9 +88,21 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["request_id", "seq", "requested_at", "kind"]].reset_index(drop=True), judged], axis=1)
 
 
+def _orders_asked_for(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders whose id or number a request gives, found in one pass over the table."""
+    ids = measured(requests.select(F.expr("try_cast(order_ref AS BIGINT)").alias("_id")).where("_id is not null").distinct())
+    numbers = measured(requests.select(F.col("order_ref").alias("_number")).where("_number is not null").distinct())
+    return (orders.select("id", "order_number", "user_id", *STATE)
+            .join(ids, F.col("id") == F.col("_id"), "left").join(numbers, F.col("order_number") == F.col("_number"), "left")
+            .where("_id is not null or _number is not null").drop("_id", "_number").checkpoint())
+
+
 def replay_log(orders: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
     """Every distinct request with its outcome and the order's state after it."""
-    resolved = resolve_order_refs(once_per(requests, "request_id"), orders)
+    checkpoint_dir(orders.sparkSession)
+    requests = once_per(requests, "request_id").checkpoint()
+    known = _orders_asked_for(requests, orders)
+    resolved = resolve_order_refs(requests, known).checkpoint()
     lost = resolved.where(F.col("ref_problem").isNotNull()).select(
         "request_id", "seq", "requested_at", "kind", F.lit(None).cast("bigint").alias("order_id"),
         F.col("ref_problem").alias("outcome"))
@@ -97,13 +110,14 @@ def replay_log(orders: DataFrame, items: DataFrame, requests: DataFrame) -> Data
         "request_id", "seq", "requested_at", "kind", "field", "actor_role", "actor_user_id", "order_id",
         F.col("status").alias("request_status"), F.col("discount_amount").alias("request_amount"),
         F.col("discount_reason").alias("request_reason"))
-    undone = asked.where(F.col("kind") == "remove_discount").select("order_id").distinct()
+    undone = measured(asked.where(F.col("kind") == "remove_discount").select("order_id").distinct())
     sums = line_totals(items.join(undone, "order_id", "left_semi")).select("order_id", "line_sum")
-    before = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("owner"), *STATE)
+    before = known.select(F.col("id").alias("order_id"), F.col("user_id").alias("owner"), *STATE)
     judged = (asked.join(before, "order_id").join(sums, "order_id", "left")
               .withColumn("line_sum", F.coalesce("line_sum", F.lit(0).cast("decimal(28,2)")))
               .withColumn("problem", _fixed_problem()).drop("owner", "actor_role", "actor_user_id"))
-    walked = (judged.repartition("order_id").sortWithinPartitions("order_id", "seq", "request_id")
+    # By hash: a plain repartition is left out where a join promises it, and lost once that join turns into a broadcast.
+    walked = (judged.repartition(F.xxhash64("order_id")).sortWithinPartitions("order_id", "seq", "request_id")
               .mapInPandas(_walk, LOG_SCHEMA))
     return walked.unionByName(lost, allowMissingColumns=True)
 
@@ -121,16 +135,18 @@ def replay_order_requests(orders: DataFrame, items: DataFrame, variants: DataFra
     checkpoint_dir(orders.sparkSession)
     log = replay_log(orders, items, requests).checkpoint()
     applied = log.where(F.col("outcome") == APPLIED)
-    last = applied.groupBy("order_id").agg(
+    last = measured(applied.groupBy("order_id").agg(
         F.max_by(F.struct("kind", "requested_at", *STATE), F.struct("seq", "request_id")).alias("after"),
-        F.count_if(F.col("kind").isin("cancel", "delete")).alias("returns"))
+        F.count_if(F.col("kind").isin("cancel", "delete")).alias("returns")))
     gone = last.where(F.col("after.kind") == "delete").select("order_id")
     new = {**{name: F.col(f"after.{name}") for name in STATE}, "updated_at": F.col("after.requested_at")}
-    changed = orders.join(last, orders["id"] == last["order_id"]).select(
-        *[new[f.name].cast(f.dataType).alias(f.name) if f.name in new else orders[f.name] for f in orders.schema])
+    touched = F.col("after").isNotNull()
+    left = (orders.join(last, orders["id"] == last["order_id"], "left").where(~touched | (F.col("after.kind") != "delete")).select(
+        *[F.when(touched, new[f.name].cast(f.dataType)).otherwise(orders[f.name]).alias(f.name) if f.name in new else orders[f.name]
+          for f in orders.schema]))
     units = (items.join(last.where("returns > 0"), "order_id").groupBy(F.col("product_id").alias("id"))
              .agg(F.sum(F.col("quantity") * F.col("returns")).alias("units")))
-    tables = {"shop_orders": replace_rows(orders, changed, "id").join(gone, F.col("id") == gone["order_id"], "left_anti"),
+    tables = {"shop_orders": left,
               "order_items": items.join(gone, "order_id", "left_anti").select(items.columns),
               "product_variants": add_to_column(variants, units, "id", "quantity", "units")}
     rejected = log.where(F.col("outcome") != APPLIED).select("request_id", F.col("outcome").alias("reason"))

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +57,19 @@ def publish(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict
     Every attempt writes into a folder of its own; the list of folders,
     written last, makes the attempt count.  A job that stopped on the way
     can therefore be run again, and one that is done returns what it wrote.
+    The tables are written side by side, so that small ones use the cores
+    that the last tasks of large ones leave idle.
     """
     done = published(spark, out)
     if done is None:
         attempt = os.path.join(out, f"attempt-{uuid.uuid4().hex}")
-        for name, table in tables.items():
-            write_new(table, os.path.join(attempt, name))
-        listing = spark.createDataFrame([(name, os.path.join(attempt, name)) for name in tables], "name string, path string")
-        write_new(listing.coalesce(1), os.path.join(out, f"published-{os.path.basename(attempt)}"))
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(partial(write_new, table, os.path.join(attempt, name))))
+                      for name, table in tables.items()]
+        for write in writes:
+            write.result()
+        folders = [F.struct(F.lit(name).alias("name"), F.lit(os.path.join(attempt, name)).alias("path")) for name in tables]
+        write_new(spark.range(1, numPartitions=1).select(F.inline(F.array(*folders))), os.path.join(out, f"published-{os.path.basename(attempt)}"))
         done = published(spark, out)
     return done
 
