@@ -37,19 +37,18 @@ def order_item_summary(items: DataFrame, variants: DataFrame, products: DataFram
     Columns: order_id, items (array of line structs ordered by line id),
     original_amount decimal(28,2) = sum of quantity x price_at_time,
     purchased_product = non-empty product names joined by ', ', line_count.
+
+    The join leaves lines sorted by variant.  They are dealt out to their
+    orders in that sequence, so that a variant's names follow each other and
+    compress well; aggregating before the shuffle would sort them by order.
     """
-    lines = named_lines(items, variants, products)
+    lines = named_lines(items, variants, products).repartition("order_id")
     per_order = lines.groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("id").alias("line_id"), *ITEM_FIELDS))).alias("sorted"),
-        F.sum(F.col("quantity") * F.col("price_at_time")).alias("original_amount"),
+        F.sort_array(F.collect_list(F.struct("id", F.struct(*ITEM_FIELDS).alias("item"))))["item"].alias("items"),
+        F.sum(F.col("quantity") * F.col("price_at_time")).cast("decimal(28,2)").alias("original_amount"),
         F.count(F.lit(1)).alias("line_count"))
-    items_col = F.transform("sorted", lambda s: F.struct(*[s[f].alias(f) for f in ITEM_FIELDS]))
-    names = F.filter(F.transform("sorted", lambda s: s["product_name"]),
-                     lambda n: n.isNotNull() & (n != ""))
-    return per_order.select(
-        "order_id", items_col.alias("items"),
-        F.col("original_amount").cast("decimal(28,2)").alias("original_amount"),
-        F.array_join(names, ", ").alias("purchased_product"), "line_count")
+    names = F.array_remove(F.col("items")["product_name"], "")
+    return per_order.select("order_id", "items", "original_amount", F.array_join(names, ", ").alias("purchased_product"), "line_count")
 
 
 def line_totals(items: DataFrame) -> DataFrame:
