@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tillroll.operators.cart import replay_in_order
-from tillroll.plans.cart_history import history_of, summarise_days, update_cart_history
+from tillroll.plans.cart_history import days_seen, history_of, summarise_days, update_cart_history
 from tillroll.sources.tables import read_table
 
 
@@ -51,6 +51,27 @@ def test_odd_table_and_no_events(spark, odd):
     assert history_of(summarise_days(events.where("false"))).count() == 0
 
 
+def test_events_with_missing_values(spark):
+    day = lambda number: dt.datetime(2025, 1, number, 9)
+    rows = [(1, day(2), day(2), 7, 1, "add", 2), (1, day(2), day(2), 7, 1, "add", 2),
+            (None, day(1), day(1), 7, 1, "add", 5),             # no event id: does not count, nor does its day
+            (2, day(3), day(3), None, 1, "add", 4), (3, day(6), day(6), None, 1, "clear", None),    # no user: only the days count
+            (4, day(3), day(3), 7, None, "add", None), (5, day(4), day(4), 7, None, "set", 3),
+            (6, None, day(4), 8, 1, "add", 6), (7, day(4), day(4), 8, 1, "add", 1),     # no time: comes first, on no day
+            (8, day(5), day(5), 7, 1, None, 1), (9, day(5), day(5), 7, 1, "clear", None), (10, day(5), day(5), 7, 2, "add", 1)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    summary = summarise_days(events)
+    for history in (history_of(summary), history_of(summary, days_seen(events))):
+        assert [(r.day.day, *r[1:]) for r in history.orderBy("day").collect()] == [
+            (2, 1, 1, 2), (3, 1, 2, 3), (4, 2, 3, 12), (5, 2, 2, 8), (6, 2, 2, 8)]
+
+
+def test_the_log_is_dealt_out_once(spark):
+    events = spark.createDataFrame(made_up_events(5, 10), SCHEMA)
+    plan = history_of(summarise_days(events), days_seen(events))._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"Exchange hashpartitioning({column}#") for column in ("event_id", "user_id")] == [1, 1]
+
+
 def test_nightly_updates_take_in_late_events(spark, workdir):
     rows = made_up_events(4, 120)
     events = spark.createDataFrame(rows, SCHEMA)

cart_history: summarise the event log once instead of three times

Symptom: cart_history wrote 221 MB and read 399 MB of shuffle data for 0.03 GB of cart events.
Evidence: The plan had 30 exchanges. The history used the day summaries three times (for the moves, for the clears joined back to them, and for the first and last day), and each use removed repeated events, shuffled and summarised the log again.
Fix: A window finds each line's next clear, so nothing is joined back. The first and last day and the clears come straight from the log, as repeated events do not change them. The running counts of a line share one sort order, and everything about a user stays in one partitioning.
Effect: at 1 GB of input CPU 1194 -> 504 s, shuffle 2.25 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 353 MB; at 6 GB of input CPU 3282 -> 1747 s, shuffle 13.68 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 3.55 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 1510 -> 1108 MB; with hot keys, at 1 GB of input CPU 983 -> 491 s, shuffle 2.12 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.58 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 419 -> 319 MB.

@@ -35,6 +35,11 @@ def _later(one: Column, other: Column) -> Column:
     return one.isNotNull() & (other.isNull() | (one > other))
 
 
+def days_seen(events: DataFrame) -> DataFrame:
+    """The day of every event."""
+    return events.where("event_id is not null").select(F.to_date("ts").alias("day"))
+
+
 def summarise_days(events: DataFrame) -> DataFrame:
     """Per day and cart line the few operations (in ``step`` order) that do what its events did; clears once per user.
 
@@ -42,7 +47,9 @@ def summarise_days(events: DataFrame) -> DataFrame:
     """
     ev = (once_per(events, "event_id").withColumn("day", F.to_date("ts"))
           .select("day", "user_id", "product_id", "op", "quantity", F.struct("ts", "event_id").alias("pos")))
-    clears = ev.where("op = 'clear'").groupBy("day", "user_id").agg(F.max("pos").alias("cleared"))
+    # An event that comes twice changes sums, but neither the last clear nor the days seen.
+    clears = (events.where("event_id is not null and op = 'clear'").groupBy(F.to_date("ts").alias("day"), "user_id")
+              .agg(F.max(F.struct("ts", "event_id")).alias("cleared")))
     is_add = (F.col("op") == "add") & (F.coalesce("quantity", F.lit(1)) >= 1)
     is_set = (F.col("op") == "set") & (F.col("quantity") >= 1)
     line = ["day", "user_id", "product_id"]
@@ -75,31 +82,39 @@ def summarise_days(events: DataFrame) -> DataFrame:
         step(~emptied & F.col("last_set").isNotNull() & started & ~set_last, FIRST, "set", set_amount),
         step(~emptied & F.col("last_set").isNotNull() & started & ~set_last, SECOND, "add", F.col("added"))))
     cleared = clears.select("user_id", F.lit(None).cast("bigint"), F.lit(CLEAR), F.lit("clear"), F.lit(None).cast("bigint"), "day")
-    seen = ev.select(F.lit(None).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("int"), F.lit(None).cast("string"),
-                     F.lit(None).cast("bigint"), "day").distinct()
+    seen = days_seen(events).distinct().select(
+        F.lit(None).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("int"), F.lit(None).cast("string"),
+        F.lit(None).cast("bigint"), "day")
     moves = lines.select("day", "user_id", "product_id", F.inline(steps)).select("user_id", "product_id", "step", "op", "quantity", "day")
     return moves.union(cleared).union(seen)
 
 
-def history_of(summary: DataFrame) -> DataFrame:
-    """Per calendar day the number of users with a filled cart, and the lines and units in all carts, at its end."""
-    moves = summary.where("user_id is not null")
-    by_user = Window.partitionBy("user_id").orderBy("day", "step")
-    numbered = moves.withColumn("clears", F.count_if(F.col("op") == "clear").over(by_user.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    emptied = numbered.where("op = 'clear'").select("user_id", (F.col("clears") - 1).alias("clears"), F.col("day").alias("clear_day"))
-
-    def running(*keys: str) -> Window:
-        return Window.partitionBy("user_id", "product_id", *keys).orderBy("day", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = (numbered.where("op != 'clear'")
-               .withColumn("removes", F.count_if(F.col("op") == "remove").over(running("clears")))
-               .withColumn("exists", F.max(F.col("op") == "add").over(running("clears", "removes")))
-               .withColumn("sets", F.count_if((F.col("op") == "set") & F.col("exists")).over(running("clears", "removes")))
-               .withColumn("units", F.coalesce(F.sum(F.when(F.col("exists"), F.col("quantity"))).over(running("clears", "removes", "sets")), F.lit(0))))
-    ends = (counted.groupBy("user_id", "product_id", "day").agg(F.max_by(F.struct("units", "clears"), "step").alias("end"))
-            .select("user_id", "product_id", "day", "end.*"))
-    # A line keeps its units until its next change or the user's next clear.
-    following = F.lead("day").over(Window.partitionBy("user_id", "product_id").orderBy("day"))
-    spans = (ends.withColumn("following", following).join(emptied, ["user_id", "clears"], "left")
+def history_of(summary: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Per calendar day the number of users with a filled cart, and the lines and units in all carts, at its end.
+
+    ``days`` can give the days of the summary where that is cheaper than to work the summary out once more.
+    """
+    # Going back from a user's last day, the earliest clear met so far is the next one to come.
+    backwards = (Window.partitionBy("user_id").orderBy(F.desc("day"), F.desc("step"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_clear = F.min(F.when(F.col("op") == "clear", F.col("day"))).over(backwards)
+    # All windows over a line share one sequence, so its moves are sorted once.
+    line = Window.partitionBy("user_id", "product_id").orderBy("day", "step")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.struct("day", "step", "clear_day")
+    counted = (summary.where("user_id is not null").withColumn("clear_day", next_clear).where("op != 'clear'")
+               .withColumn("removed", F.max(F.when(F.col("op") == "remove", place)).over(so_far))
+               .withColumn("added", F.max(F.when(F.col("op") == "add", place)).over(so_far))
+               # A line exists from an add on until it is removed, or until the next clear after that add.
+               .withColumn("exists", _later(F.col("added"), F.col("removed")) & F.col("added.clear_day").eqNullSafe(F.col("clear_day")))
+               .withColumn("total", F.sum(F.when(F.col("exists"), F.col("quantity"))).over(so_far))
+               .withColumn("goes_on", F.lag("exists", 1, False).over(line) & F.lag("clear_day").over(line).eqNullSafe(F.col("clear_day")))
+               # A line that begins, or is set, counts anew from there.
+               .withColumn("before", F.last(F.when(F.col("exists") & ((F.col("op") == "set") | ~F.col("goes_on")), F.col("total") - F.col("quantity")),
+                                            ignorenulls=True).over(so_far))
+               .withColumn("following", F.lead("day").over(line)))
+    # What a line holds after its last move of a day stays until its next move or the user's next clear.
+    spans = (counted.where("exists and (following is null or following > day)").withColumn("units", F.col("total") - F.col("before"))
              .withColumn("until", F.least("following", "clear_day")).where("units > 0 and (until is null or until > day)"))
     steps = spans.select("user_id", F.inline(F.array(
         F.struct("day", F.lit(1).alias("lines"), "units"),
@@ -110,9 +125,10 @@ def history_of(summary: DataFrame) -> DataFrame:
               .withColumn("carts", (F.col("held") > 0).cast("int") - (F.col("held") - F.col("lines") > 0).cast("int")))
     changes = opened.groupBy("day").agg(*[F.sum(name).alias(name) for name in ("carts", "lines", "units")])
     # One row per calendar day from here on.
-    days = summary.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    calendar = ((summary if days is None else days).agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+                .select(F.explode(F.sequence("a", "b")).alias("day")))
     total = lambda name: F.coalesce(F.sum(name).over(Window.orderBy("day")), F.lit(0)).cast("bigint")
-    return days.join(changes, "day", "left").select("day", total("carts").alias("open_carts"), total("lines").alias("lines"), total("units").alias("units"))
+    return calendar.join(changes, "day", "left").select("day", total("carts").alias("open_carts"), total("lines").alias("lines"), total("units").alias("units"))
 
 
 def update_cart_history(spark: SparkSession, events: DataFrame, work: str, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
@@ -143,4 +159,5 @@ def update_cart_history(spark: SparkSession, events: DataFrame, work: str, since
 
 
 def run_cart_history(spark: SparkSession, base: str) -> DataFrame:
-    return history_of(summarise_days(read_tables(spark, base).cart_events))
+    events = read_tables(spark, base).cart_events
+    return history_of(summarise_days(events), days_seen(events))
