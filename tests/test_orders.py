@@ -30,3 +30,12 @@ def test_order_detail_by_number_returns_every_holder(spark, sf001):
                                  "ref string")
     got = o.order_detail(t.shop_orders, t.shop_users, t.order_items, t.product_variants, t.products, refs)
     assert sorted(r.id for r in got.collect()) == sorted(dup.order_ids)
+
+
+def test_order_detail_sorts_orders_before_deriving_columns(spark, odd):
+    got = o.run_order_detail(spark, odd)
+    above, sorting, below = got._jdf.queryExecution().executedPlan().toString().partition("Exchange rangepartitioning")
+    assert sorting and all(call in above and call not in below for call in ("array_join", "from_json"))
+    rows = got.select("order_date", "id").collect()
+    assert len(rows) > 1
+    assert rows == sorted(sorted(rows, key=lambda row: row.id), key=lambda row: row.order_date, reverse=True)

@@ -10,7 +10,7 @@ aggregate per order never groups by variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ITEM_FIELDS = ("product_id", "quantity", "price_at_time", "product_name", "variant_name", "image_url")
@@ -47,8 +47,12 @@ def order_item_summary(items: DataFrame, variants: DataFrame, products: DataFram
         F.sort_array(F.collect_list(F.struct("id", F.struct(*ITEM_FIELDS).alias("item"))))["item"].alias("items"),
         F.sum(F.col("quantity") * F.col("price_at_time")).cast("decimal(28,2)").alias("original_amount"),
         F.count(F.lit(1)).alias("line_count"))
-    names = F.array_remove(F.col("items")["product_name"], "")
-    return per_order.select("order_id", "items", "original_amount", F.array_join(names, ", ").alias("purchased_product"), "line_count")
+    return per_order.select("order_id", "items", "original_amount", purchased_product("items").alias("purchased_product"), "line_count")
+
+
+def purchased_product(items: str) -> Column:
+    """Non-empty product names of an order's items, joined by ', '."""
+    return F.array_join(F.array_remove(F.col(items)["product_name"], ""), ", ")
 
 
 def line_totals(items: DataFrame) -> DataFrame:

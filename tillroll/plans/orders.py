@@ -19,7 +19,7 @@ from tillroll.functions.domain import (CLOSED_STATUSES, GUEST_CUSTOMER, PICKUP_S
                                        PICKUP_STATUS_DEFAULT_USER, TODAY_REVENUE_STATUSES, UNKNOWN_CUSTOMER)
 from tillroll.operators.joins import left_join_nullable
 from tillroll.operators.keys import key_frame, restrict
-from tillroll.operators.order_items import ITEM_FIELDS, named_lines, order_item_summary
+from tillroll.operators.order_items import ITEM_FIELDS, named_lines, order_item_summary, purchased_product
 from tillroll.operators.refs import orders_matching_refs
 from tillroll.sources.tables import read_tables
 
@@ -29,14 +29,20 @@ ENRICHED_COLUMNS = ("id", "order_number", "payment_status", "pickup_status", "ad
                     "pickup_method", "company_name")
 
 
-def _empty_items(summary: DataFrame):
-    return F.array().cast(summary.schema["items"].dataType)
+def _empty_items(with_items: DataFrame):
+    return F.array().cast(with_items.schema["items"].dataType)
 
 
 def orders_enriched(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,
                     products: DataFrame) -> DataFrame:
-    """The rows of ``enriched_rows``, newest order first."""
-    return enriched_rows(orders, users, items, variants, products).orderBy(F.col("order_date").desc(), F.col("id"))
+    """The rows of ``enriched_rows``, newest order first.
+
+    Orders are sorted before their report columns are derived: what repeats
+    other columns need not be moved, and the derivation runs once, whereas the
+    sort reads its input twice.
+    """
+    joined = _with_account_and_items(orders, users, items, variants, products)
+    return _enriched_columns(joined.orderBy(F.col("created_at").desc(), F.col("id")))
 
 
 def enriched_rows(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,
@@ -47,11 +53,19 @@ def enriched_rows(orders: DataFrame, users: DataFrame, items: DataFrame, variant
     Guest orders take name, address and phone from their contact JSON
     (unreadable JSON counts as empty); registered orders from the account.
     """
+    return _enriched_columns(_with_account_and_items(orders, users, items, variants, products))
+
+
+def _with_account_and_items(orders: DataFrame, users: DataFrame, items: DataFrame, variants: DataFrame,
+                            products: DataFrame) -> DataFrame:
     summary = order_item_summary(items, variants, products)
     u = users.select(F.col("id").alias("u_id"), "first_name", "last_name",
                      F.col("address").alias("u_address"), F.col("phone").alias("u_phone"))
     with_user = left_join_nullable(orders, u, "user_id", "u_id")
-    joined = with_user.join(summary, with_user["id"] == summary["order_id"], "left")
+    return with_user.join(summary, with_user["id"] == summary["order_id"], "left")
+
+
+def _enriched_columns(joined: DataFrame) -> DataFrame:
     guest = parse_contact_json("guest_info")
     is_guest = F.col("guest_info").isNotNull()
     guest_name = F.when(F.coalesce(F.length(guest["name"]), F.lit(0)) > 0, guest["name"]).otherwise(
@@ -65,12 +79,12 @@ def enriched_rows(orders: DataFrame, users: DataFrame, items: DataFrame, variant
         address.alias("address"), contact.alias("contact_number"),
         F.col("purpose").alias("notes"), "purpose", name.alias("customer_name"),
         F.col("created_at").alias("order_date"),
-        F.coalesce("purchased_product", F.lit("")).alias("purchased_product"),
+        F.coalesce(purchased_product("items"), F.lit("")).alias("purchased_product"),
         "total_amount",
         F.coalesce("original_amount", F.lit(0).cast("decimal(28,2)")).alias("original_amount"),
         F.coalesce("discount_amount", F.lit(0).cast("decimal(10,2)")).alias("discount_amount"),
         F.coalesce("discount_reason", F.lit("")).alias("discount_reason"),
-        F.coalesce("items", _empty_items(summary)).alias("items"),
+        F.coalesce("items", _empty_items(joined)).alias("items"),
         "payment_method", "pickup_method",
         F.coalesce("company_name", F.lit("")).alias("company_name"))
 
